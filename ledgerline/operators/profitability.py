@@ -152,7 +152,7 @@ def state_centre_ranking(totals: DataFrame, centres: DataFrame) -> DataFrame:
     from ledgerline.operators.ranking import group_rank_desc
 
     st = totals.join(centres.select("ctr_id", "state"), "ctr_id")
-    ranked = group_rank_desc(st, ["fiscal_year", "state"], "revenue", "ctr_id")
+    ranked = group_rank_desc(st, ["fiscal_year", "state"], "revenue")
     return ranked.select(
         "fiscal_year", "state", "ctr_id", "revenue",
         F.col("rank").cast("int").alias("rank_in_state"),

@@ -19,51 +19,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def group_rank_desc(
     df: DataFrame,
     group_cols: list[str],
     value_col: str,
-    tie_col: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``rank`` (1 + rows of the group with a strictly greater value) and ``group_size``.
 
-    Group columns may be null; nulls form one group. ``tie_col`` is unused by
-    the rank itself (ties share a rank) but documents the row identity.
+    Group columns may be null; nulls form one group. Ties share a rank and the
+    next rank is skipped, as in SQL ``rank()``.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n"))
-    order = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col(value_col).desc()]
+    gs = [f"_g{i}" for i in range(len(group_cols))]
+    renamed = df.select(*[F.col(c).alias(g) for c, g in zip(group_cols, gs)], F.col(value_col).alias("_v"))
+    counts = renamed.groupBy(*gs, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    order = [F.col(g).asc_nulls_first() for g in gs] + [F.col("_v").desc()]
     chunks = (
         counts.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn("pid", F.spark_partition_id())
+        .withColumn("_pid", F.spark_partition_id())
     )
-    w_local = (
-        Window.partitionBy("pid", *group_cols)
-        .orderBy(F.col(value_col).desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+    w_local = Window.partitionBy("_pid", *gs).orderBy(F.col("_v").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = chunks.withColumn("_ahead", F.coalesce(F.sum("_n").over(w_local), F.lit(0)))
+    chunk_tot = chunks.groupBy("_pid", *gs).agg(F.sum("_n").alias("_cn"))
+    w_prev = Window.partitionBy(*gs).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunk_tot.select(
+        F.col("_pid").alias("_opid"),
+        *[F.col(g).alias(f"_o{g}") for g in gs],
+        F.coalesce(F.sum("_cn").over(w_prev), F.lit(0)).alias("_prev"),
+        F.sum("_cn").over(Window.partitionBy(*gs)).alias("group_size"),
     )
-    local = chunks.withColumn("ahead_local", F.coalesce(F.sum("n").over(w_local), F.lit(0)))
-    chunk_tot = chunks.groupBy("pid", *group_cols).agg(F.sum("n").alias("chunk_n"))
-    w_prev = Window.partitionBy(*group_cols).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_tot.withColumn("ahead_prev", F.coalesce(F.sum("chunk_n").over(w_prev), F.lit(0))).withColumn(
-        "group_size", F.sum("chunk_n").over(Window.partitionBy(*group_cols))
+    cond = local["_pid"] == offsets["_opid"]
+    for g in gs:
+        cond = cond & local[g].eqNullSafe(offsets[f"_o{g}"])
+    ranked = local.join(offsets, cond).select(
+        *gs, "_v", (F.col("_ahead") + F.col("_prev") + 1).alias("rank"), "group_size"
     )
-    ranked_vals = local.join(offsets, _null_safe_on(local, offsets, ["pid", *group_cols]), "inner").select(
-        *[local[c] for c in group_cols],
-        local[value_col],
-        (local["ahead_local"] + offsets["ahead_prev"] + 1).alias("rank"),
-        offsets["group_size"],
+    back = df.join(
+        ranked,
+        _on_cols(df, ranked, list(zip(group_cols, gs)) + [(value_col, "_v")]),
     )
-    out = df.join(ranked_vals, _null_safe_on(df, ranked_vals, [*group_cols, value_col]), "inner")
-    return out.select(*[df[c] for c in df.columns], ranked_vals["rank"], ranked_vals["group_size"])
+    return back.drop(*gs, "_v")
+
+
+def _on_cols(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
+    cond = None
+    for lc, rc in pairs:
+        e = left[lc].eqNullSafe(right[rc])
+        cond = e if cond is None else cond & e
+    return cond

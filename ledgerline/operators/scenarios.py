@@ -183,6 +183,6 @@ def margin_goal_seek(
     )
     return best.select(
         "fiscal_year", "ctr_id",
-        (F.col("k_best") * step).cast("double").alias("multiplier"),
+        (F.col("k_best").cast("double") / round(1 / step)).alias("multiplier"),
         F.when(F.col("k_best").isNotNull(), F.col("gm_best")).alias("gm_at"),
     )

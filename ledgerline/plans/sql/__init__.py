@@ -48,4 +48,7 @@ def reference_sql(name: str) -> str:
     if not order:
         return _body(name)
     ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in order)
-    return f"WITH {ctes}\n{_body(name)}"
+    body = re.sub(r"^(\s*--[^\n]*\n)*", "", _body(name))
+    if re.match(r"(?i)WITH\b", body):
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"
