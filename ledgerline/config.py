@@ -38,8 +38,6 @@ class ReportConfig:
     margin_target_pct: float = 30.0
     green_gm_pct: float = 95.0
     orange_gm_pct: float = 90.0
-    # Largest dimension (rows) that may be shipped to every task as a broadcast.
-    broadcast_row_limit: int = 100_000
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def with_(self, **changes) -> "ReportConfig":

@@ -15,7 +15,6 @@ from ledgerline.functions.arith import cents
 from ledgerline.functions.periods import period_columns
 from ledgerline.operators.activity import counted_bookings, counted_visits
 from ledgerline.operators.calendar import centre_day_grid
-from ledgerline.session import bounded_broadcast
 from ledgerline.sources.tables import Tables
 
 
@@ -38,11 +37,12 @@ def fact_columns(cfg: ReportConfig) -> list[str]:
 def unit_prices(scenarios: DataFrame, scenario_rates: DataFrame) -> DataFrame:
     """Per scenario and service: unit price = ticket_size × price_fraction, plus the rate.
 
-    Both inputs are fixed planning tables (ten scenarios, fifty rates); the
-    join is checked to be small before it is broadcast.
+    Both inputs are small fixed planning tables; the planner broadcasts them
+    when their measured size is under ``spark.sql.autoBroadcastJoinThreshold``
+    and falls back to a shuffle join otherwise.
     """
     s = scenarios.select("scenario_id", "ticket_size")
-    return scenario_rates.join(bounded_broadcast(s, 10_000), "scenario_id").select(
+    return scenario_rates.join(s, "scenario_id").select(
         "scenario_id",
         "service",
         "ticket_size",
@@ -75,12 +75,13 @@ def walk_ins_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
 def bookings_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
     """Counted bookings and their revenue per (date, ctr_id), wide by service.
 
-    Each counted booking carries the base unit price of its service (a
-    broadcast join against the five-row price list), so one aggregation gives
-    both counts and exact revenue sums; revenue is rounded to cents after it.
+    Each counted booking carries the base unit price of its service (a join
+    against the price list, broadcast by the planner when small), so one
+    aggregation gives both counts and exact revenue sums; revenue is rounded
+    to cents after it.
     """
     books = counted_bookings(tables.conversions, tables.centres, tables.services, cfg)
-    prices = bounded_broadcast(base_prices(tables, cfg).select("service", "unit_price"), 10_000)
+    prices = base_prices(tables, cfg).select("service", "unit_price")
     priced = books.join(prices, "service", "left")
     aggs = []
     for s in cfg.services:
@@ -125,9 +126,7 @@ def centre_costs(centres: DataFrame, scenarios: DataFrame, cfg: ReportConfig, sc
     """
     sid = scenario_id or cfg.base_scenario
     params = scenarios.where(F.col("scenario_id") == sid)
-    costed = centres.withColumn("scenario_id", F.lit(sid)).join(
-        bounded_broadcast(params, 10_000), "scenario_id"
-    )
+    costed = centres.withColumn("scenario_id", F.lit(sid)).join(params, "scenario_id")
     return costed.select("ctr_id", "centre", "area", *cost_columns()).select(
         "ctr_id", "centre", "area", "monthly_rent", "monthly_salary", "other_fixed",
         "monthly_cost", "annual_cost", "staff",
@@ -170,7 +169,7 @@ def fact_long(fact: DataFrame, cfg: ReportConfig, keep: tuple[str, ...] = ("date
 
 def fact_service_long(fact: DataFrame, services: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Five rows per centre-day (one per catalogue service), zeros included."""
-    pos = bounded_broadcast(services.select("service", "position"), cfg.broadcast_row_limit)
+    pos = services.select("service", "position")
     return (
         fact_long(fact, cfg)
         .join(pos, "service")

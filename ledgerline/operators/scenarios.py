@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ledgerline.config import ReportConfig
 from ledgerline.functions.arith import margin_pct
 from ledgerline.operators.fact import fact_long
-from ledgerline.session import bounded_broadcast
 
 D = "decimal(38,2)"
 COST_FIELDS = ("rent_per_sqft", "mgr_salary", "coach_salary", "n_coaches", "bda_salary", "admin_salary",
@@ -63,7 +62,7 @@ def booking_histogram(fact: DataFrame, cfg: ReportConfig, keys: tuple[str, ...]
 
 def scenario_pnl(fact: DataFrame, scenarios: DataFrame, scenario_rates: DataFrame, cfg: ReportConfig) -> DataFrame:
     """P&L per scenario, fiscal year and centre with rescaled bookings and scenario costs."""
-    prices = bounded_broadcast(scenario_price_list(scenarios, scenario_rates, cfg), cfg.broadcast_row_limit)
+    prices = scenario_price_list(scenarios, scenario_rates, cfg)
     hist = booking_histogram(fact, cfg)
     j = hist.join(prices, "service")
     new_count = _rescaled(F.col("bookings"), F.col("conversion_rate"), F.col("base_rate"))
@@ -101,10 +100,7 @@ def price_services(fact: DataFrame, scenarios: DataFrame, scenario_rates: DataFr
     active = None
     for s in cfg.services:
         active = (F.col(s) > 0) if active is None else active | (F.col(s) > 0)
-    prices = bounded_broadcast(
-        scenario_price_list(scenarios, scenario_rates, cfg).select("scenario_id", "service", "unit_price"),
-        cfg.broadcast_row_limit,
-    )
+    prices = scenario_price_list(scenarios, scenario_rates, cfg).select("scenario_id", "service", "unit_price")
     long = fact_long(fact.where(active), cfg).join(prices, "service")
     rev = F.round(F.col("bookings") * F.col("unit_price"), 2)
     wide = long.groupBy("scenario_id", "date", "ctr_id").agg(
@@ -128,8 +124,8 @@ def expected_conversions(
     )
     arr = F.array(*[F.struct(F.lit(s).alias("service"), F.col(s).alias("actual")) for s in cfg.services])
     long = monthly.select(*keys, "walk_ins", F.inline(arr))
-    rates = bounded_broadcast(scenario_rates.select("scenario_id", "service", "conversion_rate"), cfg.broadcast_row_limit)
-    svc = bounded_broadcast(services.select("service"), cfg.broadcast_row_limit)
+    rates = scenario_rates.select("scenario_id", "service", "conversion_rate")
+    svc = services.select("service")
     f = factor if isinstance(factor, F.Column) else F.lit(str(factor)).cast("decimal(12,6)")
     raw = F.col("walk_ins").cast("decimal(20,0)") * F.col("conversion_rate") * f
     expected = F.greatest(F.lit(0), F.bround(raw, 0)).cast("bigint")
@@ -158,11 +154,10 @@ def margin_goal_seek(
     """
     target = float(cfg.margin_target_pct if target_pct is None else target_pct)
     steps_lo, steps_hi = round(lo / step), round(hi / step)
-    prices = bounded_broadcast(
+    prices = (
         scenario_price_list(scenarios, scenario_rates, cfg)
         .where(F.col("scenario_id") == cfg.base_scenario)
-        .select("service", "unit_price"),
-        cfg.broadcast_row_limit,
+        .select("service", "unit_price")
     )
     hist = booking_histogram(fact, cfg, keys=("fiscal_year", "ctr_id"))
     costed = hist.join(costs.select("ctr_id", "annual_cost"), "ctr_id")

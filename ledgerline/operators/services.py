@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.config import ReportConfig
 from ledgerline.functions.arith import ratio, ratio_or_zero, round_half_even
-from ledgerline.session import bounded_broadcast
 
 D = "decimal(38,2)"
 
@@ -43,7 +42,7 @@ def service_totals_long(fact: DataFrame, services: DataFrame, cfg: ReportConfig,
     total = sum((F.col(f"{s}_rev") for s in cfg.services), F.lit(0))
     wide = _wide_sums(fact, keys, cfg, [F.sum(total).cast(D).alias("grand")])
     long = wide.select(*keys, "grand", F.inline(_per_service(cfg)))
-    pos = bounded_broadcast(services.select("service", "position"), cfg.broadcast_row_limit)
+    pos = services.select("service", "position")
     return long.join(pos, "service").select(
         *keys, "service", "position", "revenue",
         ratio_or_zero("revenue", "grand").alias("rev_share"),
@@ -64,7 +63,7 @@ def service_share_by_centre(fact: DataFrame, services: DataFrame, cfg: ReportCon
     total = sum((F.col(f"{s}_rev") for s in cfg.services), F.lit(0))
     wide = _wide_sums(fact, ["fiscal_year", "ctr_id", "centre"], cfg, [F.sum(total).cast(D).alias("grand")])
     long = wide.select("fiscal_year", "ctr_id", "centre", "grand", F.inline(_per_service(cfg)))
-    pos = bounded_broadcast(services.select("service"), cfg.broadcast_row_limit)
+    pos = services.select("service")
     return long.join(pos, "service").select(
         "fiscal_year", "ctr_id", "centre", "service", "revenue",
         round_half_even(ratio("revenue", "grand") * 100, 1).alias("share_pct"),
@@ -84,8 +83,8 @@ def conversion_vs_target(fact: DataFrame, services: DataFrame, prices: DataFrame
     wide = fact.groupBy("fiscal_year").agg(F.sum("walk_ins").alias("walk_ins"), *aggs)
     arr = F.array(*[F.struct(F.lit(s).alias("service"), F.col(f"n_{s}").alias("bookings")) for s in cfg.services])
     long = wide.select("fiscal_year", "walk_ins", F.inline(arr))
-    pos = bounded_broadcast(services.select("service", "position"), cfg.broadcast_row_limit)
-    tgt = bounded_broadcast(base_targets(prices, cfg), cfg.broadcast_row_limit)
+    pos = services.select("service", "position")
+    tgt = base_targets(prices, cfg)
     j = long.join(pos, "service").join(tgt, "service", "left")
     actual = ratio("bookings", "walk_ins")
     out = j.select("fiscal_year", "service", "position", "target", actual.alias("actual"))
@@ -99,8 +98,8 @@ def conversion_vs_target_by_centre(fact: DataFrame, services: DataFrame, prices:
     wide = fact.groupBy("fiscal_year", "ctr_id").agg(F.sum("walk_ins").cast("bigint").alias("walk_ins"), *aggs)
     arr = F.array(*[F.struct(F.lit(s).alias("service"), F.col(f"n_{s}").alias("bookings")) for s in cfg.services])
     long = wide.select("fiscal_year", "ctr_id", "walk_ins", F.inline(arr))
-    pos = bounded_broadcast(services.select("service"), cfg.broadcast_row_limit)
-    tgt = bounded_broadcast(base_targets(prices, cfg), cfg.broadcast_row_limit)
+    pos = services.select("service")
+    tgt = base_targets(prices, cfg)
     j = long.join(pos, "service").join(tgt, "service", "left")
     actual = ratio("bookings", "walk_ins")
     return j.select(

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.config import DEFAULT_CONFIG, ReportConfig
-from ledgerline.operators import daily, profitability, revenue, scenarios, services
+from ledgerline.operators import bookings, daily, display, profitability, quality, revenue, scenarios, services, visitors
 from ledgerline.operators import fact as fact_ops
 from ledgerline.operators.calendar import centre_day_grid as _grid
 from ledgerline.operators.calendar import fiscal_periods as _fiscal_periods
@@ -314,3 +314,76 @@ def expected_conversions(spark: SparkSession, data_dir: str, cfg: ReportConfig |
 def margin_goal_seek(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
     d = _ds(spark, data_dir, cfg)
     return scenarios.margin_goal_seek(d.fact, d.costs, d.tables.scenarios, d.tables.scenario_rates, d.cfg)
+
+
+# ---------------------------------------------------------------- visits and bookings
+
+
+def repeat_visitor_rate(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return visitors.repeat_visitor_rate(d.tables.visits, d.tables.centres, d.cfg)
+
+
+def approx_distinct_visitors(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return visitors.approx_distinct_visitors(d.tables.visits, d.tables.centres, d.cfg)
+
+
+def visitor_cohorts(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return visitors.visitor_cohorts(d.tables.visits, d.tables.centres, d.cfg)
+
+
+def footfall_by_hour(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return visitors.footfall_by_hour(spark, d.tables.visits, d.tables.centres, d.cfg)
+
+
+def visit_lateness(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return visitors.visit_lateness(d.tables.visits, d.tables.centres)
+
+
+def late_restatements(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return visitors.late_restatements(d.tables.visits, d.tables.centres, d.cfg)
+
+
+def visit_conversion_funnel(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    t = d.tables
+    return visitors.visit_conversion_funnel(t.visits, t.conversions, t.centres, t.services, d.cfg)
+
+
+def cancellation_by_service(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return bookings.cancellation_by_service(d.tables.conversions, d.tables.services, d.cfg)
+
+
+def booking_lag_by_service(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    t = d.tables
+    return bookings.booking_lag_by_service(t.visits, t.conversions, t.centres, t.services, d.cfg)
+
+
+def unlinked_bookings(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    t = d.tables
+    return bookings.unlinked_bookings(t.visits, t.conversions, t.centres, t.services, d.cfg)
+
+
+# ---------------------------------------------------------------- data quality and export
+
+
+def rejected_rows_summary(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    t = _ds(spark, data_dir, cfg).tables
+    return quality.rejected_rows_summary(spark, t.visits, t.conversions, t.centres, t.services)
+
+
+def centres_validate(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    return quality.centres_validate(_ds(spark, data_dir, cfg).tables.centres)
+
+
+def format_report(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return display.format_report(profitability.centre_pnl(d.fact, d.costs))

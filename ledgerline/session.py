@@ -1,12 +1,19 @@
-"""Session-level helpers: recommended settings, shared work folder, safe broadcasts."""
+"""Session-level helpers: recommended settings and the shared work folder.
+
+Broadcast policy. Joins against tables read from storage (centres, services,
+scenarios) carry no broadcast hint: the planner broadcasts a side only when
+its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive
+execution re-checks with runtime sizes) and uses a shuffle join otherwise.
+Explicit ``broadcast()`` is used only for tables whose row count is bounded by
+the configuration, such as the working-day calendar or per-fiscal-year totals.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
 # runtime sizes, splits skewed join partitions and coalesces small shuffles.
@@ -54,13 +61,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared work folder."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/ledgerline/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unchanged, so the join falls back to a shuffle join chosen by the planner.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

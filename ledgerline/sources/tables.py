@@ -24,12 +24,12 @@ def check_schema(actual: StructType, declared: StructType, what: str) -> None:
 def read_declared(spark: SparkSession, path: str, schema: StructType, what: str = "") -> DataFrame:
     """Read Parquet at ``path`` with ``schema``; fail if the files declare another.
 
-    Only file footers are read for the check. The returned frame uses the
-    declared schema, so column pruning and filter pushdown apply as usual.
+    Only file footers are read for the check. Columns come back in declared
+    order; column pruning and filter pushdown apply as usual.
     """
-    actual = spark.read.parquet(path).schema
-    check_schema(actual, schema, what or path)
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    check_schema(df.schema, schema, what or path)
+    return df.select(*[f.name for f in schema.fields])
 
 
 class Tables:
