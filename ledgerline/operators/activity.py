@@ -78,6 +78,13 @@ def current_bookings(
     return out.select("conv_id", *[F.col(f"cur.{c}").alias(c) for c in cols], "cur.updated_at", *extra)
 
 
+def bookings_that_count(cur: DataFrame, centres: DataFrame, services: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Current booking states that count, with ``date`` (the booking date) added."""
+    dated = cur.withColumn("date", F.to_date("booked_at"))
+    booked = dated.where((F.col("status") == "booked") & is_working_day(F.col("date"), cfg))
+    return booked.join(service_codes(services), "service", "left_semi").join(centre_ids(centres), "ctr_id", "left_semi")
+
+
 def counted_bookings(
     conversions: DataFrame,
     centres: DataFrame,
@@ -90,10 +97,5 @@ def counted_bookings(
     Output columns: conv_id, ``columns`` and ``date`` (the booking date).
     """
     need = tuple(dict.fromkeys(("ctr_id", "service", "status", "booked_at") + tuple(columns)))
-    cur = current_bookings(conversions, need).withColumn("date", F.to_date("booked_at"))
-    booked = cur.where((F.col("status") == "booked") & is_working_day(F.col("date"), cfg))
-    return (
-        booked.join(service_codes(services), "service", "left_semi")
-        .join(centre_ids(centres), "ctr_id", "left_semi")
-        .select("conv_id", *columns, "date")
-    )
+    cur = current_bookings(conversions, need)
+    return bookings_that_count(cur, centres, services, cfg).select("conv_id", *columns, "date")

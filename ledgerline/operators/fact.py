@@ -72,17 +72,14 @@ def walk_ins_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
     )
 
 
-def bookings_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
-    """Counted bookings and their revenue per (date, ctr_id), wide by service.
+def price_bookings(books: DataFrame, prices: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Counted bookings (one row each, with date, ctr_id, service) → wide counts and amounts.
 
-    Each counted booking carries the base unit price of its service (a join
-    against the price list, broadcast by the planner when small), so one
-    aggregation gives both counts and exact revenue sums; revenue is rounded
-    to cents after it.
+    Each booking carries the unit price of its service (a join against the
+    price list, broadcast by the planner when small), so one aggregation gives
+    both counts and exact revenue sums; revenue is rounded to cents later.
     """
-    books = counted_bookings(tables.conversions, tables.centres, tables.services, cfg)
-    prices = base_prices(tables, cfg).select("service", "unit_price")
-    priced = books.join(prices, "service", "left")
+    priced = books.join(prices.select("service", "unit_price"), "service", "left")
     aggs = []
     for s in cfg.services:
         is_s = F.col("service") == s
@@ -91,16 +88,18 @@ def bookings_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
     return priced.groupBy("date", "ctr_id").agg(*aggs)
 
 
-def daily_fact(tables: Tables, cfg: ReportConfig) -> DataFrame:
-    """Build the daily fact from raw visits, booking versions and centres.
+def bookings_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
+    """Counted bookings and their revenue per (date, ctr_id), wide by service."""
+    books = counted_bookings(tables.conversions, tables.centres, tables.services, cfg)
+    return price_bookings(books, base_prices(tables, cfg), cfg)
 
-    Plan shape: the centre × working-day grid is generated per centre, then
-    left-joined on (date, ctr_id) to the two pre-aggregated activity tables,
-    which are already hash-partitioned on that key by their aggregations.
+
+def assemble_fact(grid: DataFrame, walk: DataFrame, books: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Fact rows for the (date, ctr_id) keys of ``grid`` from per-key activity.
+
+    ``walk`` has (date, ctr_id, walk_ins); ``books`` is ``price_bookings``
+    output. Keys without activity get zeros.
     """
-    grid = centre_day_grid(tables.centres, cfg)
-    walk = walk_ins_by_centre_day(tables, cfg)
-    books = bookings_by_centre_day(tables, cfg)
     joined = grid.join(walk, ["date", "ctr_id"], "left").join(books, ["date", "ctr_id"], "left")
     counts = {s: F.coalesce(F.col(s), F.lit(0)).cast("bigint") for s in cfg.services}
     revs = {
@@ -117,6 +116,17 @@ def daily_fact(tables: Tables, cfg: ReportConfig) -> DataFrame:
     return out.select(*fact_columns(cfg))
 
 
+def daily_fact(tables: Tables, cfg: ReportConfig) -> DataFrame:
+    """Build the daily fact from raw visits, booking versions and centres.
+
+    Plan shape: the centre × working-day grid is generated per centre, then
+    left-joined on (date, ctr_id) to the two pre-aggregated activity tables,
+    which are already hash-partitioned on that key by their aggregations.
+    """
+    grid = centre_day_grid(tables.centres, cfg)
+    return assemble_fact(grid, walk_ins_by_centre_day(tables, cfg), bookings_by_centre_day(tables, cfg), cfg)
+
+
 def centre_costs(centres: DataFrame, scenarios: DataFrame, cfg: ReportConfig, scenario_id: str | None = None) -> DataFrame:
     """Fixed monthly and annual cost per centre under one scenario (default: base).
 
