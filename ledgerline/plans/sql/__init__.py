@@ -31,6 +31,11 @@ def _deps(name: str, known: set[str]) -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Self-contained SQL for report ``name`` with its report inputs inlined."""
+    return compose(_body(name), exclude=name)
+
+
+def compose(text: str, exclude: str | None = None) -> str:
+    """Inline the reports that ``text`` reads by name as common table expressions."""
     known = set(available())
     order: list[str] = []
     seen: set[str] = set()
@@ -43,12 +48,14 @@ def reference_sql(name: str) -> str:
             visit(d)
         order.append(n)
 
-    for d in _deps(name, known):
-        visit(d)
+    plain = re.sub(r"--[^\n]*", "", text)
+    for d in sorted(known):
+        if d != exclude and re.search(rf"\b{d}\b", plain):
+            visit(d)
     if not order:
-        return _body(name)
+        return text.strip().rstrip(";")
     ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in order)
-    body = re.sub(r"^(\s*--[^\n]*\n)*", "", _body(name))
+    body = re.sub(r"^(\s*--[^\n]*\n)*", "", text.strip().rstrip(";"))
     if re.match(r"(?i)WITH\b", body):
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
