@@ -13,7 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.config import DEFAULT_CONFIG, ReportConfig
-from ledgerline.operators import bookings, daily, display, profitability, quality, revenue, scenarios, services, visitors
+from ledgerline.operators import (
+    bookings,
+    daily,
+    display,
+    models,
+    profitability,
+    quality,
+    revenue,
+    scenarios,
+    services,
+    visitors,
+)
 from ledgerline.operators import fact as fact_ops
 from ledgerline.operators.calendar import centre_day_grid as _grid
 from ledgerline.operators.calendar import fiscal_periods as _fiscal_periods
@@ -387,3 +398,25 @@ def centres_validate(spark: SparkSession, data_dir: str, cfg: ReportConfig | Non
 def format_report(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
     d = _ds(spark, data_dir, cfg)
     return display.format_report(profitability.centre_pnl(d.fact, d.costs))
+
+
+# ---------------------------------------------------------------- models
+
+
+def walk_in_forecast(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, horizon_days: int = 28) -> DataFrame:
+    """Daily walk-ins per centre for the four weeks after the data ends."""
+    d = _ds(spark, data_dir, cfg)
+    return models.walk_in_forecast(d.fact, d.cfg, horizon_days)
+
+
+def booking_propensity(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    """Probability of a core-service booking for every counted visit."""
+    d = _ds(spark, data_dir, cfg)
+    t = d.tables
+    return models.booking_propensity(t.visits, t.conversions, t.centres, t.services, d.cfg)
+
+
+def centre_segments(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, k: int = 4) -> DataFrame:
+    """k-means segments of centre performance profiles."""
+    d = _ds(spark, data_dir, cfg)
+    return models.centre_segments(d.fact, d.cfg, k)
