@@ -9,6 +9,7 @@ from ledgerline.config import ReportConfig
 from ledgerline.functions.arith import ratio
 from ledgerline.functions.periods import fiscal_year
 from ledgerline.operators.activity import counted_bookings, current_bookings, service_codes
+from ledgerline.operators.joins import flag_found
 
 
 def cancellation_by_service(conversions: DataFrame, services: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -65,23 +66,18 @@ def unlinked_bookings(
 ) -> DataFrame:
     """Counted bookings per centre-year with no visit id, or a visit id matching no visit.
 
-    Bookings with a null visit id are counted without joining; only the rest
-    are looked up against the distinct visit ids, so null keys never pile up
-    in one join partition.
+    One lookup join against the distinct visit ids; bookings with a null
+    visit id are salted so they do not pile up in one join partition
+    (``ledgerline.operators.joins``).
     """
     b = counted_bookings(conversions, centres, services, cfg, columns=("visit_id", "ctr_id")).withColumn(
         "fiscal_year", fiscal_year(F.col("date"), cfg.fiscal_start_month)
     )
-    ids = visits.where(F.col("visit_id").isNotNull()).select("visit_id").distinct().withColumn("seen", F.lit(True))
-    with_id = b.where(F.col("visit_id").isNotNull()).join(ids, "visit_id", "left").select(
-        "fiscal_year", "ctr_id", F.lit(False).alias("no_visit"), F.col("seen").isNull().alias("unmatched")
-    )
-    without = b.where(F.col("visit_id").isNull()).select(
-        "fiscal_year", "ctr_id", F.lit(True).alias("no_visit"), F.lit(False).alias("unmatched")
-    )
-    agg = with_id.unionByName(without).groupBy("fiscal_year", "ctr_id").agg(
+    ids = visits.select("visit_id")
+    flagged = flag_found(b, "visit_id", ids, "seen", ["conv_id"])
+    agg = flagged.groupBy("fiscal_year", "ctr_id").agg(
         F.count(F.lit(1)).alias("bookings"),
-        F.count_if("no_visit").alias("no_visit"),
-        F.count_if("unmatched").alias("unmatched_visit"),
+        F.count_if(F.col("visit_id").isNull()).alias("no_visit"),
+        F.count_if(F.col("visit_id").isNotNull() & ~F.col("seen")).alias("unmatched_visit"),
     )
     return agg.withColumn("unlinked_share", ratio(F.col("no_visit") + F.col("unmatched_visit"), "bookings"))

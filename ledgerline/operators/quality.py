@@ -17,31 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.activity import centre_ids, service_codes
-
-
-def _flag_known(df: DataFrame, key: str, dim_keys: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``key`` is set and found in ``dim_keys``.
-
-    Rows with a null key skip the lookup join entirely (they cannot match),
-    so they never gather in a single join partition.
-    """
-    ids = dim_keys.select(F.col(key).alias(f"_{flag}")).distinct()
-    with_key = df.where(F.col(key).isNotNull()).join(ids, F.col(key) == F.col(f"_{flag}"), "left")
-    with_key = with_key.withColumn(flag, F.col(f"_{flag}").isNotNull()).drop(f"_{flag}")
-    without = df.where(F.col(key).isNull()).withColumn(flag, F.lit(False))
-    return with_key.unionByName(without)
+from ledgerline.operators.joins import flag_found
 
 
 def visit_reasons(visits: DataFrame, centres: DataFrame) -> DataFrame:
     """Visits with ``reason``: null for good rows, else the first validation failure."""
-    flagged = _flag_known(visits, "ctr_id", centre_ids(centres), "centre_ok")
+    flagged = flag_found(visits, "ctr_id", centre_ids(centres), "centre_ok", ["visit_id"])
     reason = F.when(F.col("visited_at").isNull(), "null_time").when(~F.col("centre_ok"), "unknown_centre")
     return flagged.withColumn("reason", reason).drop("centre_ok")
 
 
 def conversion_reasons(conversions: DataFrame, centres: DataFrame, services: DataFrame) -> DataFrame:
-    flagged = _flag_known(conversions, "ctr_id", centre_ids(centres), "centre_ok")
-    flagged = _flag_known(flagged, "service", service_codes(services), "service_ok")
+    spread = ["conv_id", "updated_at"]
+    flagged = flag_found(conversions, "ctr_id", centre_ids(centres), "centre_ok", spread)
+    flagged = flag_found(flagged, "service", service_codes(services), "service_ok", spread)
     reason = F.when(~F.col("centre_ok"), "unknown_centre").when(~F.col("service_ok"), "unknown_service")
     return flagged.withColumn("reason", reason).drop("centre_ok", "service_ok")
 

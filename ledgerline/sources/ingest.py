@@ -49,10 +49,18 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def _append_new(
     spark: SparkSession, rows: DataFrame, path: str, schema: StructType, key: list[str], partition: str | None
 ) -> DataFrame:
-    """Append rows whose key is not stored yet; return the stored table."""
+    """Append rows whose key is not stored yet; return the stored table.
+
+    Partitioned output is range-partitioned on (partition column, key) first,
+    so each task writes a contiguous run of dates (few files per date) and a
+    busy date is split across tasks.
+    """
     stored = read_stored(spark, path, schema)
     new = rows if stored is None else rows.join(stored.select(*key), key, "left_anti")
-    writer = new.select(*[f.name for f in schema.fields]).write.mode("append")
+    new = new.select(*[f.name for f in schema.fields])
+    if partition:
+        new = new.repartitionByRange(partition, *key)
+    writer = new.write.mode("append")
     if partition:
         writer = writer.partitionBy(partition)
     writer.parquet(path)
