@@ -29,7 +29,8 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, what: str
     """
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, what or path)
-    return df.select(*[f.name for f in schema.fields])
+    names = [f.name for f in schema.fields]
+    return df if df.columns == names else df.select(*names)
 
 
 class Tables:
