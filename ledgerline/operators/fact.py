@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.config import ReportConfig
 from ledgerline.functions.arith import cents
-from ledgerline.functions.periods import period_columns
-from ledgerline.operators.activity import counted_bookings, counted_visits
+from ledgerline.functions.periods import is_working_day, period_columns, timestamp_in_fiscal_range
+from ledgerline.operators.activity import service_codes
 from ledgerline.operators.calendar import centre_day_grid
 from ledgerline.sources.tables import Tables
 
@@ -59,17 +59,37 @@ def base_prices(tables: Tables, cfg: ReportConfig) -> DataFrame:
 
 
 def walk_ins_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
-    """Distinct counted visit ids per (date, ctr_id).
+    """Distinct visit ids per (date, ctr_id) over working days of the fiscal years.
 
-    Spark plans the distinct count as two aggregations: the first is keyed on
-    (date, ctr_id, visit_id) and spreads even the busiest centre across all
-    reducers; the second only merges small partial counts.
+    Unknown centre ids are not filtered here: the fact's left join onto the
+    centre × day grid drops them, which saves joining the largest table to
+    the centres. Spark plans the distinct count as two aggregations: the
+    first is keyed on (date, ctr_id, visit_id) and spreads even the busiest
+    centre across all reducers; the second only merges small partial counts.
     """
-    return (
-        counted_visits(tables.visits.select("visit_id", "ctr_id", "visited_at"), tables.centres, cfg)
-        .groupBy("date", "ctr_id")
-        .agg(F.count_distinct("visit_id").alias("walk_ins"))
+    v = tables.visits.select("visit_id", "ctr_id", "visited_at").where(
+        timestamp_in_fiscal_range(F.col("visited_at"), cfg) & F.col("ctr_id").isNotNull()
     )
+    dated = v.withColumn("date", F.to_date("visited_at")).where(is_working_day(F.col("date"), cfg))
+    return dated.groupBy("date", "ctr_id").agg(F.count_distinct("visit_id").alias("walk_ins"))
+
+
+def booking_states_for_fact(conversions: DataFrame) -> DataFrame:
+    """Latest version per booking, narrowed to what the fact needs.
+
+    Only (ctr_id, service, booked flag, booking date) ride through the
+    shuffle keyed on conv_id; ``max_by`` combines versions map-side first.
+    """
+    narrow = conversions.select(
+        "conv_id",
+        "updated_at",
+        "ctr_id",
+        "service",
+        (F.col("status") == "booked").alias("is_booked"),
+        F.to_date("booked_at").alias("date"),
+    )
+    latest = F.max_by(F.struct("ctr_id", "service", "is_booked", "date"), "updated_at").alias("cur")
+    return narrow.groupBy("conv_id").agg(latest).select("conv_id", "cur.*")
 
 
 def price_bookings(books: DataFrame, prices: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -89,9 +109,16 @@ def price_bookings(books: DataFrame, prices: DataFrame, cfg: ReportConfig) -> Da
 
 
 def bookings_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
-    """Counted bookings and their revenue per (date, ctr_id), wide by service."""
-    books = counted_bookings(tables.conversions, tables.centres, tables.services, cfg)
-    return price_bookings(books, base_prices(tables, cfg), cfg)
+    """Counted bookings and their revenue per (date, ctr_id), wide by service.
+
+    As for walk-ins, unknown centres are dropped by the grid join rather than
+    by a join of all booking states to the centres; the service check is a
+    join to the small catalogue.
+    """
+    cur = booking_states_for_fact(tables.conversions)
+    books = cur.where(F.col("is_booked") & is_working_day(F.col("date"), cfg) & F.col("ctr_id").isNotNull())
+    books = books.join(service_codes(tables.services), "service", "left_semi")
+    return price_bookings(books.select("date", "ctr_id", "service"), base_prices(tables, cfg), cfg)
 
 
 def assemble_fact(grid: DataFrame, walk: DataFrame, books: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -101,19 +128,20 @@ def assemble_fact(grid: DataFrame, walk: DataFrame, books: DataFrame, cfg: Repor
     output. Keys without activity get zeros.
     """
     joined = grid.join(walk, ["date", "ctr_id"], "left").join(books, ["date", "ctr_id"], "left")
+    zero = F.lit(0).cast("decimal(38,2)")
     counts = {s: F.coalesce(F.col(s), F.lit(0)).cast("bigint") for s in cfg.services}
-    revs = {
-        f"{s}_rev": F.coalesce(cents(F.col(f"{s}_amt")), F.lit(0).cast("decimal(38,2)"))
-        for s in cfg.services
+    revs = {f"{s}_rev": F.coalesce(cents(F.col(f"{s}_amt")), zero) for s in cfg.services}
+    total = zero
+    for r in revs.values():
+        total = total + r
+    cols = {
+        **period_columns(F.col("date"), cfg.fiscal_start_month),
+        "walk_ins": F.coalesce(F.col("walk_ins"), F.lit(0)).cast("bigint"),
+        **counts,
+        **revs,
+        "total_rev": total.cast("decimal(38,2)"),
     }
-    total = None
-    for s in cfg.services:
-        total = revs[f"{s}_rev"] if total is None else total + revs[f"{s}_rev"]
-    out = joined.withColumns(period_columns(F.col("date"), cfg.fiscal_start_month)).withColumns(
-        {"walk_ins": F.coalesce(F.col("walk_ins"), F.lit(0)).cast("bigint"), **counts, **revs}
-    )
-    out = out.withColumn("total_rev", total.cast("decimal(38,2)"))
-    return out.select(*fact_columns(cfg))
+    return joined.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in fact_columns(cfg)])
 
 
 def daily_fact(tables: Tables, cfg: ReportConfig) -> DataFrame:

@@ -38,7 +38,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG):
         self.spark = spark
         self.cfg = cfg
-        self.tables = Tables.from_dir(spark, data_dir)
+        self.tables = Tables.shared(spark, data_dir)
         self._fact: DataFrame | None = None
         self._costs: DataFrame | None = None
 
