@@ -48,6 +48,24 @@ def counted_visits(visits: DataFrame, centres: DataFrame, cfg: ReportConfig) ->
     )
 
 
+def calendar_visits(visits: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Visits with a time on a working day of the fiscal years, with ``date``; any centre id.
+
+    Reports that group by centre aggregate these first and then keep known
+    centres with ``known_centres``, so the largest table is never joined to
+    the centre dimension row by row.
+    """
+    dated = visits.where(
+        timestamp_in_fiscal_range(F.col("visited_at"), cfg) & F.col("ctr_id").isNotNull()
+    ).withColumn("date", F.to_date("visited_at"))
+    return dated.where(is_working_day(F.col("date"), cfg))
+
+
+def known_centres(df: DataFrame, centres: DataFrame) -> DataFrame:
+    """Rows whose ``ctr_id`` equals a centre id exactly."""
+    return df.join(centre_ids(centres), "ctr_id", "left_semi")
+
+
 def distinct_counted_visits(visits: DataFrame, centres: DataFrame, cfg: ReportConfig) -> DataFrame:
     """``counted_visits`` with each visit id once (copies are identical rows)."""
     return counted_visits(visits, centres, cfg).dropDuplicates(["visit_id"])

@@ -13,10 +13,10 @@ from ledgerline.config import ReportConfig
 from ledgerline.functions.arith import ratio
 from ledgerline.functions.periods import fiscal_year, month_index
 from ledgerline.operators.activity import (
-    counted_visits,
+    calendar_visits,
     current_bookings,
+    known_centres,
     service_codes,
-    valid_centre_visits,
 )
 from ledgerline.operators.calendar import weekday_day_counts
 
@@ -27,22 +27,27 @@ def _fy(cfg: ReportConfig) -> F.Column:
     return fiscal_year(F.col("date"), cfg.fiscal_start_month)
 
 
-def registered_visits(visits: DataFrame, centres: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Counted visits with a visitor id: (visit_id, ctr_id, visitor_id, date, fiscal_year)."""
+def registered_visits(visits: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Calendar visits with a visitor id: (visit_id, ctr_id, visitor_id, date, fiscal_year).
+
+    Centre ids are not checked yet; callers keep known centres after they
+    aggregate.
+    """
     v = visits.select("visit_id", "ctr_id", "visited_at", "visitor_id").where(F.col("visitor_id").isNotNull())
-    return counted_visits(v, centres, cfg).select("visit_id", "ctr_id", "visitor_id", "date", _fy(cfg).alias("fiscal_year"))
+    return calendar_visits(v, cfg).select("visit_id", "ctr_id", "visitor_id", "date", _fy(cfg).alias("fiscal_year"))
 
 
 def repeat_visitor_rate(visits: DataFrame, centres: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Registered visitors per centre-year and the share with two or more distinct visits.
 
     The first aggregation is keyed on (centre, year, visitor), which spreads
-    a busy centre over all reducers; the second merges per-visitor flags.
+    a busy centre over all reducers; unknown centres are dropped from its
+    output, and the second aggregation merges per-visitor flags.
     """
-    per_visitor = registered_visits(visits, centres, cfg).groupBy("fiscal_year", "ctr_id", "visitor_id").agg(
+    per_visitor = registered_visits(visits, cfg).groupBy("fiscal_year", "ctr_id", "visitor_id").agg(
         F.count_distinct("visit_id").alias("n")
     )
-    out = per_visitor.groupBy("fiscal_year", "ctr_id").agg(
+    out = known_centres(per_visitor, centres).groupBy("fiscal_year", "ctr_id").agg(
         F.count(F.lit(1)).alias("visitors"), F.count_if(F.col("n") >= 2).alias("repeat_visitors")
     )
     return out.withColumn("repeat_share", ratio("repeat_visitors", "visitors"))
@@ -55,9 +60,10 @@ def approx_distinct_visitors(visits: DataFrame, centres: DataFrame, cfg: ReportC
     size per group whatever the number of visits. ``rsd`` 0.01 keeps the
     estimate well within 5% of the exact count.
     """
-    return registered_visits(visits, centres, cfg).groupBy("fiscal_year", "ctr_id").agg(
+    est = registered_visits(visits, cfg).groupBy("fiscal_year", "ctr_id").agg(
         F.approx_count_distinct("visitor_id", rsd).cast("double").alias("visitors_est")
     )
+    return known_centres(est, centres)
 
 
 def visitor_cohorts(visits: DataFrame, centres: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -67,9 +73,10 @@ def visitor_cohorts(visits: DataFrame, centres: DataFrame, cfg: ReportConfig) ->
     over each visitor's own months (a handful of rows), so no visitor-level
     join is needed.
     """
-    vm = registered_visits(visits, centres, cfg).select(
-        "visitor_id", month_index(F.year("date"), F.month("date")).alias("mi")
+    per_centre = registered_visits(visits, cfg).select(
+        "visitor_id", "ctr_id", month_index(F.year("date"), F.month("date")).alias("mi")
     ).distinct()
+    vm = known_centres(per_centre, centres).select("visitor_id", "mi").distinct()
     w = Window.partitionBy("visitor_id")
     tagged = vm.withColumn("cohort", F.min("mi").over(w)).withColumn("months_since", (F.col("mi") - F.col("cohort")).cast("int"))
     counts = tagged.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active"))
@@ -83,10 +90,11 @@ def visitor_cohorts(visits: DataFrame, centres: DataFrame, cfg: ReportConfig) ->
 
 def footfall_by_hour(spark, visits: DataFrame, centres: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Counted visits per centre, weekday and hour, and the average per calendar day."""
-    v = counted_visits(visits.select("visit_id", "ctr_id", "visited_at"), centres, cfg).dropDuplicates(["visit_id"])
+    v = calendar_visits(visits.select("visit_id", "ctr_id", "visited_at"), cfg).dropDuplicates(["visit_id"])
     agg = v.groupBy(
         "ctr_id", F.weekday("date").alias("weekday"), F.hour("visited_at").alias("hour")
     ).agg(F.count(F.lit(1)).alias("visits"))
+    agg = known_centres(agg, centres)
     days = F.broadcast(weekday_day_counts(spark, cfg))
     return agg.join(days, "weekday").select(
         "ctr_id", F.col("weekday").cast("int"), F.col("hour").cast("int"), "visits",
@@ -100,8 +108,10 @@ def _hours(start: F.Column, end: F.Column) -> F.Column:
 
 def visit_lateness(visits: DataFrame, centres: DataFrame) -> DataFrame:
     """Share of visit records arriving over 24 hours late, and the longest delay, per centre-month."""
-    v = valid_centre_visits(visits.select("visit_id", "ctr_id", "visited_at", "recorded_at"), centres).dropDuplicates(
-        ["visit_id"]
+    v = (
+        visits.select("visit_id", "ctr_id", "visited_at", "recorded_at")
+        .where(F.col("visited_at").isNotNull() & F.col("ctr_id").isNotNull())
+        .dropDuplicates(["visit_id"])
     )
     late = F.col("recorded_at") > F.col("visited_at") + F.expr("INTERVAL 24 HOURS")
     agg = v.groupBy("ctr_id", F.year("visited_at").alias("year"), F.month("visited_at").alias("month_num")).agg(
@@ -109,7 +119,7 @@ def visit_lateness(visits: DataFrame, centres: DataFrame) -> DataFrame:
         F.count_if(late).alias("late_visits"),
         F.max(_hours(F.col("visited_at"), F.col("recorded_at"))).alias("max_delay_hours"),
     )
-    return agg.select(
+    return known_centres(agg, centres).select(
         "ctr_id", F.col("year").cast("int"), F.col("month_num").cast("int"), "visits", "late_visits",
         ratio("late_visits", "visits").alias("late_share"), "max_delay_hours",
     )
@@ -117,13 +127,13 @@ def visit_lateness(visits: DataFrame, centres: DataFrame) -> DataFrame:
 
 def late_restatements(visits: DataFrame, centres: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Centre-days whose walk-in count grew after the day closed (end of the next day)."""
-    v = counted_visits(visits.select("visit_id", "ctr_id", "visited_at", "recorded_at"), centres, cfg)
+    v = calendar_visits(visits.select("visit_id", "ctr_id", "visited_at", "recorded_at"), cfg)
     known = F.col("recorded_at") < F.date_add(F.col("date"), 2).cast("timestamp_ntz")
     agg = v.groupBy("ctr_id", "date").agg(
         F.count_distinct(F.when(known, F.col("visit_id"))).alias("walk_ins_at_close"),
         F.count_distinct("visit_id").alias("walk_ins_final"),
     )
-    out = agg.withColumn("late_added", F.col("walk_ins_final") - F.col("walk_ins_at_close"))
+    out = known_centres(agg, centres).withColumn("late_added", F.col("walk_ins_final") - F.col("walk_ins_at_close"))
     return out.where(F.col("late_added") > 0)
 
 
@@ -136,7 +146,7 @@ def visit_conversion_funnel(
     before the join, and both sides of the join are keyed on visit_id, which is
     evenly spread. Bookings without a visit id never reach the join.
     """
-    v = counted_visits(visits.select("visit_id", "ctr_id", "visited_at"), centres, cfg).dropDuplicates(["visit_id"])
+    v = calendar_visits(visits.select("visit_id", "ctr_id", "visited_at"), cfg).dropDuplicates(["visit_id"])
     cur = current_bookings(conversions.select("conv_id", "visit_id", "service", "status", "updated_at"), ("visit_id", "service", "status"))
     linked = (
         cur.where(F.col("visit_id").isNotNull())
@@ -156,7 +166,7 @@ def visit_conversion_funnel(
         F.coalesce(F.sum("booked"), F.lit(0)).cast("bigint").alias("booked"),
         F.coalesce(F.sum("cancelled"), F.lit(0)).cast("bigint").alias("cancelled"),
     )
-    return agg.select(
+    return known_centres(agg, centres).select(
         "fiscal_year", "ctr_id", F.col("year").cast("int"), F.col("month_num").cast("int"),
         "visits", "converted_visits", "booked", "cancelled",
         ratio("converted_visits", "visits").alias("conv_share"),
