@@ -6,15 +6,17 @@ State lives under one folder:
   append-only and partitioned by visit date. Copies are harmless because
   walk-ins count distinct visit ids.
 * ``bookings/``: the current-bookings table (``ledgerline.plans.merge``).
-* ``fact/``: immutable fact snapshots, partitioned by fiscal year.
-* ``_commits/``: one record per applied batch naming the fact snapshot and the
-  bookings commit it was built from.
+* ``fact/``: immutable month folders of the fact. A batch writes new folders
+  only for the calendar months it touches.
+* ``_commits/``: one record per applied batch listing the folder of every
+  month of the fact and the bookings commit it was built from.
 
 A batch touches only the centre-days it can change: the days of its visits,
 and the old and new days of every booking it carries a version for. Those
 keys are recomputed from the stored visits (the date filter prunes visit
 partitions) and the merged booking states, then replace their rows in the
-previous snapshot. The batch is committed last, so a stop at any point
+months they fall in; other months are carried over by reference, unread and
+unwritten. The batch is committed last, so a stop at any point
 leaves the previous commit in force; a restart re-applies the uncommitted
 batch from that commit, and committed batches are skipped.
 """
@@ -26,7 +28,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ledgerline.config import ReportConfig
 from ledgerline.functions.periods import is_working_day
@@ -41,8 +43,8 @@ from ledgerline.sources.tables import Tables
 REFRESH_COMMITS = StructType(
     [
         StructField("batch_id", LongType()),
-        StructField("fact_snapshot", StringType()),
         StructField("bookings_seq", LongType()),
+        StructField("fact_months", ArrayType(StringType())),
     ]
 )
 VISIT_COLUMNS = ["visit_id", "ctr_id", "visited_at", "recorded_at"]
@@ -62,21 +64,38 @@ class FactRefresh:
     def _commits(self) -> DataFrame | None:
         return read_stored(self.spark, f"{self.root}/_commits", REFRESH_COMMITS)
 
-    def last_commit(self) -> tuple[int, str | None, int]:
-        """(batch_id, fact snapshot, bookings commit) of the latest applied batch."""
+    def last_commit(self) -> tuple[int, list[str] | None, int]:
+        """(batch_id, month folders of the fact, bookings commit) of the latest applied batch."""
         log = self._commits()
         row = log.orderBy(F.col("batch_id").desc()).limit(1).collect() if log is not None else []
         if not row:
             return 0, None, 0
         r = row[0]
-        return r["batch_id"], r["fact_snapshot"], r["bookings_seq"]
+        return r["batch_id"], list(r["fact_months"]), r["bookings_seq"]
 
     def fact(self) -> DataFrame:
         """The stored fact of the latest commit (the zero-filled grid before any batch)."""
-        _, snap, _ = self.last_commit()
-        if snap is None:
+        _, months, _ = self.last_commit()
+        if months is None:
             return self._empty_fact()
-        return self.spark.read.parquet(snap).select(*fact_columns(self.cfg))
+        return self._read_months(months)
+
+    def _read_months(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*folders).select(*fact_columns(self.cfg))
+
+    def _calendar_months(self) -> list[int]:
+        """yyyymm of every calendar month in the configured fiscal years."""
+        out, y, m = [], self.cfg.first_day.year, self.cfg.first_day.month
+        start = self.cfg.fiscal_start_month
+        while (y, m) < (self.cfg.end_day.year, self.cfg.end_day.month):
+            if (y if m >= start else y - 1) in self.cfg.fiscal_years:
+                out.append(y * 100 + m)
+            y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+        return out
+
+    @staticmethod
+    def _month_of(path: str) -> int:
+        return int(path.rstrip("/").rsplit("=", 1)[1])
 
     def _empty_fact(self) -> DataFrame:
         grid = centre_day_grid(self.dims.centres, self.cfg)
@@ -103,11 +122,10 @@ class FactRefresh:
 
         Batches must be applied in increasing id order.
         """
-        last, _, bookings_seq = self.last_commit()
+        last, folders, bookings_seq = self.last_commit()
         if batch_id <= last:
             return False
         cfg, dims = self.cfg, self.dims
-        old_fact = self.fact()
 
         # 1. Store the batch's visit records (re-appending after a stop is harmless).
         v = visits.select(*VISIT_COLUMNS).withColumn("visit_date", F.to_date("visited_at"))
@@ -154,12 +172,32 @@ class FactRefresh:
             "date", "ctr_id", "centre", "state", "area"
         )
         fresh = assemble_fact(grid, walk, books, cfg)
-        new_fact = old_fact.join(keys, ["date", "ctr_id"], "left_anti").unionByName(fresh)
 
-        # 5. Write the new snapshot, then commit the batch.
-        snap = f"{self.root}/fact/batch={batch_id:08d}-{new_seq:08d}"
-        new_fact.write.mode("errorifexists").partitionBy("fiscal_year").parquet(snap)
-        rec = self.spark.createDataFrame([(batch_id, snap, new_seq)], REFRESH_COMMITS)
+        # 5. Rewrite only the touched months (all months on the first batch).
+        ym = F.year("date") * 100 + F.month("date")
+        if folders is None:
+            old_rows, kept, touched = self._empty_fact(), {}, self._calendar_months()
+        else:
+            by_month = {self._month_of(f): f for f in folders}
+            touched = [r[0] for r in keys.select(ym).distinct().collect()]
+            old_rows = self._read_months([by_month[m] for m in touched if m in by_month]) if touched else None
+            kept = {m: f for m, f in by_month.items() if m not in touched}
+        if old_rows is None:
+            new_rows = fresh
+        else:
+            new_rows = old_rows.join(keys, ["date", "ctr_id"], "left_anti").unionByName(fresh)
+        out = f"{self.root}/fact/batch={batch_id:08d}-{new_seq:08d}"
+        # Range partitioning on (month, centre) spreads a month over many tasks,
+        # each writing one contiguous file for it.
+        new_rows.withColumn("ym", ym).repartitionByRange("ym", "ctr_id").write.mode("errorifexists").partitionBy(
+            "ym"
+        ).parquet(out)
+        months = dict(kept)
+        for m in touched:
+            months[m] = f"{out}/ym={m}"
+
+        # 6. Commit the batch.
+        rec = self.spark.createDataFrame([(batch_id, new_seq, [months[m] for m in sorted(months)])], REFRESH_COMMITS)
         rec.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/batch={batch_id:08d}")
         return True
 
