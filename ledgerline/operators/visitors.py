@@ -63,7 +63,7 @@ def approx_distinct_visitors(visits: DataFrame, centres: DataFrame, cfg: ReportC
     est = registered_visits(visits, cfg).groupBy("fiscal_year", "ctr_id").agg(
         F.approx_count_distinct("visitor_id", rsd).cast("double").alias("visitors_est")
     )
-    return known_centres(est, centres)
+    return known_centres(est, centres).select("fiscal_year", "ctr_id", "visitors_est")
 
 
 def visitor_cohorts(visits: DataFrame, centres: DataFrame, cfg: ReportConfig) -> DataFrame:

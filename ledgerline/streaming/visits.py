@@ -43,6 +43,11 @@ def _deduplicated(stream: DataFrame, copy_window: str) -> DataFrame:
     )
 
 
+def _hour_start(ts: F.Column) -> F.Column:
+    """The wall-clock hour of a timestamp without time zone, staying zone-free."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def _known_centre(stream: DataFrame, centres: DataFrame) -> DataFrame:
     """Stream-static semi join on the exact centre id."""
     return stream.join(centre_ids(centres), "ctr_id", "left_semi")
@@ -107,7 +112,7 @@ def start_hourly_footfall(
                 f"{out_dir}/late"
             )
             on_time = _known_centre(batch.where(~F.col("is_late") & F.col("visited_at").isNotNull()), centres)
-            deltas = on_time.groupBy("ctr_id", F.date_trunc("hour", "visited_at").alias("hour_start")).agg(
+            deltas = on_time.groupBy("ctr_id", _hour_start(F.col("visited_at")).alias("hour_start")).agg(
                 F.count(F.lit(1)).alias("visits")
             )
             deltas.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
