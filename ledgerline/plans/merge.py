@@ -7,9 +7,11 @@ Merging is a single aggregation over (stored rows ∪ batch rows) keyed on
 sets are unioned. Stale or repeated versions therefore change nothing, and the
 final table is the same for every batch split and order.
 
-Storage is a sequence of immutable snapshots under the table folder. A merge
-writes a new snapshot and then a commit record naming it; readers use the
-snapshot of the latest commit, so a merge that stops half-way leaves the
+Storage is copy-on-write by bucket: rows live in ``buckets`` hash buckets of
+``conv_id``, each an immutable folder. A merge rewrites only the buckets its
+batch touches (a small batch touches few), writes them to new folders and
+then a commit record listing the folder of every bucket; readers use the
+folders of the latest commit, so a merge that stops half-way leaves the
 previous state in force and can simply be run again.
 """
 
@@ -28,37 +30,37 @@ VALUE_COLUMNS = [f.name for f in CONVERSIONS.fields if f.name != "conv_id"]
 STORED = StructType(
     CONVERSIONS.fields + [StructField("seen_versions", ArrayType(TimestampNTZType()), True)]
 )
-COMMITS = StructType([StructField("seq", LongType()), StructField("snapshot", StringType())])
+COMMITS = StructType([StructField("seq", LongType()), StructField("folders", ArrayType(StringType()))])
 CURRENT_COLUMNS = [f.name for f in CONVERSIONS.fields] + ["versions"]
 
 
 class CommitLog:
-    """Numbered commit records under ``<root>/_commits``, each naming a snapshot folder."""
+    """Numbered commit records under ``<root>/_commits``, each listing the table's folders."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def latest(self) -> tuple[int, str | None]:
+    def latest(self) -> tuple[int, list[str] | None]:
         log = read_stored(self.spark, f"{self.root}/_commits", COMMITS)
         if log is None:
             return 0, None
         row = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        return (row[0]["seq"], row[0]["snapshot"]) if row else (0, None)
+        return (row[0]["seq"], list(row[0]["folders"])) if row else (0, None)
 
-    def snapshot_at(self, seq: int) -> str | None:
+    def folders_at(self, seq: int) -> list[str] | None:
         if seq <= 0:
             return None
         log = read_stored(self.spark, f"{self.root}/_commits", COMMITS)
         row = log.where(F.col("seq") == seq).limit(1).collect() if log is not None else []
         if not row:
             raise KeyError(f"no commit {seq} under {self.root}")
-        return row[0]["snapshot"]
+        return list(row[0]["folders"])
 
-    def new_snapshot_path(self, seq: int) -> str:
+    def new_folder(self, seq: int) -> str:
         return f"{self.root}/snapshot={seq:08d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, seq: int, snapshot: str) -> None:
-        rec = self.spark.createDataFrame([(seq, snapshot)], COMMITS)
+    def commit(self, seq: int, folders: list[str]) -> None:
+        rec = self.spark.createDataFrame([(seq, folders)], COMMITS)
         rec.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/seq={seq:08d}")
 
 
@@ -75,31 +77,48 @@ def merge_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 class CurrentBookings:
-    """The current-bookings table stored at ``root``."""
+    """The current-bookings table stored at ``root`` in ``buckets`` hash buckets."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark, self.buckets = spark, buckets
         self.log = CommitLog(spark, root)
 
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("conv_id"), F.lit(self.buckets)).cast("int")
+
+    @staticmethod
+    def _bucket_of(folder: str) -> int:
+        return int(folder.rstrip("/").rsplit("=", 1)[1])
+
+    def _read(self, folders: list[str] | None) -> DataFrame | None:
+        return None if not folders else self.spark.read.schema(STORED).parquet(*folders)
+
     def stored(self) -> DataFrame | None:
-        _, snap = self.log.latest()
-        return None if snap is None else self.spark.read.schema(STORED).parquet(snap)
+        return self._read(self.log.latest()[1])
 
     def stored_at(self, seq: int) -> DataFrame | None:
-        snap = self.log.snapshot_at(seq)
-        return None if snap is None else self.spark.read.schema(STORED).parquet(snap)
+        return self._read(self.log.folders_at(seq))
 
     def merge(self, batch: DataFrame, base_seq: int | None = None) -> int:
         """Merge one batch of raw versions into commit ``base_seq`` (default: latest).
 
-        Returns the new commit number, always one past the latest commit.
+        Only the buckets holding the batch's bookings are read and rewritten;
+        the list of touched buckets (at most ``buckets`` numbers) is the only
+        thing brought to the driver. Returns the new commit number, always one
+        past the latest commit.
         """
         latest, _ = self.log.latest()
         base = latest if base_seq is None else base_seq
-        stored = self.stored_at(base)
-        path = self.log.new_snapshot_path(latest + 1)
-        merge_versions(stored, batch).write.mode("errorifexists").parquet(path)
-        self.log.commit(latest + 1, path)
+        folders = self.log.folders_at(base) or []
+        by_bucket = {self._bucket_of(f): f for f in folders}
+        touched = sorted(r[0] for r in batch.select(self._bucket().alias("b")).distinct().collect())
+        stored = self._read([by_bucket[b] for b in touched if b in by_bucket])
+        merged = merge_versions(stored, batch).withColumn("bucket", self._bucket())
+        out = self.log.new_folder(latest + 1)
+        merged.repartitionByRange("bucket", "conv_id").write.mode("errorifexists").partitionBy("bucket").parquet(out)
+        new = {b: f for b, f in by_bucket.items() if b not in touched}
+        new.update({b: f"{out}/bucket={b}" for b in touched})
+        self.log.commit(latest + 1, [new[b] for b in sorted(new)])
         return latest + 1
 
     def table(self) -> DataFrame:
