@@ -108,6 +108,17 @@ def price_bookings(books: DataFrame, prices: DataFrame, cfg: ReportConfig) -> Da
     return priced.groupBy("date", "ctr_id").agg(*aggs)
 
 
+def price_counts(counts: DataFrame, prices: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Long counts (date, ctr_id, service, n) → the wide layout of ``price_bookings``."""
+    priced = counts.join(prices.select("service", "unit_price"), "service", "left")
+    aggs = []
+    for s in cfg.services:
+        is_s = F.col("service") == s
+        aggs.append(F.coalesce(F.sum(F.when(is_s, F.col("n"))), F.lit(0)).cast("bigint").alias(s))
+        aggs.append(F.sum(F.when(is_s, F.col("n") * F.col("unit_price"))).alias(f"{s}_amt"))
+    return priced.groupBy("date", "ctr_id").agg(*aggs)
+
+
 def bookings_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
     """Counted bookings and their revenue per (date, ctr_id), wide by service.
 

@@ -99,6 +99,16 @@ class CurrentBookings:
     def stored_at(self, seq: int) -> DataFrame | None:
         return self._read(self.log.folders_at(seq))
 
+    def stored_for(self, seq: int, ids: DataFrame) -> DataFrame | None:
+        """Rows of commit ``seq`` for the bookings in ``ids`` (a conv_id column), reading only their buckets."""
+        folders = self.log.folders_at(seq)
+        if not folders:
+            return None
+        by_bucket = {self._bucket_of(f): f for f in folders}
+        wanted = [r[0] for r in ids.select(self._bucket().alias("b")).distinct().collect()]
+        found = self._read([by_bucket[b] for b in sorted(wanted) if b in by_bucket])
+        return None if found is None else found.join(ids.select("conv_id").distinct(), "conv_id", "left_semi")
+
     def merge(self, batch: DataFrame, base_seq: int | None = None) -> int:
         """Merge one batch of raw versions into commit ``base_seq`` (default: latest).
 

@@ -12,11 +12,14 @@ State lives under one folder:
   month of the fact and the bookings commit it was built from.
 
 A batch touches only the centre-days it can change: the days of its visits,
-and the old and new days of every booking it carries a version for. Those
-keys are recomputed from the stored visits (the date filter prunes visit
-partitions) and the merged booking states, then replace their rows in the
-months they fall in; other months are carried over by reference, unread and
-unwritten. The batch is committed last, so a stop at any point
+and the old and new days of every booking it carries a version for. Walk-ins
+of those days are recounted from the stored visits (the date filter prunes
+visit partitions). Booking counts change by deltas: each booking in the
+batch takes away its counted placement before the merge and adds its counted
+placement after it, both read from the booking buckets the batch touches.
+Revenue is re-priced from the new counts. The new rows replace their
+centre-days in the months they fall in; other months are carried over by
+reference, unread and unwritten. The batch is committed last, so a stop at any point
 leaves the previous commit in force; a restart re-applies the uncommitted
 batch from that commit, and committed batches are skipped.
 """
@@ -34,7 +37,7 @@ from ledgerline.config import ReportConfig
 from ledgerline.functions.periods import is_working_day
 from ledgerline.operators.activity import bookings_that_count, centre_ids, counted_visits
 from ledgerline.operators.calendar import centre_day_grid
-from ledgerline.operators.fact import assemble_fact, base_prices, fact_columns, price_bookings
+from ledgerline.operators.fact import assemble_fact, base_prices, fact_columns, fact_long, price_bookings, price_counts
 from ledgerline.plans.merge import CurrentBookings
 from ledgerline.sources.ingest import read_stored
 from ledgerline.session import ensure_checkpoint_dir
@@ -132,30 +135,32 @@ class FactRefresh:
         v.write.mode("append").partitionBy("visit_date").parquet(f"{self.root}/visits")
 
         # 2. Merge booking versions on top of the bookings state of the last commit.
-        before = self.bookings.stored_at(bookings_seq)
+        touched_ids = conversions.select("conv_id").distinct()
         new_seq = self.bookings.merge(conversions, base_seq=bookings_seq)
-        after = self.bookings.stored_at(new_seq)
-
-        # 3. Centre-days this batch can change.
-        touched = conversions.select("conv_id").distinct()
-        places = [after.join(touched, "conv_id", "left_semi")]
-        if before is not None:
-            places.append(before.join(touched, "conv_id", "left_semi"))
-        booking_keys = None
-        for p in places:
-            k = p.select(F.to_date("booked_at").alias("date"), "ctr_id")
-            booking_keys = k if booking_keys is None else booking_keys.unionByName(k)
+        before = self.bookings.stored_for(bookings_seq, touched_ids)
+        after = self.bookings.stored_for(new_seq, touched_ids)
+
+        # 3. Booking count deltas and the centre-days this batch can change.
+        def placed(states: DataFrame, sign: int) -> DataFrame:
+            counted = bookings_that_count(states, dims.centres, dims.services, cfg)
+            return counted.select("date", "ctr_id", "service", F.lit(sign).alias("n"))
+
+        moves = placed(after, 1) if before is None else placed(after, 1).unionByName(placed(before, -1))
+        deltas = moves.groupBy("date", "ctr_id", "service").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
         visit_keys = counted_visits(visits.select(*VISIT_COLUMNS), dims.centres, cfg).select("date", "ctr_id")
-        keys = (
-            visit_keys.unionByName(booking_keys)
-            .where(is_working_day(F.col("date"), cfg))
-            .join(centre_ids(dims.centres), "ctr_id", "left_semi")
-            .distinct()
-        )
-        # The keys feed four joins; a reliable checkpoint computes them once.
+        keys = visit_keys.unionByName(deltas.select("date", "ctr_id")).distinct()
+        # The keys feed several joins; a reliable checkpoint computes them once.
         keys = keys.checkpoint()
 
-        # 4. Recompute those keys from stored visits and merged booking states.
+        # 4. New rows for those keys: recounted walk-ins, old counts plus deltas.
+        ym = F.year("date") * 100 + F.month("date")
+        if folders is None:
+            old_rows, kept, touched = self._empty_fact(), {}, self._calendar_months()
+        else:
+            by_month = {self._month_of(f): f for f in folders}
+            touched = [r[0] for r in keys.select(ym).distinct().collect()]
+            old_rows = self._read_months([by_month[m] for m in touched if m in by_month]) if touched else None
+            kept = {m: f for m, f in by_month.items() if m not in touched}
         stored_visits = self._read_visits()
         walk = (
             stored_visits.join(keys.withColumnRenamed("date", "visit_date"), ["visit_date", "ctr_id"], "left_semi")
@@ -164,28 +169,22 @@ class FactRefresh:
             .groupBy("date", "ctr_id")
             .agg(F.count_distinct("visit_id").alias("walk_ins"))
         )
-        books_now = bookings_that_count(after, dims.centres, dims.services, cfg).join(
-            keys, ["date", "ctr_id"], "left_semi"
-        )
-        books = price_bookings(books_now.select("date", "ctr_id", "service"), base_prices(dims, cfg), cfg)
         grid = keys.join(dims.centres.select("ctr_id", "centre", "state", "area"), "ctr_id").select(
             "date", "ctr_id", "centre", "state", "area"
         )
-        fresh = assemble_fact(grid, walk, books, cfg)
-
-        # 5. Rewrite only the touched months (all months on the first batch).
-        ym = F.year("date") * 100 + F.month("date")
-        if folders is None:
-            old_rows, kept, touched = self._empty_fact(), {}, self._calendar_months()
-        else:
-            by_month = {self._month_of(f): f for f in folders}
-            touched = [r[0] for r in keys.select(ym).distinct().collect()]
-            old_rows = self._read_months([by_month[m] for m in touched if m in by_month]) if touched else None
-            kept = {m: f for m, f in by_month.items() if m not in touched}
         if old_rows is None:
-            new_rows = fresh
+            # Nothing this batch can change: record it with the same months.
+            self._commit(batch_id, new_seq, list(folders))
+            return True
         else:
-            new_rows = old_rows.join(keys, ["date", "ctr_id"], "left_anti").unionByName(fresh)
+            old_k = old_rows.join(keys, ["date", "ctr_id"], "left_semi")
+            old_counts = fact_long(old_k, cfg).select("date", "ctr_id", "service", F.col("bookings").alias("n"))
+            counts = old_counts.unionByName(deltas).groupBy("date", "ctr_id", "service").agg(F.sum("n").alias("n"))
+            books = price_counts(counts, base_prices(dims, cfg), cfg)
+            fresh = assemble_fact(grid, walk, books, cfg)
+
+        # 5. Rewrite only the touched months (all months on the first batch).
+        new_rows = old_rows.join(keys, ["date", "ctr_id"], "left_anti").unionByName(fresh)
         out = f"{self.root}/fact/batch={batch_id:08d}-{new_seq:08d}"
         # Range partitioning on (month, centre) spreads a month over many tasks,
         # each writing one contiguous file for it.
@@ -197,10 +196,13 @@ class FactRefresh:
             months[m] = f"{out}/ym={m}"
 
         # 6. Commit the batch.
-        rec = self.spark.createDataFrame([(batch_id, new_seq, [months[m] for m in sorted(months)])], REFRESH_COMMITS)
-        rec.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/batch={batch_id:08d}")
+        self._commit(batch_id, new_seq, [months[m] for m in sorted(months)])
         return True
 
+    def _commit(self, batch_id: int, bookings_seq: int, month_folders: list[str]) -> None:
+        rec = self.spark.createDataFrame([(batch_id, bookings_seq, month_folders)], REFRESH_COMMITS)
+        rec.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/batch={batch_id:08d}")
+
     def run(self, batches: Iterable[tuple[int, DataFrame, DataFrame]]) -> DataFrame:
         """Apply batches in order, skipping committed ones; return the stored fact."""
         for batch_id, visits, conversions in batches:
