@@ -7,7 +7,7 @@ dataclass, so a job is fully described by its tables plus a ``ReportConfig``.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Service codes in report order. The daily fact holds one count column and one
 # revenue column per code; the services table says which codes are sellable.
@@ -38,7 +38,6 @@ class ReportConfig:
     margin_target_pct: float = 30.0
     green_gm_pct: float = 95.0
     orange_gm_pct: float = 90.0
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def with_(self, **changes) -> "ReportConfig":
         return replace(self, **changes)

@@ -27,13 +27,6 @@ def service_codes(services: DataFrame) -> DataFrame:
     return services.select("service").where(F.col("service").isNotNull())
 
 
-def valid_centre_visits(visits: DataFrame, centres: DataFrame) -> DataFrame:
-    """Visits with a time and an exactly matching centre; no calendar filter."""
-    return visits.where(F.col("visited_at").isNotNull()).join(
-        centre_ids(centres), "ctr_id", "left_semi"
-    )
-
-
 def counted_visits(visits: DataFrame, centres: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Visit rows that count, with their wall-clock ``date``; copies not removed.
 
@@ -66,11 +59,6 @@ def known_centres(df: DataFrame, centres: DataFrame) -> DataFrame:
     return df.join(centre_ids(centres), "ctr_id", "left_semi")
 
 
-def distinct_counted_visits(visits: DataFrame, centres: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """``counted_visits`` with each visit id once (copies are identical rows)."""
-    return counted_visits(visits, centres, cfg).dropDuplicates(["visit_id"])
-
-
 def current_bookings(
     conversions: DataFrame,
     columns: tuple[str, ...] = ("visit_id", "ctr_id", "service", "status", "booked_at"),

@@ -31,7 +31,6 @@ STORED = StructType(
     CONVERSIONS.fields + [StructField("seen_versions", ArrayType(TimestampNTZType()), True)]
 )
 COMMITS = StructType([StructField("seq", LongType()), StructField("folders", ArrayType(StringType()))])
-CURRENT_COLUMNS = [f.name for f in CONVERSIONS.fields] + ["versions"]
 
 
 class CommitLog:

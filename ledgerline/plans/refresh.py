@@ -34,8 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ledgerline.config import ReportConfig
-from ledgerline.functions.periods import is_working_day
-from ledgerline.operators.activity import bookings_that_count, centre_ids, counted_visits
+from ledgerline.operators.activity import bookings_that_count, counted_visits
 from ledgerline.operators.calendar import centre_day_grid
 from ledgerline.operators.fact import assemble_fact, base_prices, fact_columns, fact_long, price_bookings, price_counts
 from ledgerline.plans.merge import CurrentBookings

@@ -7,7 +7,6 @@ is rejected before any work starts (see ``ledgerline.sources.tables``).
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -90,19 +89,3 @@ RAW_TABLES: dict[str, StructType] = {
     "scenarios": SCENARIOS,
     "scenario_rates": SCENARIO_RATES,
 }
-
-# Leading columns of the daily fact, before the per-service count and revenue
-# columns (see ``ledgerline.operators.fact.fact_columns``).
-FACT_KEY_COLUMNS = (
-    ("date", DateType()),
-    ("fiscal_year", IntegerType()),
-    ("month_num", IntegerType()),
-    ("year", IntegerType()),
-    ("month_lbl", StringType()),
-    ("quarter", StringType()),
-    ("ctr_id", StringType()),
-    ("centre", StringType()),
-    ("state", StringType()),
-    ("area", IntegerType()),
-    ("walk_ins", LongType()),
-)
