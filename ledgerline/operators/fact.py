@@ -7,6 +7,8 @@ calendar and fiscal periods. Every report reads it (or the same plan).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +60,14 @@ def base_prices(tables: Tables, cfg: ReportConfig) -> DataFrame:
     )
 
 
-def walk_ins_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
+def _day_bounds(col: str, days: tuple[dt.date, dt.date]) -> F.Column:
+    """``col`` (a timestamp) falls on a day from days[0] through days[1]."""
+    lo = dt.datetime.combine(days[0], dt.time())
+    hi = dt.datetime.combine(days[1] + dt.timedelta(days=1), dt.time())
+    return (F.col(col) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(col) < F.lit(hi).cast("timestamp_ntz"))
+
+
+def walk_ins_by_centre_day(tables: Tables, cfg: ReportConfig, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Distinct visit ids per (date, ctr_id) over working days of the fiscal years.
 
     Unknown centre ids are not filtered here: the fact's left join onto the
@@ -70,6 +79,8 @@ def walk_ins_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
     v = tables.visits.select("visit_id", "ctr_id", "visited_at").where(
         timestamp_in_fiscal_range(F.col("visited_at"), cfg) & F.col("ctr_id").isNotNull()
     )
+    if days:
+        v = v.where(_day_bounds("visited_at", days))
     dated = v.withColumn("date", F.to_date("visited_at")).where(is_working_day(F.col("date"), cfg))
     return dated.groupBy("date", "ctr_id").agg(F.count_distinct("visit_id").alias("walk_ins"))
 
@@ -119,14 +130,24 @@ def price_counts(counts: DataFrame, prices: DataFrame, cfg: ReportConfig) -> Dat
     return priced.groupBy("date", "ctr_id").agg(*aggs)
 
 
-def bookings_by_centre_day(tables: Tables, cfg: ReportConfig) -> DataFrame:
+def bookings_by_centre_day(tables: Tables, cfg: ReportConfig, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Counted bookings and their revenue per (date, ctr_id), wide by service.
 
     As for walk-ins, unknown centres are dropped by the grid join rather than
     by a join of all booking states to the centres; the service check is a
     join to the small catalogue.
+
+    With ``days``, only bookings that have some version dated inside the range
+    are kept before their latest state is found: a booking whose latest
+    version lands in the range is always among them, so the result is exact,
+    while the range filter reaches the Parquet scan and the semi join lets
+    Spark prune the other versions before the shuffle.
     """
-    cur = booking_states_for_fact(tables.conversions)
+    conv = tables.conversions
+    if days:
+        inside = conv.where(_day_bounds("booked_at", days)).select("conv_id").distinct()
+        conv = conv.join(inside, "conv_id", "left_semi")
+    cur = booking_states_for_fact(conv)
     books = cur.where(F.col("is_booked") & is_working_day(F.col("date"), cfg) & F.col("ctr_id").isNotNull())
     books = books.join(service_codes(tables.services), "service", "left_semi")
     return price_bookings(books.select("date", "ctr_id", "service"), base_prices(tables, cfg), cfg)
@@ -155,15 +176,20 @@ def assemble_fact(grid: DataFrame, walk: DataFrame, books: DataFrame, cfg: Repor
     return joined.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in fact_columns(cfg)])
 
 
-def daily_fact(tables: Tables, cfg: ReportConfig) -> DataFrame:
+def daily_fact(tables: Tables, cfg: ReportConfig, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Build the daily fact from raw visits, booking versions and centres.
 
     Plan shape: the centre × working-day grid is generated per centre, then
     left-joined on (date, ctr_id) to the two pre-aggregated activity tables,
     which are already hash-partitioned on that key by their aggregations.
+    ``days`` (first, last) builds only the rows of that date range, reading
+    only the records that can affect it.
     """
     grid = centre_day_grid(tables.centres, cfg)
-    return assemble_fact(grid, walk_ins_by_centre_day(tables, cfg), bookings_by_centre_day(tables, cfg), cfg)
+    if days:
+        grid = grid.where(F.col("date").between(F.lit(days[0]), F.lit(days[1])))
+    walk = walk_ins_by_centre_day(tables, cfg, days)
+    return assemble_fact(grid, walk, bookings_by_centre_day(tables, cfg, days), cfg)
 
 
 def centre_costs(centres: DataFrame, scenarios: DataFrame, cfg: ReportConfig, scenario_id: str | None = None) -> DataFrame:

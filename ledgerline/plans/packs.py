@@ -40,15 +40,14 @@ def write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: s
 class PackInputs:
     """The stored fact and the costs shared by the reports of a pack.
 
-    ``rows`` narrows the stored fact to the rows the pack reads (a day or a
-    month-to-date slice); the date filter reaches the calendar grid and the
-    visit scan.
+    ``days`` (first, last) narrows the stored fact to the rows the pack reads
+    (a day or a month-to-date slice); only records that can affect those days
+    are read.
     """
 
-    def __init__(self, spark: SparkSession, tables: Tables, out_dir: str, cfg: ReportConfig, rows=None):
+    def __init__(self, spark: SparkSession, tables: Tables, out_dir: str, cfg: ReportConfig, days=None):
         self.spark, self.tables, self.cfg = spark, tables, cfg
-        fact = fact_ops.daily_fact(tables, cfg)
-        self.fact = store_fact(rows(fact) if rows else fact, f"{out_dir}/_fact", cfg)
+        self.fact = store_fact(fact_ops.daily_fact(tables, cfg, days), f"{out_dir}/_fact", cfg)
         self.costs = fact_ops.centre_costs(tables.centres, tables.scenarios, cfg)
         self.prices = fact_ops.unit_prices(tables.scenarios, tables.scenario_rates)
 
@@ -104,10 +103,10 @@ def operational_reports(p: PackInputs) -> dict[str, DataFrame]:
     }
 
 
-def _run(spark, data_dir, cfg, out_dir, job, build, rows=None) -> DataFrame:
+def _run(spark, data_dir, cfg, out_dir, job, build, days=None) -> DataFrame:
     cfg = cfg or DEFAULT_CONFIG
     out = out_dir or new_run_dir(spark, job)
-    inputs = PackInputs(spark, Tables.from_dir(spark, data_dir), out, cfg, rows)
+    inputs = PackInputs(spark, Tables.shared(spark, data_dir), out, cfg, days)
     return write_reports(spark, build(inputs), out)
 
 
@@ -124,7 +123,7 @@ def day_report_pack(
     day = d or c.report_date
     return _run(
         spark, data_dir, c, out_dir, "day_report_pack", lambda p: day_reports(p, day),
-        rows=lambda f: daily.day_slice(f, day),
+        days=(day, day),
     )
 
 
@@ -136,7 +135,7 @@ def mtd_report_pack(
     day = d or c.report_date
     return _run(
         spark, data_dir, c, out_dir, "mtd_report_pack", lambda p: mtd_reports(p, day),
-        rows=lambda f: daily.mtd_slice(f, day),
+        days=(day.replace(day=1), day),
     )
 
 

@@ -35,9 +35,13 @@ from ledgerline.sources.tables import Tables
 class Dataset:
     """Raw tables of one folder plus the shared derived plans (fact, costs)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
+        days: tuple[dt.date, dt.date] | None = None,
+    ):
         self.spark = spark
         self.cfg = cfg
+        self.days = days
         self.tables = Tables.shared(spark, data_dir)
         self._fact: DataFrame | None = None
         self._costs: DataFrame | None = None
@@ -45,7 +49,7 @@ class Dataset:
     @property
     def fact(self) -> DataFrame:
         if self._fact is None:
-            self._fact = fact_ops.daily_fact(self.tables, self.cfg)
+            self._fact = fact_ops.daily_fact(self.tables, self.cfg, self.days)
         return self._fact
 
     @property
@@ -63,6 +67,20 @@ def _ds(spark: SparkSession, data_dir: str, cfg: ReportConfig | None) -> Dataset
     return Dataset(spark, data_dir, cfg or DEFAULT_CONFIG)
 
 
+def _day_ds(spark: SparkSession, data_dir: str, cfg: ReportConfig | None, d: dt.date | None) -> tuple[Dataset, dt.date]:
+    """A dataset whose fact covers only report date ``d``."""
+    c = cfg or DEFAULT_CONFIG
+    day = d or c.report_date
+    return Dataset(spark, data_dir, c, (day, day)), day
+
+
+def _mtd_ds(spark: SparkSession, data_dir: str, cfg: ReportConfig | None, d: dt.date | None) -> tuple[Dataset, dt.date]:
+    """A dataset whose fact covers the first of ``d``'s month through ``d``."""
+    c = cfg or DEFAULT_CONFIG
+    day = d or c.report_date
+    return Dataset(spark, data_dir, c, (day.replace(day=1), day)), day
+
+
 # ---------------------------------------------------------------- calendar
 
 
@@ -230,43 +248,43 @@ def _date(cfg: ReportConfig, d: dt.date | None) -> dt.date:
 
 
 def day_slice(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, d: dt.date | None = None) -> DataFrame:
-    ds = _ds(spark, data_dir, cfg)
-    return daily.day_slice(ds.fact, _date(ds.cfg, d))
+    ds, day = _day_ds(spark, data_dir, cfg, d)
+    return daily.day_slice(ds.fact, day)
 
 
 def mtd_slice(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, d: dt.date | None = None) -> DataFrame:
-    ds = _ds(spark, data_dir, cfg)
-    return daily.mtd_slice(ds.fact, _date(ds.cfg, d))
+    ds, day = _mtd_ds(spark, data_dir, cfg, d)
+    return daily.mtd_slice(ds.fact, day)
 
 
 def day_kpis(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, d: dt.date | None = None) -> DataFrame:
-    ds = _ds(spark, data_dir, cfg)
-    return daily.day_kpis(ds.fact, _date(ds.cfg, d), ds.cfg)
+    ds, day = _day_ds(spark, data_dir, cfg, d)
+    return daily.day_kpis(ds.fact, day, ds.cfg)
 
 
 def day_by_centre(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, d: dt.date | None = None) -> DataFrame:
-    ds = _ds(spark, data_dir, cfg)
-    return daily.day_by_centre(ds.fact, _date(ds.cfg, d), ds.cfg)
+    ds, day = _day_ds(spark, data_dir, cfg, d)
+    return daily.day_by_centre(ds.fact, day, ds.cfg)
 
 
 def day_by_service(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, d: dt.date | None = None) -> DataFrame:
-    ds = _ds(spark, data_dir, cfg)
-    return daily.day_by_service(ds.fact, _date(ds.cfg, d), ds.tables.services, ds.cfg)
+    ds, day = _day_ds(spark, data_dir, cfg, d)
+    return daily.day_by_service(ds.fact, day, ds.tables.services, ds.cfg)
 
 
 def mtd_kpis(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, d: dt.date | None = None) -> DataFrame:
-    ds = _ds(spark, data_dir, cfg)
-    return daily.mtd_kpis(ds.fact, _date(ds.cfg, d))
+    ds, day = _mtd_ds(spark, data_dir, cfg, d)
+    return daily.mtd_kpis(ds.fact, day)
 
 
 def mtd_by_centre(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, d: dt.date | None = None) -> DataFrame:
-    ds = _ds(spark, data_dir, cfg)
-    return daily.mtd_by_centre(ds.fact, _date(ds.cfg, d), ds.cfg)
+    ds, day = _mtd_ds(spark, data_dir, cfg, d)
+    return daily.mtd_by_centre(ds.fact, day, ds.cfg)
 
 
 def mtd_daily_revenue(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, d: dt.date | None = None) -> DataFrame:
-    ds = _ds(spark, data_dir, cfg)
-    return daily.mtd_daily_revenue(ds.fact, _date(ds.cfg, d))
+    ds, day = _mtd_ds(spark, data_dir, cfg, d)
+    return daily.mtd_daily_revenue(ds.fact, day)
 
 
 def mtd_cumulative(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
