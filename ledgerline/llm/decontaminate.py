@@ -26,11 +26,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.key_filter import KeyFilter
 from ledgerline.llm.tables import saved, text_key
 from ledgerline.llm.words import ALPHANUMERIC, Words, hash_words, long_lists, row_slices, shingle_hashes
 
 RUN = 5  # words in a fingerprinted run
-BITMAP_BITS = 1 << 23
 
 
 def fingerprints(words: Words, window: int) -> Words:
@@ -67,15 +67,6 @@ def _benchmark_items(benchmark: DataFrame, window: int) -> DataFrame:
     return saved(items.where("n_words > 0").withColumn("prints", F.when(F.col("n_words") < window, F.col("windows")).otherwise(F.col("prints"))), "benchmark-items")
 
 
-def _bitmap(items: DataFrame) -> np.ndarray:
-    """Bit ``h % BITMAP_BITS`` is set for each fingerprint ``h`` of the benchmark."""
-    bit = items.select(F.explode("prints").alias("print")).select(F.pmod("print", F.lit(BITMAP_BITS)).cast("int").alias("bit"))
-    found = bit.groupBy(F.expr("bit div 8").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, bit % 8)")).alias("bits")).toPandas()
-    bits = np.zeros(BITMAP_BITS // 8, np.uint8)
-    bits[found["byte"]] = found["bits"]
-    return np.unpackbits(bits, bitorder="little").astype(bool)
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Return ``doc_id, text_key, n_words, n_hit, items`` of every row of ``docs``.
 
@@ -84,20 +75,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     """
     items = _benchmark_items(benchmark, window)
     short = [int(r[0]) for r in items.where(F.col("n_words") < window).select("n_words").distinct().collect()]  # below window
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(items))
+    known = KeyFilter(items.select(F.explode("prints")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in row_slices(whole, "text")):
             words = hash_words(batch["text"], ALPHANUMERIC)
             found, owner = [], []
             for prints in [fingerprints(words, window), *(shingle_hashes(words, n) for n in short)]:
-                kept = bitmap.value[(prints.hashes & np.uint64(BITMAP_BITS - 1)).astype(np.int64)]
+                kept = known.may_have(prints.hashes)
                 found.append(prints.hashes[kept])
                 owner.append(np.repeat(np.arange(len(words)), prints.counts)[kept])
             owner = np.concatenate(owner)
             order = np.argsort(owner, kind="stable")
             bounds = np.searchsorted(owner[order], np.arange(len(words) + 1))
-            text = pa.compute.if_else(pa.array(np.diff(bounds) > 0), batch["text"], None)
+            text = batch["text"].take(pa.array(np.arange(len(words)), mask=np.diff(bounds) == 0))
             columns = [batch["doc_id"], batch["text_key"], pa.array(words.counts), text, long_lists(np.concatenate(found)[order], bounds)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_words", "text", "prints"])
 

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.graph import connected_components
+from ledgerline.llm.key_filter import KeyFilter
 from ledgerline.llm.tables import saved, text_key, with_document_facts
 from ledgerline.llm.words import SPACED, Words, hash_words, long_lists, mix, row_slices, shingle_hashes
 
@@ -177,12 +178,15 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 def clusters(sets: DataFrame) -> DataFrame:
     """Return ``set_id, level, cluster``: sets that share fragments, directly or through others."""
-    entries = sets.where("set_id != 0").select(
-        "set_id", F.explode(F.array(F.struct("level", F.col("here").alias("f")), F.struct((F.col("level") + 1).alias("level"), F.col("above").alias("f")))).alias("e")
+    own, next_ = F.struct("level", F.col("here").alias("f")), F.struct((F.col("level") + 1).alias("level"), F.col("above").alias("f"))
+    entered = sets.where("set_id != 0").select("set_id", F.explode(F.array(own, next_)).alias("e"))
+    entries = lambda f: entered.select(F.xxhash64("set_id", "e.level").alias("entry"), "set_id", "e.level", f.alias("f")).select(
+        "entry", "set_id", "level", F.explode("f").alias("fragment")
     )
-    entries = entries.select(F.xxhash64("set_id", "e.level").alias("entry"), "set_id", "e.level", F.explode("e.f").alias("fragment"))
-    shared = entries.groupBy("fragment").agg(F.min("entry").alias("a"), F.max("entry").alias("b")).where("a != b")
-    met = saved(entries.join(shared.select("fragment", "a"), "fragment").select("entry", "set_id", "level", "a").distinct(), "met-sets")
+    shared = entries(F.col("e.f")).groupBy("fragment").agg(F.min("entry").alias("a"), F.max("entry").alias("b")).where("a != b")
+    shared = saved(shared.select("fragment", "a"), "shared-fragments")
+    met = entries(KeyFilter(shared.select("fragment")).partners(F.col("e.f"))).join(shared, "fragment")
+    met = saved(met.select("entry", "set_id", "level", "a").distinct(), "met-sets")
     named = connected_components(met.select("a", F.col("entry").alias("b")))
     return met.select("entry", "set_id", "level").distinct().join(named, F.col("entry") == F.col("node")).select("set_id", "level", F.col("component").alias("cluster"))
 
@@ -203,7 +207,9 @@ def ngram_links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
     one_text = sets.join(members.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("d"))
     placed = members.join(blocks, "cluster").withColumn("tasks", tasks).groupBy("set_id").agg(F.collect_list(F.struct("cluster", "tasks")).alias("places"))
     wanted = saved(one_text.join(placed, "set_id").select("d.doc_id", "d.text_key", "set_id", "places"), "compared-sets")
-    joined, name = with_document_facts(docs.select("doc_id", "text"), wanted, "inner")
+    known = KeyFilter(wanted.select(F.xxhash64("doc_id", "text_key")))
+    docs = docs.select("doc_id", "text").where(F.size(known.partners(F.array(F.xxhash64("doc_id", text_key(F.col("text")))))) > 0)
+    joined, name = with_document_facts(docs, wanted, "inner")
     texts = joined.select("text", F.col(name["set_id"]).alias("set_id"), F.explode(name["places"]).alias("p"))
     texts = texts.select("text", "set_id", "p.cluster", F.explode("p.tasks").alias("task"))
 
