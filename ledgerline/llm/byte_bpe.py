@@ -27,6 +27,7 @@ from ledgerline.llm.memo import PieceMemo
 from ledgerline.llm.words import row_slices
 
 WIDTHS = [4, 8, 12, 16, 24, 32, 64, 128, 256]
+MATRIX = 1 << 18  # tokens in a matrix at most
 _NONE = np.iinfo(np.int32).max
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -110,7 +111,7 @@ class ByteBpe:
         bucket = np.searchsorted(WIDTHS, lengths)
         for k, width in enumerate(WIDTHS):
             rows = np.flatnonzero(bucket == k)
-            for chunk in np.split(rows, range(1 << 16, len(rows), 1 << 16)):
+            for chunk in np.split(rows, range(MATRIX // width, len(rows), MATRIX // width)):
                 if len(chunk):
                     for row, ids in zip(chunk, self._merge_rows([matches[r] for r in chunk], lengths[chunk], width)):
                         out[row] = ids

@@ -139,7 +139,7 @@ def shingle_hashes(words: Words, size: int) -> Words:
     return Words(mix(out), bounds)
 
 
-def row_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20):
+def row_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20):
     """Cut a batch into runs of rows whose texts hold about ``max_bytes`` together."""
     sizes = pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
     block = np.cumsum(sizes, dtype=np.int64) // max_bytes
