@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ledgerline.llm.memo import PieceMemo
 from ledgerline.llm.words import row_slices
@@ -182,25 +182,32 @@ def _bpe(ranks_path: str, pattern: str) -> ByteBpe:
     return ByteBpe(ranks_path, pattern)  # once per worker process
 
 
-def encode_column(text: Column, ranks_path: str, pattern: str) -> Column:
-    """Token ids of a text column, ``array<int>``. Every executor must find ``ranks_path``."""
+def encode_texts(docs: DataFrame, ranks_path: str, pattern: str) -> DataFrame:
+    """``docs`` with the token ids of ``text``, ``array<int>``, as ``ids`` in its place.
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        bpe = _bpe(ranks_path, pattern)
-        ids = [x for part in row_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text") for x in bpe.encode(part["text"].to_pylist())]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+    Every executor must find ``ranks_path``. A column ``ids`` of ``docs`` is replaced.
+    """
 
-    return encode(text)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in row_slices(batch, "text")):
+            ids = _bpe(ranks_path, pattern).encode(part["text"].to_pylist())
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in others), lists], [*others, "ids"])
 
+    others = [c for c in docs.columns if c not in ("text", "ids")]
+    schema = docs.select(*others).schema.add("ids", "array<int>")
+    return docs.select(*others, "text").mapInArrow(encode, schema)
 
-def decode_column(ids: Column, ranks_path: str, pattern: str) -> Column:
-    """The bytes that token ids stand for; null ids are no tokens."""
 
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        bpe = _bpe(ranks_path, pattern)
-        return pa.array([bpe.decode(x.values.to_numpy()) if x.is_valid else b"" for x in lists], pa.binary())
+def decode_ids(docs: DataFrame, ranks_path: str, pattern: str) -> DataFrame:
+    """``docs`` with the bytes that ``ids`` stand for as an added or replaced column ``bytes``."""
 
-    return decode(ids)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in row_slices(batch, "ids")):
+            bpe = _bpe(ranks_path, pattern)
+            texts = [bpe.decode(x.values.to_numpy()) if x.is_valid else b"" for x in part["ids"]]
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in others), pa.array(texts, pa.binary())], [*others, "bytes"])
+
+    others = [c for c in docs.columns if c != "bytes"]
+    return docs.select(*others).mapInArrow(decode, docs.select(*others).schema.add("bytes", "binary"))

@@ -20,10 +20,11 @@ class KeyFilter:
 
     def __init__(self, hashes: DataFrame):
         bit = hashes.toDF("hash").select(F.pmod("hash", F.lit(BITS)).cast("int").alias("bit"))
-        found = bit.groupBy(F.expr("bit div 8").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, bit % 8)")).alias("bits")).toPandas()
-        packed = np.zeros(BITS // 8, np.uint8)
-        packed[found["byte"]] = found["bits"]
-        self.bits = hashes.sparkSession.sparkContext.broadcast(packed)
+        words = bit.groupBy(F.expr("bit div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)")).alias("bits"))
+        found = words.toPandas()  # BITS / 64 rows at most
+        packed = np.zeros(BITS // 64, "<i8")
+        packed[found["word"]] = found["bits"]
+        self.bits = hashes.sparkSession.sparkContext.broadcast(packed.view(np.uint8))
 
     def may_have(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each unsigned hash may be among those of the other side."""

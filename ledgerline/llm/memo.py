@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 class PieceMemo:
     """``split`` cuts a text; ``encode`` turns new pieces into little-endian 32-bit ids."""
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]], limit: int = 300_000):
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]], limit: int = 200_000):
         self.split, self.encode, self.limit = split, encode, limit
         self.known: dict[str, bytes] = {}
 

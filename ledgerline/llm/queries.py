@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import byte_bpe, chat, decontaminate, language, line_dedup, neighbours, ngram_join, personal_data, token_store, url_filter
-from ledgerline.llm.tables import ship_package
+from ledgerline.llm.tables import saved, ship_package
 from ledgerline.session import new_run_dir
 
 URL_RULES = [
@@ -120,9 +120,8 @@ def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids again and return hashes of both."""
     bpe = vocabulary("byte_bpe_multi_50k.tiktoken"), BYTE_BPE_PATTERN
-    encoded = table(spark, folder, "documents").select("doc_id", byte_bpe.encode_column(F.col("text"), *bpe).alias("ids"))
-    decoded = encoded.withColumn("bytes", byte_bpe.decode_column(F.col("ids"), *bpe))
-    return decoded.select(
+    encoded = saved(byte_bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), *bpe), "token-ids")
+    return byte_bpe.decode_ids(encoded, *bpe).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"),
     )

@@ -140,13 +140,15 @@ def shingle_hashes(words: Words, size: int) -> Words:
 
 
 def row_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20):
-    """Cut a batch into runs of rows whose texts hold about ``max_bytes`` together."""
-    sizes = pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
+    """Cut a batch into runs of rows whose texts (or lists of ids) hold about ``max_bytes`` together."""
+    length = pa.compute.list_value_length if pa.types.is_list(batch[column].type) else pa.compute.binary_length
+    sizes = length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
     block = np.cumsum(sizes, dtype=np.int64) // max_bytes
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
     for lo, hi in zip(cuts, cuts[1:]):
         if hi > lo:
             yield batch.slice(lo, hi - lo)
+    pa.default_memory_pool().release_unused()  # an executor's workers share its memory
 
 
 def long_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
