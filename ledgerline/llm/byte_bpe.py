@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 
 from ledgerline.llm.memo import PieceMemo
 from ledgerline.llm.words import row_slices
@@ -196,7 +197,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(part[c] for c in others), lists], [*others, "ids"])
 
     others = [c for c in docs.columns if c not in ("text", "ids")]
-    schema = docs.select(*others).schema.add("ids", "array<int>")
+    schema = docs.select(*others).schema.add("ids", ArrayType(IntegerType()))
     return docs.select(*others, "text").mapInArrow(encode, schema)
 
 
