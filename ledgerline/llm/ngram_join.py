@@ -38,8 +38,9 @@ from ledgerline.llm.key_filter import KeyFilter
 from ledgerline.llm.tables import saved, text_key, with_document_facts
 from ledgerline.llm.words import SPACED, Words, hash_words, long_lists, mix, row_slices, shingle_hashes
 
-BLOCK_NGRAMS = 1 << 18  # n-grams in a block of documents that is compared at once
-FRAGMENT_COLUMNS = 4096  # n-grams counted at a time while comparing
+BLOCK_NGRAMS, BLOCK_SETS = 1 << 21, 1 << 10  # in a block of documents; two are compared at once
+FRAGMENT_NGRAMS = 1 << 18  # n-grams of two blocks in a fragment, about
+MATRIX_COLUMNS = 2048  # different n-grams counted at a time
 _SETS = "doc_id long, text_key long, n_shingles long, set_id long, level int, here array<long>, above array<long>"
 
 
@@ -148,19 +149,23 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    rows, values = np.repeat(np.arange(n), sizes)[order], values[order]
-    column = np.cumsum(np.concatenate([[0], values[1:] != values[:-1]]))
-    common = np.bincount(column)[column] > 1  # an n-gram of one set only adds to no overlap
-    rows = rows[common]
-    column = np.unique(column[common], return_inverse=True)[1]
-    overlap = np.zeros((n, n), np.int64)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, FRAGMENT_COLUMNS):
-        lo, hi = np.searchsorted(column, [start, start + FRAGMENT_COLUMNS])
-        has = np.zeros((n, FRAGMENT_COLUMNS), np.float32)
-        has[rows[lo:hi], column[lo:hi] - start] = 1
-        overlap += (has @ has.T).astype(np.int64)
+    fragments = 1 + int(sizes.sum()) // FRAGMENT_NGRAMS
+    ends = np.linspace(0, 2.0**64, fragments + 1)[1:-1].astype(np.uint64)
+    cuts = [[0, *np.searchsorted(s, ends), len(s)] for s in sets]
+    overlap = np.zeros((n, n), np.int32)
+    for f in range(fragments):
+        parts = [s[c[f] : c[f + 1]] for s, c in zip(sets, cuts)]
+        _, column, found = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        common = found[column] > 1  # an n-gram of one set only adds to no overlap
+        rows = np.repeat(np.arange(n), [len(x) for x in parts])[common]
+        column = (np.cumsum(found > 1) - 1)[column[common]]
+        order = np.argsort(column, kind="stable")
+        rows, column = rows[order], column[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
+            lo, hi = np.searchsorted(column, [start, start + MATRIX_COLUMNS])
+            has = np.zeros((n, MATRIX_COLUMNS), np.float32)
+            has[rows[lo:hi], column[lo:hi] - start] = 1
+            overlap += (has @ has.T).astype(np.int32)
     union = sizes[:, None] + sizes[None, :] - overlap
     linked = 100 * overlap >= percent * union
     out, open_ = [], np.ones(n, bool)
@@ -197,7 +202,7 @@ def ngram_links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
     members = saved(clusters(sets), "clusters")
     # A block holds fewer documents the larger they are.
     per_block = F.greatest(F.lit(1), F.floor(F.lit(BLOCK_NGRAMS) / F.element_at(F.array(*[F.lit(int(x)) for x in levels.starts[1:]]), F.col("level") + 1)))
-    blocks = members.groupBy("cluster").agg(F.count("*").alias("n"), F.max(F.least(per_block, F.lit(512))).alias("most"))
+    blocks = members.groupBy("cluster").agg(F.count("*").alias("n"), F.max(F.least(per_block, F.lit(BLOCK_SETS))).alias("most"))
     blocks = blocks.select("cluster", F.ceil(F.col("n") / F.col("most")).cast("int").alias("blocks"))
     bundles = max(1, members.count() // 256)
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
