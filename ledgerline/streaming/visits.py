@@ -1,11 +1,10 @@
 """Walk-in counts maintained from a stream of visit records.
 
-Records arrive in recorded_at order, possibly days after the visit, and
-re-sent copies can arrive later. Copies share their recorded_at, so
-deduplication on (visit_id, recorded_at) under a recorded_at watermark keeps
-only a bounded window of ids in state. Counts are a stateful streaming
-aggregation in update mode; every micro-batch writes the keys it changed,
-tagged with its batch id (``ledgerline.streaming.sinks``).
+Records arrive days after the visit, in any order, and copies are sent again.
+Each micro-batch stores its visits by date, then counts the different visit ids
+of the dates it touched anew. A copy or a replayed batch changes no count, and
+nothing is dropped for being late. Counts are written with the batch's id
+(``ledgerline.streaming.sinks``); the latest one of a key holds.
 """
 
 from __future__ import annotations
@@ -31,16 +30,14 @@ def visit_stream(spark: SparkSession, source_dir: str, files_per_trigger: int =
     )
 
 
-def _deduplicated(stream: DataFrame, copy_window: str) -> DataFrame:
-    """Drop re-sent copies. Watermarks need a zoned timestamp, so the wall-clock
-    arrival time is read in the session time zone as the event time; only its
-    order matters here."""
-    return (
-        stream.withColumn("_arrival", F.col("recorded_at").cast("timestamp"))
-        .withWatermark("_arrival", copy_window)
-        .dropDuplicates(["visit_id", "_arrival"])
-        .drop("_arrival")
-    )
+def _recount(visits: DataFrame, batch_id: int, out_dir: str, keys: list[str], name: str) -> None:
+    """Store a batch's ``visit_id, date`` and ``keys``, and count the dates it touches."""
+    visits.write.mode("append").partitionBy("date").parquet(f"{out_dir}/visits")
+    days = [r[0] for r in visits.select("date").distinct().collect()]  # at most the calendar's
+    if days:
+        stored = visits.sparkSession.read.schema(visits.schema).parquet(f"{out_dir}/visits").where(F.col("date").isin(days))
+        counts = stored.groupBy(*keys).agg(F.count_distinct("visit_id").alias(name))
+        tagged_writer(f"{out_dir}/updates")(counts, batch_id)
 
 
 def _hour_start(ts: F.Column) -> F.Column:
@@ -60,20 +57,14 @@ def start_centre_day_walk_ins(
     out_dir: str,
     checkpoint_dir: str,
     cfg: ReportConfig,
-    copy_window: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the walk-ins-per-centre-day stream; results under ``out_dir``."""
-    v = _deduplicated(visit_stream(spark, source_dir), copy_window)
-    counted = _known_centre(
-        v.where(F.col("visited_at").isNotNull()).withColumn("date", F.to_date("visited_at")).where(
-            is_working_day(F.col("date"), cfg)
-        ),
-        centres,
+    dated = visit_stream(spark, source_dir).withColumn("date", F.to_date("visited_at"))
+    counted = _known_centre(dated.where(is_working_day(F.col("date"), cfg)), centres).select("visit_id", "ctr_id", "date")
+    w = counted.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, batch_id: _recount(batch, batch_id, out_dir, ["ctr_id", "date"], "walk_ins")
     )
-    counts = counted.groupBy("ctr_id", "date").agg(F.count(F.lit(1)).alias("walk_ins"))
-    w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    w = w.foreachBatch(tagged_writer(f"{out_dir}/updates"))
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
@@ -92,7 +83,6 @@ def start_hourly_footfall(
     out_dir: str,
     checkpoint_dir: str,
     lateness: str = "48 hours",
-    copy_window: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Hourly footfall per centre, counting records that arrive within ``lateness``.
@@ -100,7 +90,7 @@ def start_hourly_footfall(
     Later records are set aside, each visit id once, under ``out_dir/late``.
     Both outputs come from one query, so they share one checkpoint.
     """
-    v = _deduplicated(visit_stream(spark, source_dir), copy_window)
+    v = visit_stream(spark, source_dir)
     late = F.col("recorded_at") > F.col("visited_at") + F.expr(f"INTERVAL {lateness}")
     tagged = v.withColumn("is_late", F.coalesce(late, F.lit(False)))
 
@@ -112,12 +102,8 @@ def start_hourly_footfall(
                 f"{out_dir}/late"
             )
             on_time = _known_centre(batch.where(~F.col("is_late") & F.col("visited_at").isNotNull()), centres)
-            deltas = on_time.groupBy("ctr_id", _hour_start(F.col("visited_at")).alias("hour_start")).agg(
-                F.count(F.lit(1)).alias("visits")
-            )
-            deltas.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-                f"{out_dir}/deltas"
-            )
+            hours = on_time.select("visit_id", "ctr_id", _hour_start(F.col("visited_at")).alias("hour_start"), F.to_date("visited_at").alias("date"))
+            _recount(hours, batch_id, out_dir, ["ctr_id", "hour_start"], "visits")
         finally:
             batch.unpersist()
 
@@ -126,12 +112,11 @@ def start_hourly_footfall(
 
 
 def hourly_footfall(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Visits per (ctr_id, hour_start): per-batch counts, each batch taken once."""
-    t = read_tagged(spark, f"{out_dir}/deltas")
+    """Current visits per (ctr_id, hour_start) from the stream's output."""
+    t = read_tagged(spark, f"{out_dir}/updates")
     if t is None:
         return spark.createDataFrame([], "ctr_id string, hour_start timestamp_ntz, visits bigint")
-    once = t.dropDuplicates(["batch_id", "ctr_id", "hour_start"])
-    return once.groupBy("ctr_id", "hour_start").agg(F.sum("visits").cast("bigint").alias("visits"))
+    return latest_per_key(t, ["ctr_id", "hour_start"], ["visits"])
 
 
 def late_visits(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -82,3 +82,13 @@ def test_booking_stream_applies_cancellations(spark, scratch_dir):
     )
     got = {(r.ctr_id, r.service): (r.bookings, r.revenue) for r in res.collect()}
     assert got == {("A", "sa"): (1, Decimal("150000.00")), ("B", "sa"): (1, Decimal("150000.00"))}
+
+
+def test_walk_ins_count_in_any_order_and_number_of_files(spark, scratch_dir):
+    src = f"{scratch_dir}/src"
+    rows = [row for batch in _visit_rows() for row in batch]
+    for i, row in enumerate(reversed(rows)):  # the oldest records come last
+        spark.createDataFrame([row], VISITS).coalesce(1).write.parquet(f"{src}/part-{i}")
+    vstream.start_centre_day_walk_ins(spark, src, fx.centres(spark), f"{scratch_dir}/out", f"{scratch_dir}/chk", ReportConfig()).awaitTermination()
+    days = {(r.ctr_id, r.date): r.walk_ins for r in vstream.centre_day_walk_ins(spark, f"{scratch_dir}/out").collect()}
+    assert days == {("A", dt.date(2025, 9, 15)): 3, ("B", dt.date(2025, 9, 16)): 1}
