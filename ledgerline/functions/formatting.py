@@ -32,29 +32,11 @@ def rupees(v: Column) -> Column:
     )
 
 
-def count_text(v: Column) -> Column:
-    """Counts by signed value: '1.23M', '1.2K' or a grouped whole number."""
-    d = v.cast("double")
-    return (
-        F.when(d.isNull(), F.lit(None).cast("string"))
-        .when(d >= 1e6, F.concat(_plain(d / 1e6, 2), F.lit("M")))
-        .when(d >= 1e3, F.concat(_plain(d / 1e3, 1), F.lit("K")))
-        .otherwise(F.format_number(d, 0))
-    )
-
-
 def percent_text(v: Column, decimals: int = 1) -> Column:
     """A value already in percent, to fixed decimals, plus '%'."""
     return F.when(v.isNotNull(), F.concat(_plain(v.cast("double"), decimals), F.lit("%")))
 
 
-def points_text(v: Column, decimals: int = 1) -> Column:
-    """Signed percentage points, e.g. '+1.2pp'."""
-    d = v.cast("double")
-    sign = F.when(d >= 0, F.lit("+")).otherwise(F.lit(""))
-    return F.when(d.isNotNull(), F.concat(sign, _plain(d, decimals), F.lit("pp")))
-
-
 def grouped_int(v: Column) -> Column:
     """Whole number with comma thousands separators."""
     return F.when(v.isNotNull(), F.format_number(v.cast("long"), 0))
