@@ -89,7 +89,8 @@ def booking_states_for_fact(conversions: DataFrame) -> DataFrame:
     """Latest version per booking, narrowed to what the fact needs.
 
     Only (ctr_id, service, booked flag, booking date) ride through the
-    shuffle keyed on conv_id; ``max_by`` combines versions map-side first.
+    shuffle keyed on conv_id. Most bookings have one version, so rows are
+    dealt by booking first and sorted once, after the shuffle.
     """
     narrow = conversions.select(
         "conv_id",
@@ -100,7 +101,7 @@ def booking_states_for_fact(conversions: DataFrame) -> DataFrame:
         F.to_date("booked_at").alias("date"),
     )
     latest = F.max_by(F.struct("ctr_id", "service", "is_booked", "date"), "updated_at").alias("cur")
-    return narrow.groupBy("conv_id").agg(latest).select("conv_id", "cur.*")
+    return narrow.repartition("conv_id").groupBy("conv_id").agg(latest).select("conv_id", "cur.*")
 
 
 def price_bookings(books: DataFrame, prices: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -137,17 +138,14 @@ def bookings_by_centre_day(tables: Tables, cfg: ReportConfig, days: tuple[dt.dat
     by a join of all booking states to the centres; the service check is a
     join to the small catalogue.
 
-    With ``days``, only bookings that have some version dated inside the range
-    are kept before their latest state is found: a booking whose latest
-    version lands in the range is always among them, so the result is exact,
-    while the range filter reaches the Parquet scan and the semi join lets
-    Spark prune the other versions before the shuffle.
+    No version is written before its booking date, so versions older than the
+    first day wanted cannot be the current state of a booking that counts.
+    That bound on ``updated_at`` reaches the Parquet scan.
     """
-    conv = tables.conversions
+    first = dt.datetime.combine(days[0] if days else cfg.first_day, dt.time())
+    cur = booking_states_for_fact(tables.conversions.where(F.col("updated_at") >= F.lit(first).cast("timestamp_ntz")))
     if days:
-        inside = conv.where(_day_bounds("booked_at", days)).select("conv_id").distinct()
-        conv = conv.join(inside, "conv_id", "left_semi")
-    cur = booking_states_for_fact(conv)
+        cur = cur.where(F.col("date").between(F.lit(days[0]), F.lit(days[1])))
     books = cur.where(F.col("is_booked") & is_working_day(F.col("date"), cfg) & F.col("ctr_id").isNotNull())
     books = books.join(service_codes(tables.services), "service", "left_semi")
     return price_bookings(books.select("date", "ctr_id", "service"), base_prices(tables, cfg), cfg)

@@ -206,7 +206,7 @@ def break_even_ticket_size(fact: DataFrame, costs: DataFrame, prices: DataFrame,
         r: F.col(f"pf_{r}") for r in cfg.services
     }
     per = fact.groupBy("fiscal_year", "ctr_id").agg(*[F.sum(s).alias(s) for s in cfg.services])
-    pf = prices.groupBy("scenario_id").agg(
+    pf = prices.where(F.col("scenario_id") == cfg.base_scenario).groupBy("scenario_id").agg(
         F.max("ticket_size").alias("ticket_size"),
         *[F.max(F.when(F.col("service") == s, F.col("price_fraction"))).alias(f"pf_{s}") for s in cfg.services],
     )
@@ -225,3 +225,11 @@ def break_even_ticket_size(fact: DataFrame, costs: DataFrame, prices: DataFrame,
             (F.col("ticket_size").cast("double") - F.col("break_even_ticket")) / F.col("ticket_size").cast("double") * 100,
         ),
     )
+
+
+def centre_cost_sensitivity(pnl: DataFrame, costs: DataFrame, rise_pct: float = 10.0) -> DataFrame:
+    """Percentage points of gross margin that each centre-year loses when one kind of fixed cost rises."""
+    parts = {"rent_pp": "monthly_rent", "salary_pp": "monthly_salary", "other_pp": "other_fixed"}
+    j = pnl.select("fiscal_year", "ctr_id", "annual_rev", "gm").join(costs.select("ctr_id", *parts.values()), "ctr_id")
+    loss = lambda c: F.when(F.col("gm").isNotNull(), 0 - ratio(F.col(c) * 12, "annual_rev") * rise_pct)
+    return j.select("fiscal_year", "ctr_id", "gm", *[loss(c).alias(name) for name, c in parts.items()])

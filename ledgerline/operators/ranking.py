@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_checkpoint_dir
+
 
 def group_rank_desc(
     df: DataFrame,
@@ -41,6 +43,9 @@ def group_rank_desc(
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
     )
+    # Both uses below must see the same chunks, so these are written once.
+    ensure_checkpoint_dir(spark)
+    chunks = chunks.checkpoint()
     w_local = Window.partitionBy("_pid", *gs).orderBy(F.col("_v").desc()).rowsBetween(Window.unboundedPreceding, -1)
     local = chunks.withColumn("_ahead", F.coalesce(F.sum("_n").over(w_local), F.lit(0)))
     chunk_tot = chunks.groupBy("_pid", *gs).agg(F.sum("_n").alias("_cn"))

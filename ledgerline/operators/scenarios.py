@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.config import ReportConfig
-from ledgerline.functions.arith import margin_pct
-from ledgerline.operators.fact import fact_long
+from ledgerline.functions.arith import margin_pct, ratio
+from ledgerline.operators.fact import cost_columns, fact_long
 
 D = "decimal(38,2)"
 COST_FIELDS = ("rent_per_sqft", "mgr_salary", "coach_salary", "n_coaches", "bda_salary", "admin_salary",
@@ -36,7 +36,7 @@ def scenario_price_list(scenarios: DataFrame, scenario_rates: DataFrame, cfg: Re
         scenario_rates.join(s, "scenario_id")
         .join(base, "service", "left")
         .select(
-            "scenario_id", "service", "price_fraction", "conversion_rate", "base_rate",
+            "scenario_id", "service", "ticket_size", "price_fraction", "conversion_rate", "base_rate",
             (F.col("ticket_size") * F.col("price_fraction")).alias("unit_price"),
             *COST_FIELDS,
         )
@@ -72,8 +72,6 @@ def scenario_pnl(fact: DataFrame, scenarios: DataFrame, scenario_rates: DataFram
         F.max("area").alias("area"),
         *[F.max(c).alias(c) for c in COST_FIELDS],
     )
-    from ledgerline.operators.fact import cost_columns
-
     costed = agg.select("scenario_id", "fiscal_year", "ctr_id", "revenue", *cost_columns())
     out = costed.select(
         "scenario_id", "fiscal_year", "ctr_id", "revenue", "annual_cost",
@@ -181,3 +179,18 @@ def margin_goal_seek(
         (F.col("k_best").cast("double") / round(1 / step)).alias("multiplier"),
         F.when(F.col("k_best").isNotNull(), F.col("gm_best")).alias("gm_at"),
     )
+
+
+def scenario_break_even(fact: DataFrame, scenarios: DataFrame, scenario_rates: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Core ticket size at which rescaled bookings cover a centre-year's cost, per scenario."""
+    j = booking_histogram(fact, cfg).join(scenario_price_list(scenarios, scenario_rates, cfg), "service")
+    count = _rescaled(F.col("bookings"), F.col("conversion_rate"), F.col("base_rate"))
+    keys = ["scenario_id", "fiscal_year", "ctr_id"]
+    sold = j.groupBy(*keys).agg(
+        F.coalesce(F.sum(count * F.col("days") * F.col("price_fraction")), F.lit(0)).cast("double").alias("units"),
+        *[F.max(c).alias(c) for c in ("area", "ticket_size", *COST_FIELDS)],
+    )
+    out = sold.select(*keys, "units", F.col("ticket_size").cast(D).alias("ticket_size"), *cost_columns())
+    out = out.withColumn("break_even_ticket", ratio("annual_cost", "units"))
+    headroom = ratio(F.col("ticket_size").cast("double") - F.col("break_even_ticket"), "ticket_size") * 100
+    return out.select(*keys, "units", "annual_cost", "ticket_size", "break_even_ticket", headroom.alias("headroom_pct"))

@@ -129,9 +129,9 @@ def late_restatements(visits: DataFrame, centres: DataFrame, cfg: ReportConfig)
     """Centre-days whose walk-in count grew after the day closed (end of the next day)."""
     v = calendar_visits(visits.select("visit_id", "ctr_id", "visited_at", "recorded_at"), cfg)
     known = F.col("recorded_at") < F.date_add(F.col("date"), 2).cast("timestamp_ntz")
-    agg = v.groupBy("ctr_id", "date").agg(
-        F.count_distinct(F.when(known, F.col("visit_id"))).alias("walk_ins_at_close"),
-        F.count_distinct("visit_id").alias("walk_ins_final"),
+    once = v.groupBy("ctr_id", "date", "visit_id").agg(F.max(known).alias("known"))
+    agg = once.groupBy("ctr_id", "date").agg(
+        F.count_if("known").alias("walk_ins_at_close"), F.count(F.lit(1)).alias("walk_ins_final")
     )
     out = known_centres(agg, centres).withColumn("late_added", F.col("walk_ins_final") - F.col("walk_ins_at_close"))
     return out.where(F.col("late_added") > 0)
@@ -171,3 +171,25 @@ def visit_conversion_funnel(
         "visits", "converted_visits", "booked", "cancelled",
         ratio("converted_visits", "visits").alias("conv_share"),
     )
+
+
+def visit_conversion_funnel_by_service(
+    visits: DataFrame, conversions: DataFrame, centres: DataFrame, services: DataFrame, cfg: ReportConfig
+) -> DataFrame:
+    """Per centre-month and service: counted visits, and those with a current booking of the service.
+
+    Every service has a row for each centre-month with visits, also without bookings.
+    """
+    months = ["fiscal_year", "ctr_id", "year", "month_num"]
+    v = calendar_visits(visits.select("visit_id", "ctr_id", "visited_at"), cfg).dropDuplicates(["visit_id"]).select(
+        "visit_id", _fy(cfg).alias("fiscal_year"), "ctr_id", F.year("date").alias("year"), F.month("date").alias("month_num")
+    )
+    versions = conversions.select("conv_id", "visit_id", "service", "status", "updated_at")
+    booked = current_bookings(versions, ("visit_id", "service", "status")).where("status = 'booked' and visit_id is not null")
+    converted = v.join(booked.select("visit_id", "service").distinct(), "visit_id")
+    converted = converted.groupBy(*months, "service").agg(F.count(F.lit(1)).alias("converted_visits"))
+    catalogue = services.agg(F.collect_set("service")).scalar()
+    monthly = known_centres(v.groupBy(*months).agg(F.count(F.lit(1)).alias("visits")), centres)
+    rows = monthly.withColumn("service", F.explode(catalogue)).join(converted, [*months, "service"], "left")
+    rows = rows.withColumn("converted_visits", F.coalesce("converted_visits", F.lit(0)).cast("bigint"))
+    return rows.select(*months, "service", "visits", "converted_visits", ratio("converted_visits", "visits").alias("conv_share"))

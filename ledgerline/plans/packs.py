@@ -24,7 +24,8 @@ from ledgerline.sources.tables import Tables
 def store_fact(fact: DataFrame, path: str, cfg: ReportConfig) -> DataFrame:
     """Write the fact partitioned by fiscal year and read it back in column order."""
     fact.write.mode("errorifexists").partitionBy("fiscal_year").parquet(path)
-    return fact.sparkSession.read.parquet(path).select(*fact_ops.fact_columns(cfg))
+    # An empty fact leaves no file to infer the schema from.
+    return fact.sparkSession.read.schema(fact.schema).parquet(path).select(*fact_ops.fact_columns(cfg))
 
 
 def write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def operational_reports(p: PackInputs) -> dict[str, DataFrame]:
 def _run(spark, data_dir, cfg, out_dir, job, build, days=None) -> DataFrame:
     cfg = cfg or DEFAULT_CONFIG
     out = out_dir or new_run_dir(spark, job)
-    inputs = PackInputs(spark, Tables.shared(spark, data_dir), out, cfg, days)
+    inputs = PackInputs(spark, Tables.from_dir(spark, data_dir), out, cfg, days)
     return write_reports(spark, build(inputs), out)
 
 

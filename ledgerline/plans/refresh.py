@@ -28,10 +28,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
 from ledgerline.config import ReportConfig
 from ledgerline.operators.activity import bookings_that_count, counted_visits
@@ -109,14 +108,6 @@ class FactRefresh:
         )
         return assemble_fact(grid, empty_walk, empty_books, self.cfg)
 
-    def _read_visits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/visits")
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return None
-            raise
-
     # ------------------------------------------------------------ batches
 
     def apply(self, batch_id: int, visits: DataFrame, conversions: DataFrame) -> bool:
@@ -144,7 +135,10 @@ class FactRefresh:
             counted = bookings_that_count(states, dims.centres, dims.services, cfg)
             return counted.select("date", "ctr_id", "service", F.lit(sign).alias("n"))
 
-        moves = placed(after, 1) if before is None else placed(after, 1).unionByName(placed(before, -1))
+        moves = self.spark.createDataFrame([], "date date, ctr_id string, service string, n int")
+        for states, sign in ((after, 1), (before, -1)):  # None where no booking is stored yet
+            if states is not None:
+                moves = moves.unionByName(placed(states, sign))
         deltas = moves.groupBy("date", "ctr_id", "service").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
         visit_keys = counted_visits(visits.select(*VISIT_COLUMNS), dims.centres, cfg).select("date", "ctr_id")
         keys = visit_keys.unionByName(deltas.select("date", "ctr_id")).distinct()
@@ -160,9 +154,11 @@ class FactRefresh:
             touched = [r[0] for r in keys.select(ym).distinct().collect()]
             old_rows = self._read_months([by_month[m] for m in touched if m in by_month]) if touched else None
             kept = {m: f for m, f in by_month.items() if m not in touched}
-        stored_visits = self._read_visits()
+        days = [r[0] for r in keys.select("date").distinct().collect()]  # at most the calendar's
+        stored = StructType([*visits.select(*VISIT_COLUMNS).schema.fields, StructField("visit_date", DateType())])
+        stored_visits = self.spark.read.schema(stored).parquet(f"{self.root}/visits")
         walk = (
-            stored_visits.join(keys.withColumnRenamed("date", "visit_date"), ["visit_date", "ctr_id"], "left_semi")
+            stored_visits.where(F.col("visit_date").isin(days)).join(keys.withColumnRenamed("date", "visit_date"), ["visit_date", "ctr_id"], "left_semi")
             .select("visit_id", "ctr_id", "visited_at")
             .transform(lambda d: counted_visits(d, dims.centres, cfg))
             .groupBy("date", "ctr_id")

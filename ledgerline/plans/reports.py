@@ -42,7 +42,7 @@ class Dataset:
         self.spark = spark
         self.cfg = cfg
         self.days = days
-        self.tables = Tables.shared(spark, data_dir)
+        self.tables = Tables.from_dir(spark, data_dir)
         self._fact: DataFrame | None = None
         self._costs: DataFrame | None = None
 
@@ -438,3 +438,19 @@ def centre_segments(spark: SparkSession, data_dir: str, cfg: ReportConfig | None
     """k-means segments of centre performance profiles."""
     d = _ds(spark, data_dir, cfg)
     return models.centre_segments(d.fact, d.cfg, k)
+
+
+def visit_conversion_funnel_by_service(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    t = d.tables
+    return visitors.visit_conversion_funnel_by_service(t.visits, t.conversions, t.centres, t.services, d.cfg)
+
+
+def centre_cost_sensitivity(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return profitability.centre_cost_sensitivity(profitability.centre_pnl(d.fact, d.costs), d.costs)
+
+
+def scenario_break_even(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return scenarios.scenario_break_even(d.fact, d.tables.scenarios, d.tables.scenario_rates, d.cfg)

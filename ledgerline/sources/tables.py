@@ -33,7 +33,8 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, what: str
     return df if df.columns == names else df.select(*names)
 
 
-_SHARED: dict[tuple[str, str], "Tables"] = {}
+#: Paths whose schema has been checked, by Spark application.
+_CHECKED: set[tuple[str, str]] = set()
 
 
 class Tables:
@@ -56,22 +57,6 @@ class Tables:
     def from_dir(cls, spark: SparkSession, base_dir: str) -> "Tables":
         return cls(spark, base_dir)
 
-    @classmethod
-    def shared(cls, spark: SparkSession, base_dir: str) -> "Tables":
-        """The session's reader for ``base_dir``: each table is validated once.
-
-        Like any DataFrame, a table keeps the file listing it was read with;
-        call ``Tables.forget(spark, base_dir)`` after the folder's files change.
-        """
-        key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
-        if key not in _SHARED:
-            _SHARED[key] = cls(spark, base_dir)
-        return _SHARED[key]
-
-    @staticmethod
-    def forget(spark: SparkSession, base_dir: str) -> None:
-        _SHARED.pop((spark.sparkContext.applicationId, base_dir.rstrip("/")), None)
-
     def path(self, name: str) -> str:
         if self.base_dir is None:
             raise KeyError(f"table {name} was not given and no folder is set")
@@ -81,7 +66,12 @@ class Tables:
         if name not in RAW_TABLES:
             raise KeyError(name)
         if name not in self._frames:
-            self._frames[name] = read_declared(self.spark, self.path(name), RAW_TABLES[name], name)
+            path, schema = self.path(name), RAW_TABLES[name]
+            if (key := (self.spark.sparkContext.applicationId, path)) in _CHECKED:
+                self._frames[name] = self.spark.read.schema(schema).parquet(path)
+            else:
+                self._frames[name] = read_declared(self.spark, path, schema, name)
+                _CHECKED.add(key)
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":
