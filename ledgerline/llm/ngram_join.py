@@ -196,10 +196,10 @@ def clusters(sets: DataFrame) -> DataFrame:
     return met.select("entry", "set_id", "level").distinct().join(named, F.col("entry") == F.col("node")).select("set_id", "level", F.col("component").alias("cluster"))
 
 
-def ngram_links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+def ngram_links(docs: DataFrame, entered: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` between the ids of similar, different sets; enough to connect them."""
     levels = Levels(percent)
-    members = saved(clusters(sets), "clusters")
+    members = saved(clusters(entered), "clusters")
     # A block holds fewer documents the larger they are.
     per_block = F.greatest(F.lit(1), F.floor(F.lit(BLOCK_NGRAMS) / F.element_at(F.array(*[F.lit(int(x)) for x in levels.starts[1:]]), F.col("level") + 1)))
     blocks = members.groupBy("cluster").agg(F.count("*").alias("n"), F.max(F.least(per_block, F.lit(BLOCK_SETS))).alias("most"))
@@ -246,9 +246,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     if not 67 <= percent <= 100:
         raise ValueError("percent must lie between 67 and 100")
-    sets = saved(ngram_sets(docs, size, percent), "ngram-sets")
-    linked = connected_components(saved(ngram_links(docs, sets, size, percent), "ngram-links"))
-    known = sets.select("doc_id", "text_key", "n_shingles", "set_id").join(linked, F.col("set_id") == F.col("node"), "left")
+    # Fragment hashes take more room than texts; they are worked out again where they are needed.
+    entered = ngram_sets(docs, size, percent)
+    sets = saved(entered.select("doc_id", "text_key", "n_shingles", "set_id"), "ngram-sets")
+    linked = connected_components(saved(ngram_links(docs, entered, sets, size, percent), "ngram-links"))
+    known = sets.join(linked, F.col("set_id") == F.col("node"), "left")
     known = known.withColumn("group_id", F.coalesce("component", "set_id"))
     least = saved(known.where("group_id != 0").groupBy("group_id").agg(F.min("doc_id").alias("least")), "components")
     component = F.when(F.col("group_id") == 0, F.col("doc_id")).otherwise(F.col("least"))
