@@ -1,8 +1,9 @@
 """Token ids on disk, readable in order and by document key.
 
 A store is a folder of shards and a ``manifest``. ``<shard>.ids`` holds nothing
-but token ids, as little-endian unsigned 32-bit integers, document after
-document in ascending ``doc_id``; all shards in a row are the whole collection.
+but token ids, document after document in ascending ``doc_id``; all shards in a
+row are the whole collection. Ids are little-endian unsigned integers of 16 bits
+where the vocabulary allows, else of 32; the index tells which.
 ``<shard>.index`` is an ``npz`` archive with the documents' ids and offsets and
 a minimal perfect hash of the different ids: it maps the n ids of a shard to
 the numbers 0 to n - 1 in constant time and less than a byte per id. Stored
@@ -100,14 +101,16 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         store, root = fs.FileSystem.from_uri(path)
         partition, shard = TaskContext.get().partitionId(), uuid.uuid4().hex
         end, ids, sizes = end_id.to_bytes(4, "little"), [], []
+        tokens = word_tokens(tokenizer_path)
+        width = 2 if max(tokens.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
         parts = (part for whole in batches for part in row_slices(whole, "text"))
         if (first := next(parts, None)) is None:
             return
         store.create_dir(root)
         with store.open_output_stream(f"{root}/{shard}.ids") as out:
             for part in (p for some in ([first], parts) for p in some):
-                encoded = [x + end for x in word_tokens(tokenizer_path).encode(part["text"].to_pylist())]
-                out.write(b"".join(encoded))
+                encoded = [x + end for x in tokens.encode(part["text"].to_pylist())]
+                out.write(np.frombuffer(b"".join(encoded), "<u4").astype(f"<u{width}").tobytes())
                 ids.append(part["doc_id"])
                 sizes += map(len, encoded)
         ids = pa.chunked_array(ids)
@@ -118,7 +121,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         first_row[numbers.number(keys)] = rows + ids.null_count
         index = io.BytesIO()
         offsets = np.cumsum([0, *sizes]) // 4
-        np.savez(index, doc_ids=named, unnamed=ids.null_count, offsets=offsets, first_row=first_row, **numbers.arrays)
+        np.savez(index, width=width, doc_ids=named, unnamed=ids.null_count, offsets=offsets, first_row=first_row, **numbers.arrays)
         with store.open_output_stream(f"{root}/{shard}.index") as out:
             out.write(index.getvalue())
         row = [partition, shard, len(ids), offsets[-1], *((named[0], named[-1]) if len(named) else (None, None))]
@@ -137,8 +140,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Return ``doc_id, start, ids`` of every document, read from the shards.
 
-    ``start`` is the number of ids of all documents before it, ``ids`` the raw
-    bytes of its own.
+    ``start`` is the number of ids of all documents before it, ``ids`` holds its
+    own as little-endian unsigned 32-bit integers.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,12 +149,12 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
         for shard in (row for batch in batches for row in batch.to_pylist()):
             index = _load_index(store, f"{root}/{shard['shard']}.index")
             doc_ids = pa.concat_arrays([pa.nulls(int(index["unnamed"]), pa.int64()), pa.array(index["doc_ids"], pa.int64())])
-            offsets = index["offsets"]
+            offsets, width = index["offsets"], int(index["width"])
             with store.open_input_stream(f"{root}/{shard['shard']}.ids") as ids:
                 lo = 0
                 while lo < len(doc_ids):
                     hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + (1 << 20), side="right")) - 1)
-                    data = ids.read(int(offsets[hi] - offsets[lo]) * 4)
+                    data = np.frombuffer(ids.read(int(offsets[hi] - offsets[lo]) * width), f"<u{width}").astype("<u4")
                     ends = pa.array((offsets[lo : hi + 1] - offsets[lo]) * 4, pa.int32())
                     payload = pa.Array.from_buffers(pa.binary(), hi - lo, [None, ends.buffers()[1], pa.py_buffer(data)])
                     yield pa.RecordBatch.from_arrays([doc_ids[lo:hi], pa.array(offsets[lo:hi] + shard["start"]), payload], ["doc_id", "start", "ids"])
@@ -189,10 +192,11 @@ class TokenStore:
         number = int(PerfectHash({k: v for k, v in index.items() if k.startswith("hash_")}).number(np.array([doc_id]))[0])
         if number < 0:
             return []
+        width = int(index["width"])
         row, unnamed, found = int(index["first_row"][number]), int(index["unnamed"]), []
         with self.store.open_input_file(f"{self.root}/{shard}.ids") as ids:
             while row - unnamed < len(index["doc_ids"]) and index["doc_ids"][row - unnamed] == doc_id:
-                lo, hi = (int(x) * 4 for x in index["offsets"][row : row + 2])
-                found.append(np.frombuffer(ids.read_at(hi - lo, lo), "<u4"))
+                lo, hi = (int(x) * width for x in index["offsets"][row : row + 2])
+                found.append(np.frombuffer(ids.read_at(hi - lo, lo), f"<u{width}"))
                 row += 1
         return found
