@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
 from ledgerline.llm.memo import PieceMemo
+from ledgerline.llm.tables import in_small_batches
 from ledgerline.llm.words import row_slices
 
 WIDTHS = [4, 8, 12, 16, 24, 32, 64, 128, 256]
@@ -190,7 +191,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in row_slices(batch, "text")):
+        for part in (part for batch in batches for part in row_slices(batch, "text", 1 << 18)):
             ids = _bpe(ranks_path, pattern).encode(part["text"].to_pylist())
             ends = np.cumsum([0, *map(len, ids)]) // 4
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
@@ -198,7 +199,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str) -> DataFrame:
 
     others = [c for c in docs.columns if c not in ("text", "ids")]
     schema = docs.select(*others).schema.add("ids", ArrayType(IntegerType()))
-    return docs.select(*others, "text").mapInArrow(encode, schema)
+    return in_small_batches(docs).select(*others, "text").mapInArrow(encode, schema)
 
 
 def decode_ids(docs: DataFrame, ranks_path: str, pattern: str) -> DataFrame:

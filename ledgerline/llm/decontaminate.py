@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.key_filter import KeyFilter
-from ledgerline.llm.tables import saved, text_key
+from ledgerline.llm.tables import in_small_batches, saved, text_key
 from ledgerline.llm.words import ALPHANUMERIC, Words, hash_words, long_lists, row_slices, shingle_hashes
 
 RUN = 5  # words in a fingerprinted run
@@ -93,7 +93,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_words", "text", "prints"])
 
     schema = "doc_id long, text_key long, n_words long, text string, prints array<long>"
-    read_docs = saved(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text").mapInArrow(read, schema), "document-prints")
+    read_docs = saved(in_small_batches(docs).select("doc_id", text_key(F.col("text")).alias("text_key"), "text").mapInArrow(read, schema), "document-prints")
     suspects = read_docs.where("text is not null").dropDuplicates(["doc_id", "text_key"])
     by_print = items.select("item_id", "windows", F.explode("prints").alias("print")).dropDuplicates(["item_id", "windows", "print"])
     met = (

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import lower_ascii, saved, unused
+from ledgerline.llm.tables import in_small_batches, lower_ascii, saved, unused
 from ledgerline.llm.words import row_slices
 
 UNKNOWN = "und"
@@ -68,7 +68,7 @@ class TripleModel:
 
 def fit_triple_model(labelled: DataFrame, train_rows: int = 10_000, seed: int = 1) -> TripleModel:
     """Fit on about ``train_rows`` random rows of ``labelled`` (``text``, ``lang``)."""
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
+    labelled = in_small_batches(labelled).where("text is not null and lang is not null").select("text", "lang")
     share = min(1.0, train_rows / max(1, labelled.count()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +147,7 @@ def identify_languages(
     candidates = F.array(*[F.lit(x) for x in [*known, UNKNOWN]])
     best = lambda scores: F.array_max(F.zip_with(scores, candidates, lambda s, x: F.struct(s.alias("score"), x.alias("lang"))))
     seen, out, prior = (unused(rows, x) for x in ("_likelihood", "language", "_prior"))
-    scored = rows.withColumn(seen, likelihood(F.col(text)))
+    scored = in_small_batches(rows).withColumn(seen, likelihood(F.col(text)))
     evidence = F.transform(seen, lambda x: x * trust_text)
     if host:
         by_text = best(F.col(seen))["lang"]

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.graph import connected_components
 from ledgerline.llm.key_filter import KeyFilter
-from ledgerline.llm.tables import saved, text_key, with_document_facts
+from ledgerline.llm.tables import in_small_batches, saved, text_key, with_document_facts
 from ledgerline.llm.words import SPACED, Words, hash_words, long_lists, mix, row_slices, shingle_hashes
 
 BLOCK_NGRAMS, BLOCK_SETS = 1 << 21, 1 << 10  # in a block of documents; two are compared at once
@@ -133,7 +133,7 @@ def ngram_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             names = [c.split()[0] for c in _SETS.split(", ")]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
-    return docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text").mapInArrow(read, _SETS)
+    return in_small_batches(docs).select("doc_id", text_key(F.col("text")).alias("text_key"), "text").mapInArrow(read, _SETS)
 
 
 def _only(sets: Words, chosen: np.ndarray) -> Words:

@@ -15,6 +15,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 _SHIPPED: set[str] = set()
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -38,6 +39,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have Python workers of this session get fewer rows at once, as texts can be long.
+
+    Each task holds a batch twice, in Spark and in its worker. A smaller setting
+    of the session stays.
+    """
+    conf = texts.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_ROWS)) <= 1000:
+        conf.set(_BATCH_ROWS, "1000")
+    return texts
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only."""
     return F.translate(text, UPPER, LOWER)

@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import text_key
+from ledgerline.llm.tables import in_small_batches, text_key
 from ledgerline.llm.word_tokens import word_tokens
 from ledgerline.llm.words import mix, row_slices
 
@@ -129,7 +129,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], [c.split()[0] for c in _SHARD.split(", ")])
 
     order = ["doc_id", text_key(F.col("text"))]
-    shards = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _SHARD)
+    shards = in_small_batches(docs).select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _SHARD)
     rows, start = [], 0
     for row in sorted(shards.collect()):  # one row for each shard
         rows.append((*row, start))
