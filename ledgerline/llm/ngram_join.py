@@ -166,15 +166,14 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             has = np.zeros((n, MATRIX_COLUMNS), np.float32)
             has[rows[lo:hi], column[lo:hi] - start] = 1
             overlap += (has @ has.T).astype(np.int32)
-    union = sizes[:, None] + sizes[None, :] - overlap
-    linked = 100 * overlap >= percent * union
     out, open_ = [], np.ones(n, bool)
     for start in range(n):
         reached = [start] if open_[start] else []
         open_[start] = False
         while reached:
             a = reached.pop()
-            near = np.flatnonzero(linked[a] & open_)
+            linked = 100 * overlap[a] >= percent * (sizes[a] + sizes - overlap[a])
+            near = np.flatnonzero(linked & open_)
             open_[near] = False
             out += [(a, int(b)) for b in near]
             reached += near.tolist()
@@ -219,15 +218,17 @@ def ngram_links(docs: DataFrame, entered: DataFrame, sets: DataFrame, size: int,
     texts = texts.select("text", "set_id", "p.cluster", F.explode("p.tasks").alias("task"))
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        grams = distinct_ngrams(hash_words(group["text"], SPACED), size)
+        grams = []
+        for part in (part for whole in group.to_batches() for part in row_slices(whole, "text")):
+            found = distinct_ngrams(hash_words(part["text"], SPACED), size)
+            grams += [found.hashes[lo:hi] for lo, hi in zip(found.bounds, found.bounds[1:])]
         ids, cluster = group["set_id"].to_numpy(), group["cluster"].to_numpy()
         order = np.lexsort((ids, cluster))
         a, b = [], []
         for rows in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
             rows = rows[np.unique(ids[rows], return_index=True)[1]]  # repeated rows
             if len(rows) > 1:
-                links = linked_pairs([grams.hashes[grams.bounds[r] : grams.bounds[r + 1]] for r in rows], percent)
+                links = linked_pairs([grams[r] for r in rows], percent)
                 a += [ids[rows[i]] for i, _ in links]
                 b += [ids[rows[j]] for _, j in links]
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
