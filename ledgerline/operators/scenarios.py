@@ -94,16 +94,20 @@ def scenario_comparison(pnl: DataFrame, cfg: ReportConfig) -> DataFrame:
 
 
 def price_services(fact: DataFrame, scenarios: DataFrame, scenario_rates: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Actual counts of each active centre-day repriced at every scenario's prices."""
+    """Actual counts of each active centre-day repriced at every scenario's prices.
+
+    The planning table becomes one row of prices per scenario; each fact row is
+    repeated for them where it stands, without a shuffle.
+    """
     active = None
     for s in cfg.services:
         active = (F.col(s) > 0) if active is None else active | (F.col(s) > 0)
-    prices = scenario_price_list(scenarios, scenario_rates, cfg).select("scenario_id", "service", "unit_price")
-    long = fact_long(fact.where(active), cfg).join(prices, "service")
-    rev = F.round(F.col("bookings") * F.col("unit_price"), 2)
-    wide = long.groupBy("scenario_id", "date", "ctr_id").agg(
-        *[F.coalesce(F.sum(F.when(F.col("service") == s, rev)), F.lit(0)).cast(D).alias(f"{s}_rev") for s in cfg.services]
-    )
+    of_service = [F.max(F.when(F.col("service") == s, F.col("unit_price"))).alias(s) for s in cfg.services]
+    by_scenario = scenario_price_list(scenarios, scenario_rates, cfg).groupBy("scenario_id").agg(*of_service)
+    prices = by_scenario.agg(F.collect_list(F.struct("scenario_id", *cfg.services))).scalar()
+    priced = fact.where(active).select("date", "ctr_id", *cfg.services, F.explode(prices).alias("price"))
+    revenue = lambda s: F.coalesce(F.round(F.col(s) * F.col(f"price.{s}"), 2), F.lit(0)).cast(D).alias(f"{s}_rev")
+    wide = priced.select("price.scenario_id", "date", "ctr_id", *map(revenue, cfg.services))
     total = sum((F.col(f"{s}_rev") for s in cfg.services), F.lit(0))
     return wide.withColumn("total_rev", total.cast(D))
 

@@ -193,3 +193,33 @@ def visit_conversion_funnel_by_service(
     rows = monthly.withColumn("service", F.explode(catalogue)).join(converted, [*months, "service"], "left")
     rows = rows.withColumn("converted_visits", F.coalesce("converted_visits", F.lit(0)).cast("bigint"))
     return rows.select(*months, "service", "visits", "converted_visits", ratio("converted_visits", "visits").alias("conv_share"))
+
+
+def service_cross_sell(
+    visits: DataFrame, conversions: DataFrame, centres: DataFrame, services: DataFrame, cfg: ReportConfig
+) -> DataFrame:
+    """Visits that led to both services of a pair, and their lift over chance, per fiscal year.
+
+    Visits are first counted by the set of services they led to. There are few
+    such sets, so pairs are formed from sets, never from visits or bookings.
+    """
+    v = calendar_visits(visits.select("visit_id", "ctr_id", "visited_at"), cfg).dropDuplicates(["visit_id"])
+    versions = conversions.select("conv_id", "visit_id", "service", "status", "updated_at")
+    booked = current_bookings(versions, ("visit_id", "service", "status")).where("status = 'booked' and visit_id is not null")
+    taken = booked.join(service_codes(services), "service", "left_semi").groupBy("visit_id").agg(F.array_sort(F.collect_set("service")).alias("taken"))
+    sets = v.join(taken, "visit_id", "left").groupBy(_fy(cfg).alias("fiscal_year"), "ctr_id", "taken").agg(F.count(F.lit(1)).alias("n"))
+    years = F.explode(F.array(*[F.lit(y) for y in cfg.fiscal_years]))  # also those without visits
+    no_visits = services.limit(1).select(years.alias("fiscal_year"), F.lit(None).cast("array<string>").alias("taken"), F.lit(0).cast("bigint").alias("n"))
+    sets = known_centres(sets, centres).groupBy("fiscal_year", "taken").agg(F.sum("n").alias("n")).unionByName(no_visits)
+
+    catalogue = services.agg(F.array_sort(F.collect_set(F.struct("position", "service")))).scalar()
+    sets = sets.withColumn("all", catalogue).withColumn("a", F.explode("all"))
+    sets = sets.withColumn("b", F.explode("all")).where(F.col("b") > F.col("a"))
+    has = lambda s: F.coalesce(F.array_contains("taken", F.col(f"{s}.service")), F.lit(False))
+    visits_with = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    out = sets.groupBy("fiscal_year", F.col("a.service").alias("service_a"), F.col("b.service").alias("service_b")).agg(
+        visits_with(has("a")).alias("visits_a"), visits_with(has("b")).alias("visits_b"),
+        visits_with(has("a") & has("b")).alias("visits_both"), F.sum("n").alias("n"),
+    )
+    lift = ratio(F.col("visits_both").cast("double") * F.col("n"), F.col("visits_a").cast("double") * F.col("visits_b"))
+    return out.select("fiscal_year", "service_a", "service_b", "visits_a", "visits_b", "visits_both", lift.alias("lift"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.config import DEFAULT_CONFIG, ReportConfig
 from ledgerline.operators import (
     bookings,
+    changes,
     daily,
     display,
     models,
@@ -454,3 +455,20 @@ def centre_cost_sensitivity(spark: SparkSession, data_dir: str, cfg: ReportConfi
 def scenario_break_even(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
     d = _ds(spark, data_dir, cfg)
     return scenarios.scenario_break_even(d.fact, d.tables.scenarios, d.tables.scenario_rates, d.cfg)
+
+
+def service_cross_sell(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    t = d.tables
+    return visitors.service_cross_sell(t.visits, t.conversions, t.centres, t.services, d.cfg)
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return changes.revenue_change_drivers(d.fact, d.cfg)
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    t = d.tables
+    return changes.month_close_restatement(t.conversions, t.centres, t.services, fact_ops.base_prices(t, d.cfg), d.cfg)
