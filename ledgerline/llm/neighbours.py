@@ -6,6 +6,10 @@ transforms. Several rotations make several tables. A query looks at more than
 one axis per table, best first, and the vectors found there are compared with
 it exactly, as products of matrices within a task.
 
+The largest inner products are wanted, not the smallest angles, so a long vector
+can be an answer at a wide angle. Vectors longer than most stand on several axes:
+on each where they reach as far as a vector of usual length does on its nearest.
+
 Buckets are cut into blocks of limited size on both sides, and each block of
 vectors meets each block of queries, so a crowded axis becomes more tasks, not
 a larger one. Of identical vectors only as many stand in the tables as an
@@ -47,11 +51,26 @@ def rotate(vectors: np.ndarray, table: int, rounds: int = 3) -> np.ndarray:
     return out
 
 
-def nearest_axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
-    """For each row the ``count`` signed axes nearest to it; axis ``2 * i`` is the positive one of ``i``."""
+def _behind(vectors: np.ndarray, table: int) -> np.ndarray:
+    """How far each row lies behind each signed axis; axis ``2 * i`` is the positive one of ``i``."""
     turned = rotate(vectors, table)
-    signed = np.stack([-turned, turned], axis=2).reshape(len(turned), -1)
-    return np.argsort(signed, axis=1, kind="stable")[:, : min(count, signed.shape[1])]
+    return np.stack([-turned, turned], axis=2).reshape(len(turned), -1)
+
+
+def nearest_axes(vectors: np.ndarray, table: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and signed axes: for each row the ``count`` axes nearest to it."""
+    axes = np.argsort(_behind(vectors, table), axis=1, kind="stable")[:, :count]
+    return np.repeat(np.arange(len(axes)), axes.shape[1]), axes.ravel()
+
+
+def reached_axes(vectors: np.ndarray, table: int, usual: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and signed axes: for each row the nearest axis, and more if it is longer than ``usual``."""
+    behind = _behind(vectors, table)
+    nearest = behind.argmin(axis=1)[:, None]
+    shorter = np.fmin(1.0, usual / np.linalg.norm(vectors, axis=1))[:, None]
+    reached = behind < np.take_along_axis(behind, nearest, 1) * shorter
+    np.put_along_axis(reached, nearest, True, 1)
+    return np.nonzero(reached)
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -75,6 +94,8 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, tables: i
     collections, the defaults still find more than 99 % of them.
     """
     vectors = saved(usable_vectors(rows), "vectors")
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
+    usual = dict(vectors.groupBy(F.size("embedding")).agg(F.percentile_approx(length, 0.95)).collect())
     schema = _PLACED.format(vectors.schema["embedding"].dataType.elementType.simpleString())
     # Ties go to small ids: of identical vectors no answer names more than the first k besides the query.
     same = Window.partitionBy("embedding").orderBy("vec_id")
@@ -91,10 +112,11 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, tables: i
                     part = batch.take(pa.array(rows))
                     points = part["embedding"].flatten().to_numpy().astype(float).reshape(len(rows), size)
                     for table in range(tables):
-                        axes = nearest_axes(points, table, probes if ask else 1)
-                        placed = part.take(pa.array(np.repeat(np.arange(len(rows)), axes.shape[1])))
-                        columns = [pa.array(np.full(len(placed), table, np.int32)), pa.array(axes.ravel().astype(np.int32)), placed["asks"]]
-                        yield pa.RecordBatch.from_arrays([*columns, placed["vec_id"], placed["embedding"]], [c.split()[0] for c in schema.split(", ")])
+                        at, axes = nearest_axes(points, table, probes) if ask else reached_axes(points, table, usual[size])
+                        for start in range(0, len(at), BLOCK):
+                            placed = part.take(pa.array(at[start : start + BLOCK]))
+                            columns = [pa.array(np.full(len(placed), table, np.int32)), pa.array(axes[start : start + BLOCK].astype(np.int32)), placed["asks"]]
+                            yield pa.RecordBatch.from_arrays([*columns, placed["vec_id"], placed["embedding"]], [c.split()[0] for c in schema.split(", ")])
 
     bucket = ["table", "axis", "size"]
     # Hashing twice is cheaper than storing a copy of a vector for each of its axes.

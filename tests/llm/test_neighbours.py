@@ -23,3 +23,9 @@ def directions(count):
 
 def test_hashing_finds_nearly_all_neighbours(spark):
     assert recall(spark, directions(2000)) > 0.98
+
+
+def test_long_vectors_are_found_at_wide_angles(spark):
+    vectors = directions(2000)
+    vectors[1::100] *= 100
+    assert recall(spark, vectors) > 0.99
