@@ -12,8 +12,8 @@ posterior of a language joins, by Bayes' rule,
 One more candidate, ``und``, gives all letter triples the same probability. It
 wins where a text is in none of the known languages.
 
-The triple model is fitted on a bounded sample of labelled rows; the counts of
-hosts cover all rows.
+The triple model knows every language that labels a row. It is fitted on a
+bounded sample of each one's rows; the counts of hosts cover all rows.
 
 Odd input: a text without letters, or null, is ``und``. Unknown or missing
 declarations and addresses are no evidence. Repeated rows count repeatedly.
@@ -66,10 +66,15 @@ class TripleModel:
         return np.stack([np.add.reduceat(row.take(codes), bounds[:-1], dtype=np.float64) for row in self.table], axis=1)
 
 
-def fit_triple_model(labelled: DataFrame, train_rows: int = 10_000, seed: int = 1) -> TripleModel:
-    """Fit on about ``train_rows`` random rows of ``labelled`` (``text``, ``lang``)."""
+def fit_triple_model(labelled: DataFrame, train_rows: int = 10_000, least_rows: int = 1000, seed: int = 1) -> TripleModel:
+    """Fit on about ``train_rows`` random rows of ``labelled`` (``text``, ``lang``).
+
+    Languages with fewer than ``least_rows`` among them get about so many, or all they have.
+    """
     labelled = in_small_batches(labelled).where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, train_rows / max(1, labelled.count()))
+    sizes = dict(labelled.groupBy("lang").count().collect())
+    share = train_rows / max(1, sum(sizes.values()))
+    shares = {lang: min(1.0, max(share, least_rows / n)) for lang, n in sizes.items()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in row_slices(whole, "text")):
@@ -80,7 +85,7 @@ def fit_triple_model(labelled: DataFrame, train_rows: int = 10_000, seed: int =
                 code = np.flatnonzero(n)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(code)), pa.array(code), pa.array(n[code])], ["lang", "code", "n"])
 
-    sampled = labelled.sample(share, seed) if share < 1 else labelled
+    sampled = labelled.sampleBy("lang", shares, seed) if share < 1 else labelled
     counts = sampled.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(set(counts["lang"]))
     table = np.zeros((len(languages) + 1, CODES))
