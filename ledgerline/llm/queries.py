@@ -102,10 +102,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents to a token store and return what its files hold for each."""
+    """Write all documents to a token store and return what it holds for each, found by key where they have one."""
     path = new_run_dir(spark, "token-store")
-    token_store.write_token_store(table(spark, folder, "documents"), path, vocabulary("word_bpe_49k.json"), END_OF_TEXT)
-    stored = token_store.read_token_store(spark, path)
+    docs = table(spark, folder, "documents")
+    token_store.write_token_store(docs, path, vocabulary("word_bpe_49k.json"), END_OF_TEXT)
+    stored = token_store.find_documents(docs, path).union(token_store.read_token_store(spark, path, named=False))
     return stored.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 

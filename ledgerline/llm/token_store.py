@@ -39,6 +39,7 @@ from ledgerline.llm.word_tokens import word_tokens
 from ledgerline.llm.words import mix, row_slices
 
 _SHARD = "partition int, shard string, n_docs long, n_tokens long, first_id long, last_id long"
+_DOCUMENT = "doc_id long, start long, ids binary"
 _WORD = 64  # bits between two stored counts
 
 
@@ -137,31 +138,81 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     docs.sparkSession.createDataFrame(rows, _SHARD + ", start long").coalesce(1).write.parquet(f"{path}/manifest")
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """Return ``doc_id, start, ids`` of every document, read from the shards.
+def read_token_store(spark: SparkSession, path: str, named: bool = True) -> DataFrame:
+    """Return ``doc_id, start, ids`` of every document, read from the shards in order.
 
     ``start`` is the number of ids of all documents before it, ``ids`` holds its
-    own as little-endian unsigned 32-bit integers.
+    own as little-endian unsigned 32-bit integers. Without ``named`` only
+    documents that have no ``doc_id`` are read.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(path)
         for shard in (row for batch in batches for row in batch.to_pylist()):
             index = _load_index(store, f"{root}/{shard['shard']}.index")
-            doc_ids = pa.concat_arrays([pa.nulls(int(index["unnamed"]), pa.int64()), pa.array(index["doc_ids"], pa.int64())])
-            offsets, width = index["offsets"], int(index["width"])
-            with store.open_input_stream(f"{root}/{shard['shard']}.ids") as ids:
-                lo = 0
-                while lo < len(doc_ids):
-                    hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + (1 << 20), side="right")) - 1)
-                    data = np.frombuffer(ids.read(int(offsets[hi] - offsets[lo]) * width), f"<u{width}").astype("<u4")
-                    ends = pa.array((offsets[lo : hi + 1] - offsets[lo]) * 4, pa.int32())
-                    payload = pa.Array.from_buffers(pa.binary(), hi - lo, [None, ends.buffers()[1], pa.py_buffer(data)])
-                    yield pa.RecordBatch.from_arrays([doc_ids[lo:hi], pa.array(offsets[lo:hi] + shard["start"]), payload], ["doc_id", "start", "ids"])
-                    lo = hi
+            unnamed = int(index["unnamed"])
+            doc_ids = pa.concat_arrays([pa.nulls(unnamed, pa.int64()), pa.array(index["doc_ids"], pa.int64())])
+            rows = np.arange(len(doc_ids) if named else unnamed)
+            yield from _read_rows(store, f"{root}/{shard['shard']}.ids", index, shard["start"], rows, doc_ids[: len(rows)])
 
     manifest = spark.read.parquet(f"{path}/manifest")
-    return manifest.repartition(max(1, manifest.count())).mapInArrow(read, "doc_id long, start long, ids binary")
+    return manifest.repartition(max(1, manifest.count())).mapInArrow(read, _DOCUMENT)
+
+
+def find_documents(wanted: DataFrame, path: str) -> DataFrame:
+    """Return ``doc_id, start, ids`` like ``read_token_store``, for the keys in ``wanted`` (``doc_id``).
+
+    Each key is looked up in the hash of the shards that may have it. Keys that
+    the store doesn't have are left out; a repeated key counts once.
+    """
+    shards = sorted(wanted.sparkSession.read.parquet(f"{path}/manifest").where("first_id is not null").collect())
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(path)
+        first, last = (np.array([s[c] for s in shards], np.int64) for c in ("first_id", "last_id"))
+        loaded, index = None, {}
+        for keys in (batch["doc_id"].to_numpy() for batch in batches if len(batch)):
+            for at in range(np.searchsorted(last, keys[0]), np.searchsorted(first, keys[-1], side="right")):
+                if loaded != at:
+                    loaded, index = at, _load_index(store, f"{root}/{shards[at]['shard']}.index")
+                rows, found = _rows_of(index, keys[(keys >= first[at]) & (keys <= last[at])])
+                yield from _read_rows(store, f"{root}/{shards[at]['shard']}.ids", index, shards[at]["start"], rows, pa.array(found))
+
+    keys = wanted.select("doc_id").where("doc_id is not null").distinct()
+    # Keys in order need few shards in each task, one after the other.
+    return keys.repartitionByRange(max(1, len(shards)), "doc_id").sortWithinPartitions("doc_id").mapInArrow(find, _DOCUMENT)
+
+
+def _rows_of(index: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that the hash gives for ascending ``keys``, and the key of each."""
+    numbers = PerfectHash({k: v for k, v in index.items() if k.startswith("hash_")}).number(keys)
+    keys, doc_ids = keys[numbers >= 0], index["doc_ids"]
+    rows = index["first_row"][numbers[numbers >= 0]] - int(index["unnamed"])
+    same = doc_ids[rows] == keys
+    keys, rows = keys[same], rows[same]
+    ends = np.append(np.flatnonzero(np.diff(doc_ids)) + 1, len(doc_ids))
+    repeats = ends[np.searchsorted(ends, rows, side="right")] - rows
+    nth = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
+    return np.repeat(rows, repeats) + nth + int(index["unnamed"]), np.repeat(keys, repeats)
+
+
+def _read_rows(
+    store: fs.FileSystem, path: str, index: dict[str, np.ndarray], start: int, rows: np.ndarray, doc_ids: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    """The documents in these ascending rows of a shard; neighbours are read at once."""
+    offsets, width = index["offsets"], int(index["width"])
+    ends_at = np.append(np.flatnonzero(np.diff(rows) != 1) + 1, len(rows))
+    with store.open_input_file(path) as ids:
+        at = 0
+        while at < len(rows):
+            lo = int(rows[at])
+            most = lo + int(ends_at[np.searchsorted(ends_at, at, side="right")]) - at
+            hi = min(most, max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + (1 << 20), side="right")) - 1))
+            data = np.frombuffer(ids.read_at(int(offsets[hi] - offsets[lo]) * width, int(offsets[lo]) * width), f"<u{width}").astype("<u4")
+            ends = pa.array((offsets[lo : hi + 1] - offsets[lo]) * 4, pa.int32())
+            payload = pa.Array.from_buffers(pa.binary(), hi - lo, [None, ends.buffers()[1], pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([doc_ids[at : at + hi - lo], pa.array(offsets[lo:hi] + start), payload], ["doc_id", "start", "ids"])
+            at += hi - lo
 
 
 def _load_index(store: fs.FileSystem, path: str) -> dict[str, np.ndarray]:

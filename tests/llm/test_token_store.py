@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 from tokenizers import Tokenizer
 
-from ledgerline.llm.queries import vocabulary
+from ledgerline.llm import token_store
+from ledgerline.llm.queries import stored_token_ids, vocabulary
 from ledgerline.llm.token_store import PerfectHash, TokenStore, read_token_store, write_token_store
 
 
@@ -30,3 +33,22 @@ def test_documents_are_found_by_key(spark, scratch_dir):
     assert read_token_store(spark, f"{scratch_dir}/store").count() == 5
     write_token_store(spark.createDataFrame([], "doc_id long, text string"), f"{scratch_dir}/empty", path, 1)
     assert read_token_store(spark, f"{scratch_dir}/empty").count() == 0
+
+
+def test_stored_ids_are_found_through_the_index(spark, scratch_dir, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)] + [(None, "no key"), (7, "again")], "doc_id long, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    assert stored_token_ids(spark, scratch_dir).count() == 52
+
+    def write_damaged(docs, path, *args):
+        """Makes up damage for the test: every key leads to another document."""
+        write_token_store(docs, path, *args)
+        for file in Path(path.removeprefix("file:")).glob("*.index"):
+            with np.load(file) as index:
+                arrays = dict(index)
+            arrays["first_row"] = np.roll(arrays["first_row"], 1)
+            with file.open("wb") as out:
+                np.savez(out, **arrays)
+
+    monkeypatch.setattr(token_store, "write_token_store", write_damaged)
+    assert stored_token_ids(spark, scratch_dir).where("doc_id is not null").count() < 51
