@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, chat, decontaminate, language, line_dedup, neighbours, ngram_join, personal_data, token_store, url_filter
+from ledgerline.llm import byte_bpe, chat, decontaminate, language, line_dedup, merkle, neighbours, ngram_join, personal_data, token_store, url_filter
 from ledgerline.llm.tables import saved, ship_package
 from ledgerline.session import new_run_dir
 
@@ -131,3 +131,22 @@ def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector, among all vectors."""
     return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against a manifest of all; some are altered first, and their proofs must fail.
+
+    A document is altered, by one more character in ``n_chars``, where 7 divides
+    the checksum of its number.
+    """
+    docs = table(spark, folder, "documents")
+    fields = lambda n_chars: [F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, merkle.row_digest(fields(F.col("n_chars") + 1)))
+    rows = docs.select("doc_id", "lang", merkle.row_digest(fields(F.col("n_chars"))).alias("leaf"), altered.alias("altered"))
+    manifest = merkle.build_manifest(rows, "leaf", group="lang", order="doc_id")
+    proved, proof = merkle.prove_rows(manifest, manifest.leaves, "leaf")
+    siblings = F.array_join(F.transform(f"{proof}.steps", lambda s: s["digest"]), "")
+    folded = merkle.folded_root(F.coalesce("altered", "leaf"), F.col(f"{proof}.steps"))
+    return proved.select("doc_id", "leaf", f"{proof}.subroot", f"{proof}.root", _sha256(siblings).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root")
+    )

@@ -129,3 +129,35 @@ def maximal_conversations(turns):
     talks = {c: [x[2:] for x in sorted(t)] for c, t in logged.items()}
     covered = lambda c, t: any(len(o) > len(t) and o[: len(t)] == t or o == t and d < c for d, o in talks.items())
     return {c: t for c, t in talks.items() if not covered(c, t)}
+
+
+def merkle_proofs(docs):
+    """docs: (doc_id, source, lang, n_chars, text). Returns (doc_id, leaf, subroot, root, hash of the siblings, root found, whether it fits)."""
+    digest = lambda *parts: sha("".join(parts))
+    leaf = lambda *row: digest(*["-" if v is None else f"{len(str(v).encode())}:{v}" for v in row])
+
+    def climb(leaves):
+        """The root, and for each leaf the siblings on its way with their side."""
+        paths, at = [[] for _ in leaves], list(range(len(leaves)))
+        while len(leaves) > 1:
+            for path, i in zip(paths, at):
+                path.append((i % 2, leaves[i ^ 1] if i ^ 1 < len(leaves) else ""))
+            leaves, at = [digest(*leaves[i : i + 2]) for i in range(0, len(leaves), 2)], [i // 2 for i in at]
+        return leaves[0], paths
+
+    groups = defaultdict(list)
+    for row in docs:
+        groups[row[2] is not None, row[2] or ""].append((row[0] is not None, row[0] or 0, leaf(*row), row))
+    trees = [(sorted(groups[g], key=lambda r: r[:3])) for g in sorted(groups, key=lambda g: (g[0], g[1].encode()))]
+    climbed = [climb([r[2] for r in tree]) for tree in trees]
+    root, tops = climb([c[0] for c in climbed])
+    out = []
+    for tree, (subroot, paths), top in zip(trees, climbed, tops):
+        for (*_, digest_, row), path in zip(tree, paths):
+            seen = digest_
+            if row[0] is not None and row[3] is not None and zlib.crc32(str(row[0]).encode()) % 7 == 0:
+                seen = leaf(*row[:3], row[3] + 1, row[4])
+            for is_right, beside in path + top:
+                seen = digest(beside, seen) if is_right else digest(seen, beside)
+            out.append((row[0], digest_, subroot, root, sha("".join(s for _, s in path + top)), seen, seen == root))
+    return out
