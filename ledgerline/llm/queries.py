@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, chat, decontaminate, language, line_dedup, merkle, neighbours, ngram_join, personal_data, token_store, url_filter
+from ledgerline.llm import byte_bpe, chat, decontaminate, language, line_dedup, merkle, neighbours, ngram_join, personal_data, token_store, toxicity, url_filter
 from ledgerline.llm.tables import saved, ship_package
 from ledgerline.session import new_run_dir
 
@@ -150,3 +150,12 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return proved.select("doc_id", "leaf", f"{proof}.subroot", f"{proof}.root", _sha256(siblings).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root")
     )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. A third of the labels, chosen by ``doc_id``, is held out and never learned from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored, found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, table(spark, folder, "labels").where(~held_out)))
+    score = F.col(f"{found}.score")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"), f"{found}.offences")
