@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, chat, decontaminate, language, line_dedup, merkle, neighbours, ngram_join, personal_data, token_store, toxicity, url_filter
+from ledgerline.llm import byte_bpe, chat, decontaminate, language, lexical_search, line_dedup, merkle, neighbours, ngram_join, personal_data, token_store, toxicity, url_filter
 from ledgerline.llm.tables import saved, ship_package
 from ledgerline.session import new_run_dir
 
@@ -159,3 +159,9 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored, found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, table(spark, folder, "labels").where(~held_out)))
     score = F.col(f"{found}.score")
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"), f"{found}.offences")
+
+
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    index = saved(lexical_search.build_search_index(table(spark, folder, "documents")), "search-index")
+    return lexical_search.search(index, table(spark, folder, "benchmark"), "item_id")

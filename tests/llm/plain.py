@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 SPACE = " \t\n\x0b\x0c\r"
 FOLD = {ord(c): ord(c) + 32 for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
@@ -161,3 +162,24 @@ def merkle_proofs(docs):
                 seen = digest(beside, seen) if is_right else digest(seen, beside)
             out.append((row[0], digest_, subroot, root, sha("".join(s for _, s in path + top)), seen, seen == root))
     return out
+
+
+def best_matches(docs, items, k):
+    """docs and items: (id, text). Returns (item_id, rank, doc_id, score)."""
+    terms = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(FOLD))
+    counted = [(doc_id, Counter(terms(text))) for doc_id, text in docs]
+    counted = [(doc_id, c, c.total()) for doc_id, c in counted if c]
+    n_docs, n_terms, df = len(counted), sum(n for *_, n in counted), Counter(t for _, c, _ in counted for t in c)
+    asked = defaultdict(set)
+    for item_id, text in items:
+        asked[item_id].update(terms(text))
+    out = []
+    for item_id, words in asked.items():
+        scores = []
+        for doc_id, c, n in counted:
+            m = 10 + 90 * n * n_docs // n_terms
+            score = sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[w] + 1))) * (10**9 * c[w] // (1000 * c[w] + 8 * m)) for w in words if w in c)
+            scores.append((-score, doc_id is None, doc_id))
+        best = [s for s in sorted(scores, key=lambda s: (s[0], s[1], s[2] or 0)) if s[0] < 0][:k]
+        out += [(item_id, rank, doc_id, -score) for rank, (score, _, doc_id) in enumerate(best, 1)]
+    return out

@@ -116,3 +116,13 @@ def test_languages(spark):
     assert np.mean([d == text for d, _, text in docs]) > 0.95
     pages = rows(Q.page_languages(spark, folder), "declared", "lang")
     assert np.mean([d == lang for d, lang in pages]) > 0.98
+
+
+def test_matching_documents(spark, folder):
+    items = rows(Q.table(spark, folder, "benchmark"), "item_id", "text")
+    same(rows(Q.matching_documents(spark, folder)), plain.best_matches(documents(spark, folder), items, 10))
+
+
+def test_document_proofs(spark, folder):
+    docs = rows(Q.table(spark, folder, "documents"), "doc_id", "source", "lang", "n_chars", "text")
+    same(rows(Q.document_proofs(spark, folder)), plain.merkle_proofs(docs))
