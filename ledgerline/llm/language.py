@@ -16,7 +16,8 @@ The triple model knows every language that labels a row. It is fitted on a
 bounded sample of each one's rows; the counts of hosts cover all rows.
 
 Odd input: a text without letters, or null, is ``und``. Unknown or missing
-declarations and addresses are no evidence. Repeated rows count repeatedly.
+declarations and addresses are no evidence. Repeated rows count repeatedly. If
+no row is labelled, no language is known and every text is ``und``.
 """
 
 from __future__ import annotations
@@ -154,16 +155,16 @@ def identify_languages(
     seen, out, prior = (unused(rows, x) for x in ("_likelihood", "language", "_prior"))
     scored = in_small_batches(rows).withColumn(seen, likelihood(F.col(text)))
     evidence = F.transform(seen, lambda x: x * trust_text)
-    if host:
+    if host and known:
         by_text = best(F.col(seen))["lang"]
         priors = host_priors(scored.select(F.col(host).alias("host"), by_text.alias("text_lang")), known)
         priors = priors.select(F.col("host").alias(f"{prior}_host"), F.array_append("prior", F.lit(float(np.log(0.01)))).alias(prior))
         scored = scored.join(priors, F.col(host) == F.col(f"{prior}_host"), "left")
         evidence = F.zip_with(evidence, F.coalesce(prior, F.array_repeat(F.lit(0.0), len(known) + 1)), lambda a, b: a + b)
-    if declared:
+    if declared and known:
         said = F.substring(lower_ascii(F.trim(declared)), 1, 2)
         right, wrong = float(np.log(trust_declared)), float(np.log((1 - trust_declared) / len(known)))
-        usable = said.isin(*known) if known else F.lit(False)
+        usable = said.isin(*known)
         evidence = F.zip_with(evidence, candidates, lambda a, x: a + F.when(usable, F.when(said == x, right).otherwise(wrong)).otherwise(0.0))
     weighed = unused(rows, "_evidence")
     scored = scored.withColumn(weighed, evidence)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import byte_bpe, chat, decontaminate, language, lexical_search, line_dedup, merkle, neighbours, ngram_join, personal_data, token_store, toxicity, url_filter
-from ledgerline.llm.tables import saved, ship_package
+from ledgerline.llm.tables import saved, ship_package, unused
 from ledgerline.session import new_run_dir
 
 URL_RULES = [
@@ -43,17 +43,20 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def _made_from() -> Column:
+    """The number of the document that a page was made from; the page's URL ends in it."""
+    return F.try_to_number(F.regexp_extract(url_filter.url_path(F.col("url")), r"/([0-9]{1,18})(?:\.\w+)?/?$", 1), F.lit("9" * 18)).cast("long")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's URL.
 
-    A page's URL ends in the number of the document that was made from it, which
-    connects it to the labels. A page is bad if that document is toxic or of low
-    quality.
+    Labels reach a page through the document it was made from. A page is bad if
+    that document is toxic or of low quality.
     """
     pages, labels = table(spark, folder, "pages"), table(spark, folder, "labels")
-    made = F.try_to_number(F.regexp_extract(url_filter.url_path(F.col("url")), r"/([0-9]{1,18})(?:\.\w+)?/?$", 1), F.lit("9" * 18)).cast("long")
     bad = labels.select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
-    labelled = pages.select("url", made.alias("made")).join(bad, F.col("made") == F.col("doc_id")).select("url", "bad")
+    labelled = pages.select("url", _made_from().alias("made")).join(bad, F.col("made") == F.col("doc_id")).select("url", "bad")
     return url_filter.judge_urls(pages, URL_RULES, url_filter.mine_url_rules(labelled))
 
 
@@ -64,18 +67,36 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
     return kept.select("doc_id", "n_lines", F.col(dropped).alias("n_dropped"), _sha256(F.coalesce("text", F.lit(""))).alias("kept_sha256"))
 
 
+def identified_documents(spark: SparkSession, folder: str, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with their language, by their text and by the markup and address of the page made from them, if any.
+
+    The struct column that ``identify_languages`` adds has ``declared`` and ``host`` too.
+    """
+    pages = table(spark, folder, "pages").select("page_id", _made_from().alias("made"), language.declared_language(F.col("html")).alias("declared"), _host())
+    made, seen = unused(docs, "_made"), unused(docs, "_page")
+    first = pages.where("made is not null").groupBy(F.col("made").alias(made)).agg(F.min_by(F.struct("declared", "host"), "page_id").alias(seen))
+    rows = docs.join(first, F.col("doc_id") == F.col(made), "left")
+    declared, host = unused(docs, "_declared"), unused(docs, "_host")
+    rows = rows.withColumns({declared: F.col(f"{seen}.declared"), host: F.col(f"{seen}.host")})
+    named, found = language.identify_languages(rows, language.fit_triple_model(docs), declared=declared, host=host)
+    return named.withColumn(found, F.col(found).withField("declared", F.col(declared)).withField("host", F.col(host))).select(*docs.columns, found), found
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's language by its text, its declared language and its source."""
-    docs = table(spark, folder, "documents")
-    named, found = language.identify_languages(docs, language.fit_triple_model(docs), declared="lang", host="source")
-    return named.select("doc_id", F.col("lang").alias("declared"), f"{found}.*")
+    """Every document's language by its text and its page."""
+    named, found = identified_documents(spark, folder, table(spark, folder, "documents"))
+    return named.select("doc_id", f"{found}.*")
+
+
+def _host() -> Column:
+    return F.nullif(url_filter.url_host(F.col("url")), F.lit("")).alias("host")
 
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's language by its text, its markup and its address."""
     pages = table(spark, folder, "pages").select(
         "page_id", language.page_text(F.col("html")).alias("text"), language.declared_language(F.col("html")).alias("declared"),
-        F.nullif(url_filter.url_host(F.col("url")), F.lit("")).alias("host"),
+        _host(),
     )
     model = language.fit_triple_model(table(spark, folder, "documents"))
     named, found = language.identify_languages(pages, model, declared="declared", host="host")

@@ -110,10 +110,13 @@ def test_chat_transcripts(spark, folder):
 
 def test_languages(spark):
     folder = data_dir("sf0.01")
-    docs = rows(Q.document_languages(spark, folder), "declared", "lang", "text_lang")
-    assert len(docs) == Q.table(spark, folder, "documents").count()
-    assert np.mean([d == lang for d, lang, _ in docs]) > 0.98
-    assert np.mean([d == text for d, _, text in docs]) > 0.95
+    labels = dict(rows(Q.table(spark, folder, "documents"), "doc_id", "lang"))
+    docs = rows(Q.document_languages(spark, folder), "doc_id", "lang", "text_lang", "declared")
+    assert len(docs) == len(labels)
+    assert np.mean([labels[d] == lang for d, lang, *_ in docs]) > 0.95
+    assert np.mean([labels[d] == text for d, _, text, _ in docs]) > 0.95
+    paged = [(labels[d] == lang) for d, lang, _, declared in docs if declared]
+    assert len(paged) > 50 and np.mean(paged) > 0.98
     pages = rows(Q.page_languages(spark, folder), "declared", "lang")
     assert np.mean([d == lang for d, lang in pages]) > 0.98
 
