@@ -1,7 +1,9 @@
 """Encoding texts piece by piece, remembering what each piece became.
 
-Most words of a collection are repeats. A worker process keeps the token ids of
-the pieces it has met, over all batches and tasks it runs, up to a limit.
+Most words of a collection are repeats, but about half of the different ones
+occur once. A worker process keeps the token ids of the pieces it has met, over
+all batches and tasks it runs. When the memory is full, pieces that are met again
+stay and the others are forgotten.
 """
 
 from __future__ import annotations
@@ -15,14 +17,17 @@ class PieceMemo:
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]], limit: int = 200_000):
         self.split, self.encode, self.limit = split, encode, limit
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """The token ids of every text; a null text has none."""
         pieces = [self.split(t) if t else [] for t in texts]
-        met = set().union(*pieces)
-        new = list(met - self.known.keys())
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = list(met)
+        new = set().union(*pieces) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((p, self.older[p]) for p in again)
+        new = list(new - again)
         self.known.update(zip(new, self.encode(new)))
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        ids = [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        if len(self.known) > self.limit:
+            self.known, self.older = {}, self.known
+        return ids

@@ -6,11 +6,12 @@ fragments (vertical partitioning).
 
 1. The global order is that of the n-grams' hashes. How many n-grams two linked
    documents of at most a given size can differ in is known; the order is cut
-   into about twice as many fragments, so a linked pair has equal ones. Each set
-   is entered by its rarest fragments, one more than it can differ in: those
-   still have an equal one, while unrelated documents with a common phrase don't
-   meet. Equal fragments join by their hash. Sizes are handled in levels, and a
-   set is entered in each level where it may have a partner.
+   into half as many fragments again, so a linked pair has equal ones. Each set
+   is entered by one fragment more than it can differ in, those first that no
+   other set has: linked pairs still have an equal one among them, while unrelated
+   documents with a common passage don't meet. Equal fragments join by their hash.
+   Sizes are handled in levels, and a set is entered in each level where it may
+   have a partner.
 2. Documents that share fragments, directly or by way of others, form a
    cluster. A cluster is cut into blocks; every two blocks meet in one task,
    which counts the overlaps fragment after fragment, sums them per pair and
@@ -32,7 +33,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +43,6 @@ from ledgerline.llm.words import SPACED, Words, hash_words, long_lists, mix, row
 
 BLOCK_NGRAMS, BLOCK_SETS = 1 << 21, 1 << 10  # in a block of documents; two are compared at once
 FRAGMENT_NGRAMS = 1 << 18  # n-grams of two blocks in a fragment, about
-BUCKETS = 1 << 22  # of fragments that are counted together
 MATRIX_COLUMNS = 2048  # different n-grams counted at a time
 _SETS = "doc_id long, text_key long, n_shingles long, set_id long, level int, here array<long>, above array<long>"
 
@@ -70,7 +69,7 @@ class Levels:
 
     def fragments(self, level: np.ndarray) -> np.ndarray:
         most = self.differences(self.largest(level), self.largest(level))
-        return np.where(most > 0, 2 * most + 2, 0)
+        return np.where(most > 0, most + 2 + most // 2, 0)
 
 
 def distinct_ngrams(words: Words, size: int) -> Words:
@@ -85,14 +84,16 @@ def distinct_ngrams(words: Words, size: int) -> Words:
     return Words(h[new], np.concatenate([[0], np.cumsum(new)])[bounds])
 
 
-def fragment_hashes(sets: Words, level: np.ndarray, levels: Levels, common: np.ndarray | None = None) -> Words:
-    """A hash of each set's rarest fragments on its given level; of all without ``common``.
+def fragment_hashes(sets: Words, level: np.ndarray, levels: Levels, shared: KeyFilter | None = None) -> Words:
+    """The hashes of each set's fragments on its given level.
 
     A pair is found if one of its sets fills more fragments than the pair can
-    differ in. The few sets that don't also enter their n-grams one by one. The
-    rarest fragment that a pair shares is among those of both sets: the rarer ones
-    of a set are in that set only, and no more than the pair can differ in.
-    Whatever ``common`` says, both sets order their fragments alike.
+    differ in. The few sets that don't also enter their n-grams one by one.
+
+    With ``shared``, the fragments that several sets may have, only some of these
+    are returned. All sets put their fragments in one order, the others first. Up
+    to the first one that a linked pair has in common, each set has no more than
+    the pair can differ in. So one more than that are enough.
     """
     sizes, h = sets.counts, sets.hashes
     count = levels.fragments(level)
@@ -109,17 +110,19 @@ def fragment_hashes(sets: Words, level: np.ndarray, levels: Levels, common: np.n
     partner = np.minimum(levels.largest(level), sizes * 100 // levels.percent)
     most = levels.differences(sizes, partner)
     weak = np.bincount(of, minlength=len(sets)) <= most
-    if common is not None:
-        order = np.lexsort((out, common[(out & np.uint64(BUCKETS - 1)).astype(np.int64)], of))
-        out, of = out[order], of[order]
-        kept = np.arange(len(of)) - np.searchsorted(of, of) <= most[of]
-        out, of = out[kept], of[kept]
     if weak[owner].any():
         single = weak[owner]
         out = np.concatenate([out, mix(h[single] ^ ~tag[owner[single]])])
         of = np.concatenate([of, owner[single]])
         order = np.argsort(of, kind="stable")
         out, of = out[order], of[order]
+    if shared is not None:
+        others = shared.may_have(out)
+        order = np.lexsort((out, others, of))
+        out, of, others = out[order], of[order], others[order]
+        place = np.arange(len(of)) - np.searchsorted(of, of)
+        kept = others & (weak[of] | (place <= most[of]))
+        out, of = out[kept], of[kept]
     return Words(out, np.searchsorted(of, np.arange(len(sets) + 1)))
 
 
@@ -129,60 +132,26 @@ def set_ids(sets: Words) -> np.ndarray:
     return np.where(sets.counts > 0, mix(sums[sets.bounds[1:]] - sums[sets.bounds[:-1]] + sets.counts.astype(np.uint64)), 0)
 
 
-def _own_and_next(sets: Words, levels: Levels, common: np.ndarray | None = None) -> tuple[np.ndarray, Words, Words]:
-    """Each set's level, and its fragments there and on the next level if it may have a partner in it."""
-    level = levels.of(np.maximum(sets.counts, 1))
-    higher = levels.of(np.maximum(sets.counts * 100 // levels.percent, 1)) > level
-    return level, fragment_hashes(sets, level, levels, common), fragment_hashes(_only(sets, higher), level + 1, levels, common)
-
-
-def common_fragments(docs: DataFrame, size: int, percent: int) -> np.ndarray:
-    """About how common fragments are, by the last bits of their hashes: the logarithm of a count.
-
-    A task reports only what it meets often, so the table costs little at any size of ``docs``.
-    """
-    levels = Levels(percent)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met, rows = np.zeros(BUCKETS, np.int32), 0
-        for batch in (part for whole in batches for part in row_slices(whole, "text")):
-            sets, rows = distinct_ngrams(hash_words(batch["text"], SPACED), size), rows + batch.num_rows
-            for found in _own_and_next(sets, levels)[1:]:
-                np.add.at(met, (found.hashes & np.uint64(BUCKETS - 1)).astype(np.int64), 1)
-        often = np.flatnonzero(met >= max(4, rows // 500))
-        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(met[often].astype(np.int64))], ["bucket", "n"])
-
-    found = in_small_batches(docs).select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    common = np.zeros(BUCKETS, np.uint8)  # the most rows that can come
-    common[found["bucket"]] = np.log2(found["n"].to_numpy(float) + 1)
-    return common
-
-
-def ngram_sets(docs: DataFrame, size: int, percent: int, common: Broadcast | None = None, shared: KeyFilter | None = None) -> DataFrame:
-    """Each document's set by its hash and size.
-
-    With ``common`` also the hashes of its fragments; with ``shared``, of those that may be in it.
-    """
+def ngram_sets(docs: DataFrame, size: int, percent: int, fragments: bool = False, shared: KeyFilter | None = None) -> DataFrame:
+    """Each document's set by its hash and size; with ``fragments`` also the hashes of those, here and on the next level."""
     levels = Levels(percent)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in row_slices(whole, "text")):
             sets = distinct_ngrams(hash_words(batch["text"], SPACED), size)
-            level, *entered = _own_and_next(sets if common else _only(sets, np.zeros(len(sets), bool)), levels, common and common.value)
-            if shared is not None:
-                entered = [_chosen(x, shared.may_have(x.hashes)) for x in entered]
-            columns = [batch["doc_id"], batch["text_key"], sets.counts, set_ids(sets).view(np.int64), level.astype(np.int32)]
-            columns += [long_lists(x.hashes, x.bounds) for x in entered]
+            n = sets.counts
+            level = levels.of(np.maximum(n, 1))
+            higher = levels.of(np.maximum(n * 100 // percent, 1)) > level
+            here = fragment_hashes(_only(sets, np.full(len(n), fragments)), level, levels, shared)
+            above = fragment_hashes(_only(sets, higher & fragments), level + 1, levels, shared)
+            columns = [batch["doc_id"], batch["text_key"], n, set_ids(sets).view(np.int64), level.astype(np.int32)]
+            columns += [long_lists(x.hashes, x.bounds) for x in (here, above)]
             names = [c.split()[0] for c in _SETS.split(", ")]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
     return in_small_batches(docs).select("doc_id", text_key(F.col("text")).alias("text_key"), "text").mapInArrow(read, _SETS)
 
 
-def _chosen(lists: Words, keep: np.ndarray) -> Words:
-    return Words(lists.hashes[keep], np.concatenate([[0], np.cumsum(keep)])[lists.bounds])
-
-
 def _only(sets: Words, chosen: np.ndarray) -> Words:
     kept = np.where(chosen, sets.counts, 0)
     return Words(sets.hashes[np.repeat(chosen, sets.counts)], np.concatenate([[0], np.cumsum(kept)]))
@@ -227,27 +196,28 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return out
 
 
-def clusters(docs: DataFrame, size: int, percent: int, common: Broadcast) -> DataFrame:
-    """Return ``set_id, level, cluster``: sets that share fragments, directly or through others."""
+def clusters(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Return ``set_id, level, cluster``: sets that meet in a fragment, directly or through others."""
     own, next_ = F.struct("level", F.col("here").alias("f")), F.struct((F.col("level") + 1).alias("level"), F.col("above").alias("f"))
 
     def entries(shared: KeyFilter | None = None) -> DataFrame:
         # Fragment hashes take more room than texts; they are worked out again where they are needed.
-        entered = ngram_sets(docs, size, percent, common, shared).where("set_id != 0").select("set_id", F.explode(F.array(own, next_)).alias("e"))
+        entered = ngram_sets(docs, size, percent, True, shared).where("set_id != 0").select("set_id", F.explode(F.array(own, next_)).alias("e"))
         return entered.select(F.xxhash64("set_id", "e.level").alias("entry"), "set_id", "e.level", F.explode("e.f").alias("fragment"))
 
-    shared = entries().groupBy("fragment").agg(F.min("entry").alias("a"), F.max("entry").alias("b")).where("a != b")
-    shared = saved(shared.select("fragment", "a"), "shared-fragments")
-    met = entries(KeyFilter(shared.select("fragment"))).join(shared, "fragment")
+    several = lambda met: met.groupBy("fragment").agg(F.min("entry").alias("a"), F.max("entry").alias("b")).where("a != b")
+    shared = KeyFilter(saved(several(entries()).select("fragment"), "shared-fragments"))
+    entered = saved(entries(shared).distinct(), "entered-fragments")
+    met = entered.join(several(entered).select("fragment", "a"), "fragment")
     met = saved(met.select("entry", "set_id", "level", "a").distinct(), "met-sets")
     named = connected_components(met.select("a", F.col("entry").alias("b")))
     return met.select("entry", "set_id", "level").distinct().join(named, F.col("entry") == F.col("node")).select("set_id", "level", F.col("component").alias("cluster"))
 
 
-def ngram_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, common: Broadcast) -> DataFrame:
+def ngram_links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` between the ids of similar, different sets; enough to connect them."""
     levels = Levels(percent)
-    members = saved(clusters(docs, size, percent, common), "clusters")
+    members = saved(clusters(docs, size, percent), "clusters")
     # A block holds fewer documents the larger they are.
     per_block = F.greatest(F.lit(1), F.floor(F.lit(BLOCK_NGRAMS) / F.element_at(F.array(*[F.lit(int(x)) for x in levels.starts[1:]]), F.col("level") + 1)))
     blocks = members.groupBy("cluster").agg(F.count("*").alias("n"), F.max(F.least(per_block, F.lit(BLOCK_SETS))).alias("most"))
@@ -296,9 +266,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     if not 67 <= percent <= 100:
         raise ValueError("percent must lie between 67 and 100")
-    common = docs.sparkSession.sparkContext.broadcast(common_fragments(docs, size, percent))  # BUCKETS bytes
     sets = saved(ngram_sets(docs, size, percent).select("doc_id", "text_key", "n_shingles", "set_id"), "ngram-sets")
-    linked = connected_components(saved(ngram_links(docs, sets, size, percent, common), "ngram-links"))
+    linked = connected_components(saved(ngram_links(docs, sets, size, percent), "ngram-links"))
     known = sets.join(linked, F.col("set_id") == F.col("node"), "left")
     known = known.withColumn("group_id", F.coalesce("component", "set_id"))
     least = saved(known.where("group_id != 0").groupBy("group_id").agg(F.min("doc_id").alias("least")), "components")

@@ -61,10 +61,10 @@ def test_overlaps_are_summed_over_fragments(monkeypatch):
     assert {frozenset(p) for p in linked_pairs(sets, 90)} == {frozenset((0, 1))}  # 95 of 105; the next pair shares 90 of 110
 
 
-def test_common_phrases_don_t_bring_unrelated_texts_together(spark):
+def test_common_passages_don_t_bring_unrelated_texts_together(spark):
     rng = random.Random(4)
-    phrases = [" ".join(f"p{i}x{k}" for k in range(7)) for i in range(10)]
+    passages = [" ".join(f"p{i}x{k}" for k in range(7)) for i in range(10)]
     words = lambda: " ".join(f"w{rng.randrange(10**7)}" for _ in range(30))
-    docs = spark.createDataFrame([(i, f"{words()} {rng.choice(phrases)} {words()}") for i in range(4000)], "doc_id long, text string")
-    common = spark.sparkContext.broadcast(ngram_join.common_fragments(docs, 5, 80))
-    assert ngram_join.clusters(docs, 5, 80, common).count() < 100
+    docs = [(i, f"{words()} {rng.choice(passages)} {words()}") for i in range(4000)]
+    docs += [(5000 + i, f"{docs[i][1]} more") for i in range(5)]
+    assert ngram_join.clusters(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80).select("set_id").distinct().count() == 10

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 from ledgerline.llm import token_store
 from ledgerline.llm.queries import stored_token_ids, vocabulary
 from ledgerline.llm.token_store import PerfectHash, TokenStore, read_token_store, write_token_store
+from ledgerline.llm.word_tokens import WordTokens
 
 
 def test_perfect_hash_numbers_each_key_once():
@@ -52,3 +53,15 @@ def test_stored_ids_are_found_through_the_index(spark, scratch_dir, monkeypatch)
 
     monkeypatch.setattr(token_store, "write_token_store", write_damaged)
     assert stored_token_ids(spark, scratch_dir).where("doc_id is not null").count() < 51
+
+
+def test_same_ids_as_the_library(monkeypatch):
+    path = vocabulary("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    tokens = WordTokens(path)
+    monkeypatch.setattr(tokens.memo, "limit", 3)  # forgets, and meets words again
+    texts = ["A, b. c.. d., e_. f", "ΑΣ ΌΣΟΣ. σς", "İzmir i̇ K Å ŉ ß ẞ ª ǅ 하 ét", "don't x2 <|endoftext|>, a.\nB,\tc", "", None, "A, b. c.. Élan élan."]
+    for _ in range(2):
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.encode(texts)]
+        assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
