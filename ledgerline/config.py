@@ -26,6 +26,8 @@ class ReportConfig:
     working_weekdays: weekday numbers counted as working days, Monday = 0.
     base_scenario: the scenario whose prices, rates and costs drive actuals.
     report_date: default date of the day and month-to-date reports.
+    stored_fact: a daily fact written earlier; reports read it and leave visits
+        and bookings alone. It must be current and have the same settings.
     """
 
     fiscal_years: tuple[int, ...] = (2024, 2025)
@@ -35,6 +37,7 @@ class ReportConfig:
     core_service: str = CORE_SERVICE
     base_scenario: str = "base"
     report_date: dt.date = dt.date(2025, 9, 15)
+    stored_fact: str | None = None
     margin_target_pct: float = 30.0
     green_gm_pct: float = 95.0
     orange_gm_pct: float = 90.0

@@ -37,6 +37,21 @@ def centre_pnl(fact: DataFrame, costs: DataFrame) -> DataFrame:
     ).orderBy(F.col("annual_rev").desc(), F.col("ctr_id").asc(), F.col("fiscal_year").asc())
 
 
+def service_pnl(fact: DataFrame, costs: DataFrame, services: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Profit per fiscal year, centre and service; a centre's fixed cost is shared out by its bookings.
+
+    A centre that sold nothing in a year charges all services alike.
+    """
+    sums = [F.sum(c).alias(c) for s in cfg.services for c in (s, f"{s}_rev")]
+    yearly = fact.groupBy("fiscal_year", "ctr_id").agg(*sums).join(costs.select("ctr_id", "annual_cost"), "ctr_id")
+    each = [F.struct(F.lit(s).alias("service"), F.col(s).cast("bigint").alias("bookings"), F.col(f"{s}_rev").cast(D).alias("revenue")) for s in cfg.services]
+    sold = sum((F.col(s) for s in cfg.services), F.lit(0)).alias("sold")
+    long = yearly.select("fiscal_year", "ctr_id", "annual_cost", sold, F.inline(F.array(*each))).join(services.select("service"), "service")
+    share = F.when(F.col("sold") == 0, 1 / services.agg(F.count("*")).scalar()).otherwise(F.try_divide(F.col("bookings"), F.col("sold")))
+    out = long.withColumn("cost", F.col("annual_cost").cast("double") * share).withColumn("gp", F.col("revenue").cast("double") - F.col("cost"))
+    return out.select("fiscal_year", "ctr_id", "service", "bookings", "revenue", "cost", "gp", margin_pct("gp", "revenue").alias("gm"))
+
+
 def total_annual_cost(costs: DataFrame) -> F.Column:
     """Sum of annual_cost over all centres, as a scalar subquery (nulls left out)."""
     return costs.agg(F.sum("annual_cost").cast(D)).scalar()

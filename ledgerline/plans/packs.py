@@ -28,6 +28,19 @@ def store_fact(fact: DataFrame, path: str, cfg: ReportConfig) -> DataFrame:
     return fact.sparkSession.read.schema(fact.schema).parquet(path).select(*fact_ops.fact_columns(cfg))
 
 
+def stored_or_built_fact(tables: Tables, cfg: ReportConfig, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """The fact that ``cfg`` names, or else one built from raw records; with ``days``, only from the first to the last."""
+    built = fact_ops.daily_fact(tables, cfg, days)
+    if cfg.stored_fact is None:
+        return built
+    fact = built.sparkSession.read.schema(built.schema).parquet(cfg.stored_fact).select(*fact_ops.fact_columns(cfg))
+    fact = fact.where(F.col("fiscal_year").isin(*cfg.fiscal_years))
+    if days:
+        years = [d.year - (d.month < cfg.fiscal_start_month) for d in days]  # partitions of the stored fact
+        fact = fact.where(F.col("fiscal_year").between(*years) & F.col("date").between(F.lit(days[0]), F.lit(days[1])))
+    return fact
+
+
 def write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each report to ``out_dir/<name>`` and return (report, rows) per report."""
     rows = []
@@ -43,12 +56,15 @@ class PackInputs:
 
     ``days`` (first, last) narrows the stored fact to the rows the pack reads
     (a day or a month-to-date slice); only records that can affect those days
-    are read.
+    are read. A fact that ``cfg`` names is used as it is.
     """
 
     def __init__(self, spark: SparkSession, tables: Tables, out_dir: str, cfg: ReportConfig, days=None):
         self.spark, self.tables, self.cfg = spark, tables, cfg
-        self.fact = store_fact(fact_ops.daily_fact(tables, cfg, days), f"{out_dir}/_fact", cfg)
+        if cfg.stored_fact is None:
+            store_fact(fact_ops.daily_fact(tables, cfg, days), f"{out_dir}/_fact", cfg)
+            cfg = cfg.with_(stored_fact=f"{out_dir}/_fact")
+        self.fact = stored_or_built_fact(tables, cfg, days)
         self.costs = fact_ops.centre_costs(tables.centres, tables.scenarios, cfg)
         self.prices = fact_ops.unit_prices(tables.scenarios, tables.scenario_rates)
 
@@ -149,3 +165,49 @@ def operational_report_pack(spark, data_dir: str, cfg: ReportConfig | None = Non
     """Operational page: productivity ratios, margin bands, conversion, service shares."""
     return _run(spark, data_dir, cfg, out_dir, "operational_report_pack", operational_reports)
 
+
+#: The column that adds up to the revenue of a report; key figures, bands and rates have none.
+REVENUE_COLUMN = {
+    "monthly_by_centre": "total_rev", "monthly_totals": "total_rev", "centre_pnl": "annual_rev", "day_by_centre": "total_rev",
+    "quarterly_by_centre": "total_rev", "quarter_matrix": "total", "key_insights": None, "margin_bands": None, "conversion_vs_target": None,
+}
+
+
+def control_total(report: str, written: DataFrame) -> tuple[int, object]:
+    """The rows of a written report and its revenue, without total rows."""
+    column = REVENUE_COLUMN.get(report, "revenue")
+    sold = F.lit(None) if column is None else F.col(column)
+    if report == "quarterly_pnl":
+        sold = F.when(F.col("period") != "FY Total", sold)
+    total = F.lit(None) if column is None else F.coalesce(F.sum(sold), F.lit(0))
+    return tuple(written.agg(F.count("*"), total.cast("decimal(38,2)")).first())
+
+
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, out_dir: str | None = None,
+    d: dt.date | None = None, stored: str | None = None,
+) -> DataFrame:
+    """Refresh every page: store the fact and the costs once and write all reports from them.
+
+    Returns a row for each report with its page, rows and revenue, taken from the
+    written table, so pages can be checked against each other. ``stored`` names the
+    output folder of an earlier refresh, whose fact and costs serve another date.
+    """
+    c, out = cfg or DEFAULT_CONFIG, out_dir or new_run_dir(spark, "dashboard_refresh")
+    day, tables = d or c.report_date, Tables.from_dir(spark, data_dir)
+    if stored is None:
+        stored = out
+        store_fact(fact_ops.daily_fact(tables, c), f"{out}/_fact", c)
+        fact_ops.centre_costs(tables.centres, tables.scenarios, c).write.parquet(f"{out}/_costs")
+    inputs = PackInputs(spark, tables, out, c.with_(stored_fact=f"{stored}/_fact"))
+    inputs.costs = spark.read.schema(inputs.costs.schema).parquet(f"{stored}/_costs")
+    pages = {
+        "executive": executive_reports(inputs), "day": day_reports(inputs, day), "mtd": mtd_reports(inputs, day),
+        "quarterly": quarterly_reports(inputs), "operational": operational_reports(inputs),
+    }
+    rows = []
+    for page, reports in pages.items():
+        for name, report in reports.items():
+            report.write.parquet(f"{out}/{name}")
+            rows.append((page, name, *control_total(name, spark.read.schema(report.schema).parquet(f"{out}/{name}"))))
+    return spark.createDataFrame(rows, "page string, report string, rows bigint, revenue decimal(38,2)")

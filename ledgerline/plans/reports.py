@@ -29,7 +29,7 @@ from ledgerline.operators import (
 from ledgerline.operators import fact as fact_ops
 from ledgerline.operators.calendar import centre_day_grid as _grid
 from ledgerline.operators.calendar import fiscal_periods as _fiscal_periods
-from ledgerline.operators.calendar import workday_calendar as _workday_calendar
+from ledgerline.plans.packs import stored_or_built_fact
 from ledgerline.sources.tables import Tables
 
 
@@ -50,7 +50,7 @@ class Dataset:
     @property
     def fact(self) -> DataFrame:
         if self._fact is None:
-            self._fact = fact_ops.daily_fact(self.tables, self.cfg, self.days)
+            self._fact = stored_or_built_fact(self.tables, self.cfg, self.days)
         return self._fact
 
     @property
@@ -85,10 +85,6 @@ def _mtd_ds(spark: SparkSession, data_dir: str, cfg: ReportConfig | None, d: dt.
 # ---------------------------------------------------------------- calendar
 
 
-def workday_calendar(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
-    return _workday_calendar(spark, cfg or DEFAULT_CONFIG)
-
-
 def centre_day_grid(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
     d = _ds(spark, data_dir, cfg)
     return _grid(d.tables.centres, d.cfg)
@@ -157,6 +153,11 @@ def margin_bands(
     return profitability.margin_bands(eff, d.cfg, green, orange)
 
 
+def service_pnl(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
+    d = _ds(spark, data_dir, cfg)
+    return profitability.service_pnl(d.fact, d.costs, d.tables.services, d.cfg)
+
+
 def key_insights(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None) -> DataFrame:
     d = _ds(spark, data_dir, cfg)
     pnl = profitability.centre_pnl(d.fact, d.costs)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.config import ReportConfig
-from ledgerline.operators import daily, profitability, revenue, services
+from ledgerline.operators import daily, profitability, revenue, scenarios, services
 from ledgerline.operators.fact import centre_costs, unit_prices
 
 from . import fixtures as fx
@@ -150,3 +151,78 @@ def test_slices_on_a_sunday(hand):
     assert daily.mtd_slice(fact, sunday).count() == 4
     assert daily.day_kpis(fact, sunday, CFG).count() == 0
     assert daily.mtd_kpis(fact, dt.date(2025, 8, 31)).count() == 0
+
+
+def test_monthly_revenue(hand):
+    months = revenue.monthly_by_centre(hand[0])
+    rows = [(r.year, r.month_num, r.ctr_id, int(r.total_rev)) for r in months.collect()]
+    assert rows == [(2025, 6, "A", 666_000), (2025, 9, "A", 2_119_500), (2025, 9, "B", 1_986_000), (2026, 1, "A", 972_000)]
+    assert [(r.month_lbl, int(r.total_rev)) for r in revenue.monthly_totals(hand[0]).collect()] == [("Jun-25", 666_000), ("Sep-25", 4_105_500), ("Jan-26", 972_000)]
+    assert [int(r.total_rev) for r in revenue.centre_monthly_series(months, "A").collect()] == [666_000, 2_119_500, 972_000]
+
+
+def test_date_coverage(hand):
+    idle = hand[0].where("date = '2025-09-02'").withColumn("date", F.lit(dt.date(2026, 3, 31))).withColumn("walk_ins", F.lit(0).cast("bigint"))
+    (r,) = daily.date_coverage(hand[0].union(idle), CFG).collect()
+    assert (r.first_date, r.last_date, r.days) == (dt.date(2025, 6, 30), dt.date(2026, 3, 31), 8)
+    assert (r.active_first, r.active_last) == (dt.date(2025, 6, 30), dt.date(2026, 1, 2))
+
+
+def test_efficiency_and_bands(hand):
+    fact, costs, _, _ = hand
+    eff = profitability.centre_efficiency(profitability.centre_totals(fact), costs)
+    a, b = sorted(eff.collect(), key=lambda r: r.ctr_id)
+    assert (a.cost_sq, a.rev_sq, a.rev_mbr, a.rev_day) == (2415.0, 939.375, 626_250.0, 751_500.0)
+    assert (b.cost_sq, b.rev_sq, b.rev_mbr, b.rev_day) == (9240.0, 3972.0, 331_000.0, 496_500.0)
+    assert (a.cost_pct, a.rev_wi, b.rev_wi) == pytest.approx((257.0858, 68_318.1818, 46_186.0465), abs=1e-4)
+    bands = lambda green, orange: {r.ctr_id: r.band for r in profitability.margin_bands(eff, CFG, green, orange).collect()}
+    assert bands(-140, -160) == {"A": "orange", "B": "green"}  # margins of -157.1 and -132.6
+    assert bands(-100, -140) == {"A": "red", "B": "orange"}
+
+
+def test_service_pnl(hand):
+    fact, costs, _, svc = hand
+    idle = fact.where("ctr_id = 'B' and total_rev = 0").withColumn("ctr_id", F.lit("C"))
+    rows = {(r.ctr_id, r.service): r for r in profitability.service_pnl(fact.union(idle), costs, svc, CFG).collect()}
+    assert len(rows) == 15
+    a = rows["A", "sa"]  # 17 of 83 bookings bear 9,660,000
+    assert (a.bookings, int(a.revenue)) == (17, 2_550_000)
+    assert (a.cost, a.gp, a.gm) == pytest.approx((1_978_554.2169, 571_445.7831, 22.4096), abs=1e-4)
+    c = rows["C", "l1"]
+    assert (c.bookings, c.revenue, c.cost, c.gm) == (0, 0, pytest.approx(4_764_000 / 5), None)
+
+
+@pytest.fixture(scope="module")
+def plans(spark):
+    """The base scenario, and one with a lower ticket that sells the core service twice as well."""
+    base, rates = fx.scenarios(spark), fx.scenario_rates(spark)
+    bold = base.withColumn("scenario_id", F.lit("bold")).withColumn("ticket_size", F.lit(100_000).cast(base.schema["ticket_size"].dataType))
+    doubled = F.when(F.col("service") == "sa", F.col("conversion_rate") * 2).otherwise(F.col("conversion_rate"))
+    bold_rates = rates.withColumn("scenario_id", F.lit("bold")).withColumn("conversion_rate", doubled.cast(rates.schema["conversion_rate"].dataType))
+    return base.union(bold), rates.union(bold_rates)
+
+
+def test_scenario_pnl(hand, plans):
+    got = {(r.scenario_id, r.ctr_id): (int(r.revenue), int(r.gp)) for r in scenarios.scenario_pnl(hand[0], *plans, CFG).collect()}
+    assert got == {
+        ("base", "A"): (3_757_500, -5_902_500), ("base", "B"): (1_986_000, -2_634_000),
+        ("bold", "A"): (4_205_000, -5_455_000), ("bold", "B"): (2_224_000, -2_396_000),
+    }
+
+
+def test_price_services(hand, plans):
+    rows = {(r.scenario_id, r.date, r.ctr_id): r for r in scenarios.price_services(hand[0], *plans, CFG).collect()}
+    assert len(rows) == 16  # B sold nothing on 2 September
+    r = rows["bold", D, "A"]
+    assert [int(x) for x in (r.sa_rev, r.fl_rev, r.ff_rev, r.fh_rev, r.l1_rev, r.total_rev)] == [200_000, 28_000, 0, 36_000, 60_000, 324_000]
+    assert int(rows["base", D, "A"].total_rev) == 486_000
+
+
+def test_expected_conversions(hand, plans):
+    def rows(factor):
+        found = scenarios.expected_conversions(hand[0], hand[3], plans[1], CFG, factor).collect()
+        return {(r.scenario_id, r.ctr_id, r.month_num, r.service): (r.walk_ins, r.expected, r.actual) for r in found}
+
+    whole, half = rows(1.0), rows(0.5)
+    assert whole["base", "B", 9, "sa"] == (43, 13, 9) and whole["bold", "B", 9, "sa"] == (43, 26, 9)
+    assert half["base", "A", 6, "sa"] == (10, 2, 3) and half["base", "A", 6, "l1"] == (10, 0, 1)  # 1.5 and 0.5 go to even numbers
