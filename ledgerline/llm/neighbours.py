@@ -141,9 +141,10 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, tables: i
 
     groups = spread.select(*bucket, pair[0].alias("block"), pair[1].alias("queries"), "asks", "vec_id", "embedding")
     near = groups.groupBy(*bucket, "block", "queries").applyInArrow(compare, "query_id long, near array<struct<score:double,vec_id:long>>")
-    best = near.groupBy("query_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    ranked = F.array_sort(F.transform("near", lambda x: F.struct((-x["score"]).alias("far"), x["vec_id"].alias("vec_id"))))
-    best = best.select("query_id", F.posexplode(F.slice(ranked, 1, k)).alias("rank", "x"))
+    nearest_first = F.transform(F.flatten(F.collect_list("near")), lambda x: F.struct((-x["score"]).alias("far"), x["vec_id"].alias("vec_id")))
+    best = near.groupBy("query_id").agg(F.sort_array(nearest_first).alias("ranked"))
+    once = F.filter("ranked", lambda x, i: ~x.eqNullSafe(F.get("ranked", i - 1)))  # found in several buckets
+    best = best.select("query_id", F.posexplode(F.slice(once, 1, k)).alias("rank", "x"))
     return best.select("query_id", (F.col("rank") + 1).alias("rank"), "x.vec_id", (-F.col("x.far")).alias("score"))
 
 
