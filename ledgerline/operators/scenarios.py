@@ -14,7 +14,7 @@ fewer rows than the fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.config import ReportConfig
@@ -150,38 +150,40 @@ def margin_goal_seek(
 ) -> DataFrame:
     """Smallest uniform booking multiplier that lifts a centre-year's margin to target.
 
-    Every multiplier on the grid is evaluated exactly: each histogram row is
-    expanded over the grid with ``sequence`` (a generator, no join) and summed
-    per (centre-year, multiplier) inside the centre-year's partition.
+    A higher multiplier never lowers the margin, so the grid is searched by
+    halving: nine exact evaluations for the default grid, each over the
+    centre-year's histogram (at most one entry per service and working day).
     """
     target = float(cfg.margin_target_pct if target_pct is None else target_pct)
-    steps_lo, steps_hi = round(lo / step), round(hi / step)
-    prices = (
-        scenario_price_list(scenarios, scenario_rates, cfg)
-        .where(F.col("scenario_id") == cfg.base_scenario)
-        .select("service", "unit_price")
-    )
-    hist = booking_histogram(fact, cfg, keys=("fiscal_year", "ctr_id"))
-    costed = hist.join(costs.select("ctr_id", "annual_cost"), "ctr_id")
-    grid = costed.join(prices, "service", "left").withColumn(
-        "k", F.explode(F.sequence(F.lit(steps_lo), F.lit(steps_hi)))
-    )
-    m = F.col("k").cast("decimal(10,0)") * F.lit(str(step)).cast("decimal(10,4)")
-    scaled = F.bround(F.col("bookings").cast("decimal(20,0)") * m, 0)
-    day_rev = F.coalesce(F.round(scaled * F.col("unit_price"), 2), F.lit(0))
-    per_m = grid.groupBy("fiscal_year", "ctr_id", "k").agg(
-        F.sum(day_rev * F.col("days")).alias("revenue"), F.max("annual_cost").alias("annual_cost")
-    )
-    scored = per_m.withColumn("gm", margin_pct(F.col("revenue") - F.col("annual_cost"), "revenue"))
-    ok = (F.col("gm") >= target) & F.col("annual_cost").isNotNull()
-    best = scored.groupBy("fiscal_year", "ctr_id").agg(
-        F.min(F.when(ok, F.col("k"))).alias("k_best"),
-        F.min_by("gm", F.when(ok, F.col("k"))).alias("gm_best"),
-    )
-    return best.select(
+    first, last = round(lo / step), round(hi / step)
+    base = scenario_price_list(scenarios, scenario_rates, cfg).where(F.col("scenario_id") == cfg.base_scenario)
+    hist = booking_histogram(fact, cfg, keys=("fiscal_year", "ctr_id")).join(base.select("service", "unit_price"), "service", "left")
+    sold = F.when((F.col("bookings") > 0) & F.col("unit_price").isNotNull(), F.struct("bookings", "days", "unit_price"))
+    per_year = hist.groupBy("fiscal_year", "ctr_id").agg(F.collect_list(sold).alias("sold"))
+    costed = per_year.join(costs.select("ctr_id", "annual_cost"), "ctr_id")
+
+    def margin_at(k: Column) -> Column:
+        m = k.cast("decimal(10,0)") * F.lit(str(step)).cast("decimal(10,4)")
+        revenue_of = lambda x: F.round(F.bround(x["bookings"].cast("decimal(20,0)") * m, 0) * x["unit_price"], 2) * x["days"]
+        revenue = F.aggregate("sold", F.lit(0).cast(D), lambda total, x: (total + revenue_of(x)).cast(D))
+        # A list of one gives the sum a name, so that it is worked out once.
+        return F.transform(F.array(revenue), lambda r: margin_pct(r - F.col("annual_cost"), r))[0]
+
+    def halve(state: Column, _: Column) -> Column:
+        """Keep the half of [low, high] with the smallest sufficient multiplier; past the grid if none is."""
+        mid = F.floor((state["low"] + state["high"]) / 2).cast("int")
+        enough = F.coalesce(margin_at(mid) >= target, F.lit(False))
+        half = F.when(enough, F.struct(state["low"].alias("low"), mid.alias("high"))).otherwise(F.struct((mid + 1).alias("low"), state["high"].alias("high")))
+        return F.when(state["low"] < state["high"], half).otherwise(state)
+
+    grid = F.struct(F.lit(first).alias("low"), F.lit(last + 1).alias("high"))
+    rounds = F.sequence(F.lit(1), F.lit((last + 1 - first).bit_length()))
+    found = costed.withColumn("k", F.aggregate(rounds, grid, halve, lambda state: state["high"]))
+    found = found.withColumn("k", F.when(F.col("k") <= last, F.col("k")))
+    return found.select(
         "fiscal_year", "ctr_id",
-        (F.col("k_best").cast("double") / round(1 / step)).alias("multiplier"),
-        F.when(F.col("k_best").isNotNull(), F.col("gm_best")).alias("gm_at"),
+        (F.col("k").cast("double") / round(1 / step)).alias("multiplier"),
+        F.when(F.col("k").isNotNull(), margin_at(F.col("k"))).alias("gm_at"),
     )
 
 

@@ -7,9 +7,10 @@ Merging is a single aggregation over (stored rows ∪ batch rows) keyed on
 sets are unioned. Stale or repeated versions therefore change nothing, and the
 final table is the same for every batch split and order.
 
-Storage is copy-on-write by bucket: rows live in ``buckets`` hash buckets of
-``conv_id``, each an immutable folder. A merge rewrites only the buckets its
-batch touches (a small batch touches few), writes them to new folders and
+Storage is copy-on-write by bucket: each bucket holds a range of ``span``
+booking ids in an immutable folder. Ids grow with time, so a batch of recent
+bookings touches the last buckets and a few older ones for late cancellations.
+A merge rewrites only the buckets its batch touches, writes them to new folders and
 then a commit record listing the folder of every bucket; readers use the
 folders of the latest commit, so a merge that stops half-way leaves the
 previous state in force and can simply be run again.
@@ -76,14 +77,14 @@ def merge_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 class CurrentBookings:
-    """The current-bookings table stored at ``root`` in ``buckets`` hash buckets."""
+    """The current-bookings table stored at ``root`` in buckets of ``span`` booking ids."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark, self.buckets = spark, buckets
+    def __init__(self, spark: SparkSession, root: str, span: int = 1_000_000):
+        self.spark, self.span = spark, span
         self.log = CommitLog(spark, root)
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("conv_id"), F.lit(self.buckets)).cast("int")
+        return F.floor(F.col("conv_id") / self.span).cast("int")
 
     @staticmethod
     def _bucket_of(folder: str) -> int:
@@ -112,7 +113,7 @@ class CurrentBookings:
         """Merge one batch of raw versions into commit ``base_seq`` (default: latest).
 
         Only the buckets holding the batch's bookings are read and rewritten;
-        the list of touched buckets (at most ``buckets`` numbers) is the only
+        the list of touched buckets (one number per ``span`` ids) is the only
         thing brought to the driver. Returns the new commit number, always one
         past the latest commit.
         """

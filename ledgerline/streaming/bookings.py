@@ -1,11 +1,15 @@
 """Booked counts and revenue per centre, day and service from a stream of booking versions.
 
-The stream keeps each booking's latest version as streaming state: a
-``max_by`` aggregation keyed on ``conv_id`` in update mode. Every micro-batch
-writes the bookings whose state changed, tagged with its batch id. A later
-'cancelled' version replaces the booking's state, which retracts it from its
-day; a later 'booked' version puts it back; repeated copies leave the state
-as it was. Counts per day are read from the latest state of every booking.
+The stream keeps each booking's versions as streaming state, each with the
+time of the micro-batch that brought it. That tells the booking's state before
+and after a batch: where the two differ, the batch takes the booking from its
+old centre-day and adds it to its new one. Cancelled, reinstated and moved
+bookings need no other rule; repeated copies and versions older than the
+current one change nothing.
+
+Every micro-batch writes the changes of the centre-days that it touches, with
+its batch id; their sum is the current count. A replayed batch starts from the
+same state, writes the same changes and is counted once.
 """
 
 from __future__ import annotations
@@ -19,9 +23,9 @@ from ledgerline.functions.arith import cents
 from ledgerline.operators.activity import bookings_that_count
 from ledgerline.operators.fact import unit_prices
 from ledgerline.schemas import CONVERSIONS
-from ledgerline.streaming.sinks import latest_per_key, read_tagged, tagged_writer
+from ledgerline.streaming.sinks import read_tagged, tagged_writer
 
-STATE_COLUMNS = ["ctr_id", "service", "status", "booked_at", "updated_at"]
+PLACE = ["ctr_id", "date", "service"]
 
 
 def version_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -33,41 +37,50 @@ def version_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
     )
 
 
-def start_booking_states(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start the stream that keeps each booking's latest version."""
-    s = version_stream(spark, source_dir)
-    latest = F.max_by(F.struct(*STATE_COLUMNS), "updated_at").alias("cur")
-    state = s.groupBy("conv_id").agg(latest).select("conv_id", *[F.col(f"cur.{c}").alias(c) for c in STATE_COLUMNS])
-    w = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    w = w.foreachBatch(tagged_writer(f"{out_dir}/states"))
-    return (w.trigger(availableNow=True) if available_now else w).start()
-
+def count_changes(bookings: DataFrame, centres: DataFrame, services: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Changes of the booked count per centre, day and service.
 
-def booking_states(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The latest state of every booking seen by the stream."""
-    t = read_tagged(spark, f"{out_dir}/states")
-    return None if t is None else latest_per_key(t, ["conv_id"], STATE_COLUMNS)
+    ``bookings`` holds, for each booking of a micro-batch, its ``versions``
+    seen so far; those of this batch have the latest ``seen``.
+    """
+    now = F.array_max(F.transform("versions", lambda v: v["seen"]))
+    before = F.array_max(F.filter("versions", lambda v: v["seen"] < now))  # versions sort by updated_at
+    states = F.array(F.struct(F.array_max("versions").alias("v"), F.lit(1).alias("n")), F.struct(before.alias("v"), F.lit(-1).alias("n")))
+    moves = bookings.select(F.inline(states)).where("v is not null").select("v.*", "n")
+    counted = bookings_that_count(moves, centres, services, cfg)
+    return counted.groupBy(*PLACE).agg(F.sum("n").alias("change")).where("change != 0")
 
 
-def daily_service_revenue(
+def start_booked_counts(
     spark: SparkSession,
-    out_dir: str,
+    source_dir: str,
     centres: DataFrame,
     services: DataFrame,
-    scenarios: DataFrame,
-    scenario_rates: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
     cfg: ReportConfig,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the stream that maintains booked counts; results under ``out_dir``."""
+    arrived = version_stream(spark, source_dir).withColumn("seen", F.current_timestamp())  # one time per micro-batch
+    version = F.struct("updated_at", "ctr_id", "service", "status", "booked_at", "seen")
+    bookings = arrived.groupBy("conv_id").agg(F.collect_set(version).alias("versions"))
+    w = bookings.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+    w = w.foreachBatch(tagged_writer(f"{out_dir}/changes", lambda batch: count_changes(batch, centres, services, cfg)))
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def daily_service_revenue(
+    spark: SparkSession, out_dir: str, scenarios: DataFrame, scenario_rates: DataFrame, cfg: ReportConfig
 ) -> DataFrame:
     """Booked count and base-price revenue per (ctr_id, date, service) with bookings > 0."""
-    states = booking_states(spark, out_dir)
-    if states is None:
+    changes = read_tagged(spark, f"{out_dir}/changes")
+    if changes is None:
         return spark.createDataFrame([], "ctr_id string, date date, service string, bookings bigint, revenue decimal(38,2)")
-    counted = bookings_that_count(states, centres, services, cfg)
-    per = counted.groupBy("ctr_id", "date", "service").agg(F.count(F.lit(1)).alias("bookings"))
+    once = changes.dropDuplicates(["batch_id", *PLACE])
+    per = once.groupBy(*PLACE).agg(F.sum("change").alias("bookings")).where("bookings > 0")
     prices = unit_prices(scenarios, scenario_rates).where(F.col("scenario_id") == cfg.base_scenario)
     return per.join(prices.select("service", "unit_price"), "service", "left").select(
-        "ctr_id", "date", "service", "bookings",
+        *PLACE, "bookings",
         F.coalesce(cents(F.col("bookings") * F.col("unit_price")), F.lit(0).cast("decimal(38,2)")).alias("revenue"),
     )

@@ -21,7 +21,7 @@ def test_any_split_and_order_gives_the_same_table(spark, scratch_dir):
     cut = F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz")
     early, late = conv.where(F.col("updated_at") < cut), conv.where(F.col("updated_at") >= cut)
 
-    forward = CurrentBookings(spark, f"{scratch_dir}/forward")
+    forward = CurrentBookings(spark, f"{scratch_dir}/forward", span=500)
     forward.merge(early)
     forward.merge(late)
 
@@ -38,3 +38,15 @@ def test_any_split_and_order_gives_the_same_table(spark, scratch_dir):
     assert t.count() == conv.select("conv_id").distinct().count()
     versions = conv.groupBy("conv_id").agg(F.count_distinct("updated_at").alias("v"))
     assert t.join(versions, "conv_id").where(F.col("versions") != F.col("v")).count() == 0
+
+
+def test_a_recent_batch_rewrites_recent_buckets_only(spark, scratch_dir):
+    conv = Tables.from_dir(spark, data_dir("sf0.001")).conversions
+    last = conv.agg(F.max("conv_id")).first()[0]
+    store = CurrentBookings(spark, f"{scratch_dir}/store", span=500)
+    store.merge(conv)
+    before = store.log.latest()[1]
+    store.merge(conv.where(F.col("conv_id") == last))
+    after = store.log.latest()[1]
+    assert len(before) == len(after) > 3
+    assert before[:-1] == after[:-1] and before[-1] != after[-1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
 import pytest
 
@@ -74,6 +75,22 @@ def test_cost_sensitivity_and_scenario_break_even(spark):
     assert by_centre(got) == by_centre(want)
 
 
+def test_smallest_uplift_that_reaches_the_margin(spark):
+    costs = centre_costs(fx.centres(spark), fx.scenarios(spark), DEFAULT_CONFIG)
+    annual = {r.ctr_id: r.annual_cost for r in costs.collect()}
+
+    def margin(centre, k):
+        days = [counts for _, c, _, *counts, _ in fx.HAND_ROWS if c == centre]
+        revenue = sum(round(Fraction(n * k, 100)) * price for counts in days for n, price in zip(counts, fx.UNIT.values()))
+        return float((revenue - annual[centre]) / revenue * 100)
+
+    for target in (30.0, 55.0):
+        got = scenarios.margin_goal_seek(fx.hand_fact(spark), costs, fx.scenarios(spark), fx.scenario_rates(spark), DEFAULT_CONFIG, target)
+        rows = {r.ctr_id: (r.multiplier, r.gm_at and round(r.gm_at, 9)) for r in got.collect()}
+        want = {c: next(((k / 100, round(margin(c, k), 9)) for k in range(100, 501) if margin(c, k) >= target), (None, None)) for c in "AB"}
+        assert rows == want
+
+
 @pytest.mark.parametrize(
     "pack,tables_written,day",
     [(packs.day_report_pack, 3, dt.date(2025, 9, 14)), (packs.mtd_report_pack, 5, dt.date(2025, 6, 1)), (packs.day_report_pack, 3, dt.date(2030, 1, 15))],

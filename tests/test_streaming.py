@@ -73,15 +73,26 @@ def test_booking_stream_applies_cancellations(spark, scratch_dir):
         (10, 1, "A", "sa", "booked", d, d + dt.timedelta(minutes=1), None),  # repeated copy
     ]
     third = [(12, 2, "B", "sa", "booked", d, d + dt.timedelta(days=3), None)]  # reinstated
+    # Booking 10 moves to the next day; a late copy of its first version changes nothing.
+    moved = d + dt.timedelta(days=1)
+    fourth = [(10, 1, "A", "sa", "booked", moved, d + dt.timedelta(days=4), None), first[0]]
     src, out, chk = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/chk"
-    for i, rows in enumerate([first, second, third]):
+    centres, services = fx.centres(spark), fx.services(spark)
+    for i, rows in enumerate([first, second, third, fourth]):
         spark.createDataFrame(rows, CONVERSIONS).coalesce(1).write.parquet(f"{src}/part-{i}")
-        bstream.start_booking_states(spark, src, out, chk).awaitTermination()
-    res = bstream.daily_service_revenue(
-        spark, out, fx.centres(spark), fx.services(spark), fx.scenarios(spark), fx.scenario_rates(spark), ReportConfig()
-    )
-    got = {(r.ctr_id, r.service): (r.bookings, r.revenue) for r in res.collect()}
-    assert got == {("A", "sa"): (1, Decimal("150000.00")), ("B", "sa"): (1, Decimal("150000.00"))}
+        bstream.start_booked_counts(spark, src, centres, services, out, chk, ReportConfig()).awaitTermination()
+    changes = spark.read.parquet(f"{out}/changes")
+    by_batch = {i: {(r.ctr_id, r.date.day, r.service, r.change) for r in changes.where(f"batch_id = {i}").collect()} for i in range(4)}
+    assert by_batch == {
+        0: {("A", 15, "sa", 1), ("A", 15, "fl", 1), ("B", 15, "sa", 1)},
+        1: {("A", 15, "fl", -1), ("B", 15, "sa", -1)},
+        2: {("B", 15, "sa", 1)},
+        3: {("A", 15, "sa", -1), ("A", 16, "sa", 1)},
+    }
+    changes.where("batch_id = 3").write.mode("append").parquet(f"{out}/changes")  # a batch replayed after a stop
+    res = bstream.daily_service_revenue(spark, out, fx.scenarios(spark), fx.scenario_rates(spark), ReportConfig())
+    got = {(r.ctr_id, r.date.day, r.service): (r.bookings, r.revenue) for r in res.collect()}
+    assert got == {("A", 16, "sa"): (1, Decimal("150000.00")), ("B", 15, "sa"): (1, Decimal("150000.00"))}
 
 
 def test_walk_ins_count_in_any_order_and_number_of_files(spark, scratch_dir):
