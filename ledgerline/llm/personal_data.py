@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import lower_ascii
 
 NEARBY = 40  # characters before a span in which words count
+BLOCK = 256  # hits whose spans are listed together
 
 
 class Kind(NamedTuple):
@@ -80,8 +81,13 @@ def _spans(hits: Column, gaps: Column, rank: int, kind: Kind) -> Column:
         spans = F.when(kind.confirmed(hit), F.array_append(state["spans"], found(start, hit, gap))).otherwise(state["spans"])
         return F.struct((start + F.length(hit)).alias("at"), spans.alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, step, lambda state: state["spans"])
+    def block(done: Column, first: Column) -> Column:
+        """Append the spans of one block; adding to a short list copies little."""
+        start = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("spans"))
+        return F.array_append(done, F.aggregate(F.sequence(first, F.least(first + BLOCK, F.size(hits)) - 1), start, step))
+
+    blocks = F.sequence(F.lit(0), F.size(hits) - 1, F.lit(BLOCK))
+    spans = F.aggregate(blocks, F.array(F.struct(F.lit(0).alias("at"), none.alias("spans"))), block, lambda done: F.flatten(done["spans"]))
     return F.when(F.size(hits) > 0, spans).otherwise(none)
 
 
