@@ -60,6 +60,11 @@ def base_prices(tables: Tables, cfg: ReportConfig) -> DataFrame:
     )
 
 
+def price_map(prices: DataFrame) -> F.Column:
+    """Unit price by service, as one value; ``prices`` are those of one scenario."""
+    return prices.agg(F.map_from_entries(F.collect_list(F.struct("service", "unit_price")))).scalar()
+
+
 def _day_bounds(col: str, days: tuple[dt.date, dt.date]) -> F.Column:
     """``col`` (a timestamp) falls on a day from days[0] through days[1]."""
     lo = dt.datetime.combine(days[0], dt.time())

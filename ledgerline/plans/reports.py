@@ -19,11 +19,13 @@ from ledgerline.operators import (
     daily,
     display,
     models,
+    outlook,
     profitability,
     quality,
     revenue,
     scenarios,
     services,
+    timeline,
     visitors,
 )
 from ledgerline.operators import fact as fact_ops
@@ -473,3 +475,24 @@ def month_close_restatement(spark: SparkSession, data_dir: str, cfg: ReportConfi
     d = _ds(spark, data_dir, cfg)
     t = d.tables
     return changes.month_close_restatement(t.conversions, t.centres, t.services, fact_ops.base_prices(t, d.cfg), d.cfg)
+
+
+def dated_plan_pnl(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, plans: timeline.Timeline = timeline.DEFAULT_TIMELINE
+) -> DataFrame:
+    """Monthly profit and loss under the plan in force on each day."""
+    d = _ds(spark, data_dir, cfg)
+    return timeline.dated_plan_pnl(d.fact, d.tables.scenarios, d.tables.scenario_rates, d.cfg, plans)
+
+
+def cancellation_provision(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, d: dt.date | None = None) -> DataFrame:
+    """Revenue booked up to ``d`` that later cancellations will take."""
+    ds = _ds(spark, data_dir, cfg)
+    t = ds.tables
+    return outlook.cancellation_provision(t.conversions, t.centres, t.services, fact_ops.base_prices(t, ds.cfg), ds.cfg, d)
+
+
+def fiscal_year_outlook(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, d: dt.date | None = None) -> DataFrame:
+    """Projected revenue and margin of the fiscal year, as seen at the end of ``d``."""
+    ds = _ds(spark, data_dir, cfg)
+    return outlook.fiscal_year_outlook(ds.tables, ds.costs, ds.cfg, d)
