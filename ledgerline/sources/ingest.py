@@ -51,11 +51,16 @@ def _append_new(
 ) -> DataFrame:
     """Append rows whose key is not stored yet; return the stored table.
 
-    Partitioned output is range-partitioned on (partition column, key) first,
-    so each task writes a contiguous run of dates (few files per date) and a
-    busy date is split across tasks.
+    Rows with the same key are copies and have the same date, so only the stored
+    dates that occur in the batch are read. Partitioned output is
+    range-partitioned on (partition column, key) first, so each task writes a
+    contiguous run of dates (few files per date) and a busy date is split
+    across tasks.
     """
     stored = read_stored(spark, path, schema)
+    if stored is not None and partition:
+        dates = [r[0] for r in rows.select(partition).distinct().collect()]  # at most the calendar's
+        stored = stored.where(F.col(partition).isin(dates))
     new = rows if stored is None else rows.join(stored.select(*key), key, "left_anti")
     new = new.select(*[f.name for f in schema.fields])
     if partition:

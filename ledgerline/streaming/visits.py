@@ -32,7 +32,8 @@ def visit_stream(spark: SparkSession, source_dir: str, files_per_trigger: int =
 
 def _recount(visits: DataFrame, batch_id: int, out_dir: str, keys: list[str], name: str) -> None:
     """Store a batch's ``visit_id, date`` and ``keys``, and count the dates it touches."""
-    visits.write.mode("append").partitionBy("date").parquet(f"{out_dir}/visits")
+    by_date = visits.repartitionByRange("date", "visit_id")  # few files per date
+    by_date.write.mode("append").partitionBy("date").parquet(f"{out_dir}/visits")
     days = [r[0] for r in visits.select("date").distinct().collect()]  # at most the calendar's
     if days:
         stored = visits.sparkSession.read.schema(visits.schema).parquet(f"{out_dir}/visits").where(F.col("date").isin(days))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ledgerline.config import ReportConfig
 from ledgerline.operators import models
 from ledgerline.plans import reports as R
+from ledgerline.schemas import CONVERSIONS, VISITS
 
+from . import fixtures as fx
 from .conftest import data_dir
 
 
@@ -70,7 +72,7 @@ def test_propensity_held_out_log_loss_not_worse_than_base_rate(spark):
     ll = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
     ll_base = -(F.col("label") * math.log(base) + (1 - F.col("label")) * math.log(1 - base))
     model_ll, base_ll = held.agg(F.avg(ll), F.avg(ll_base)).collect()[0]
-    assert model_ll <= base_ll + 0.01
+    assert model_ll < base_ll, (model_ll, base_ll)
 
 
 def test_segments_cover_every_centre_year_once(spark):
@@ -80,3 +82,17 @@ def test_segments_cover_every_centre_year_once(spark):
     assert keys.count() == keys.distinct().count() == 32
     assert seg.where(F.col("segment").isNull()).count() == 0
     assert 1 < seg.select("segment").distinct().count() <= 4
+
+
+def test_propensity_learns_the_hour(spark):
+    # Made-up visits in two years: at 10 o'clock each leads to a core booking, at 15 o'clock none does.
+    days = [dt.datetime(year, 5, 1) + dt.timedelta(days=i) for year in (2024, 2025) for i in range(70)]
+    at = [d + dt.timedelta(hours=h) for d in days if d.weekday() < 6 for h in (10, 15)]
+    visits = [(i, "AB"[i % 3 == 0], t, t, None, None) for i, t in enumerate(at)]
+    bookings = [(i, i, c, "sa", "booked", t, t, None) for i, c, t, *_ in visits if t.hour == 10]
+    scored = models.booking_propensity(
+        spark.createDataFrame(visits, VISITS), spark.createDataFrame(bookings, CONVERSIONS), fx.centres(spark), fx.services(spark), ReportConfig()
+    )
+    held = scored.where(~F.col("in_training")).collect()
+    assert len(held) == len(visits) / 2
+    assert min(r.probability for r in held if r.label) > 0.8 > 0.2 > max(r.probability for r in held if not r.label)
