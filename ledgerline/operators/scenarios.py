@@ -80,6 +80,25 @@ def scenario_pnl(fact: DataFrame, scenarios: DataFrame, scenario_rates: DataFram
     return out.withColumn("gm", margin_pct("gp", "revenue"))
 
 
+def daily_scenario_revenue(fact: DataFrame, scenarios: DataFrame, scenario_rates: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Each fact row's revenue under every scenario, rescaled as in ``scenario_pnl``, with the centre's annual cost.
+
+    The planning tables become one list of scenarios; each fact row is repeated
+    for them where it stands, without a shuffle.
+    """
+    terms = F.struct("unit_price", "conversion_rate", "base_rate")
+    of_service = [F.max(F.when(F.col("service") == s, terms)).alias(s) for s in cfg.services]
+    plans = scenario_price_list(scenarios, scenario_rates, cfg).groupBy("scenario_id").agg(*of_service, *[F.max(c).alias(c) for c in COST_FIELDS])
+    plans = plans.agg(F.collect_list(F.struct("scenario_id", *cfg.services, *COST_FIELDS))).scalar()
+    rows = fact.select("ctr_id", "month_num", "area", *cfg.services, F.explode(plans).alias("plan"))
+    count = lambda s: _rescaled(F.col(s), F.col(f"plan.{s}.conversion_rate"), F.col(f"plan.{s}.base_rate"))
+    revenue = sum((F.coalesce(F.round(count(s) * F.col(f"plan.{s}.unit_price"), 2), F.lit(0)) for s in cfg.services), F.lit(0))
+    costed = rows.select("plan.scenario_id", "ctr_id", "month_num", revenue.cast("double").alias("revenue"), "area", *[f"plan.{c}" for c in COST_FIELDS])
+    return costed.select("scenario_id", "ctr_id", "month_num", "revenue", *cost_columns()).select(
+        "scenario_id", "ctr_id", "month_num", "revenue", F.col("annual_cost").cast("double").alias("annual_cost")
+    )
+
+
 def scenario_comparison(pnl: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Totals per scenario and fiscal year, and gross profit against the base scenario."""
     tot = pnl.groupBy("scenario_id", "fiscal_year").agg(

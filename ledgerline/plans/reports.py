@@ -23,6 +23,7 @@ from ledgerline.operators import (
     profitability,
     quality,
     revenue,
+    risk,
     scenarios,
     services,
     timeline,
@@ -496,3 +497,9 @@ def fiscal_year_outlook(spark: SparkSession, data_dir: str, cfg: ReportConfig |
     """Projected revenue and margin of the fiscal year, as seen at the end of ``d``."""
     ds = _ds(spark, data_dir, cfg)
     return outlook.fiscal_year_outlook(ds.tables, ds.costs, ds.cfg, d)
+
+
+def margin_risk_simulation(spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, seed: int = 42) -> DataFrame:
+    """Range of next year's revenue and margin per scenario and centre."""
+    d = _ds(spark, data_dir, cfg)
+    return risk.margin_risk_simulation(d.fact, d.tables.scenarios, d.tables.scenario_rates, d.cfg, seed)
