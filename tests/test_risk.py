@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_CONFIG
 from ledgerline.operators.risk import margin_risk_simulation
@@ -47,3 +48,11 @@ def test_simulation_covers_every_scenario_and_centre(spark):
         assert 0 <= r.chance_green <= 1 and 0 <= r.chance_red <= 1 and r.rev_p05 <= r.rev_p95
         assert r.annual_cost is not None or r.chance_red == 1
         assert r.expected_rev == pytest.approx(float(r.revenue), rel=0.05)  # next year has about as many days
+
+
+def test_centres_with_the_same_days_have_the_same_range(spark):
+    fact = fx.hand_fact(spark).where("ctr_id = 'A'")
+    twin = fact.withColumn("ctr_id", F.lit("A2"))  # made up for the test
+    found = margin_risk_simulation(fact.union(twin), fx.scenarios(spark), fx.scenario_rates(spark), DEFAULT_CONFIG)
+    a, b = found.orderBy("ctr_id").drop("ctr_id").collect()
+    assert a == b and a.rev_p05 < a.rev_p95
