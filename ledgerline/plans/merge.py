@@ -7,8 +7,13 @@ Merging is a single aggregation over (stored rows ∪ batch rows) keyed on
 sets are unioned. Stale or repeated versions therefore change nothing, and the
 final table is the same for every batch split and order.
 
+Each row also tells whether the last merge of its bucket changed the booking,
+and its state before. So a commit's changes are read from the folders it wrote,
+without a look at the previous commit.
+
 Storage is copy-on-write by bucket: each bucket holds a range of ``span``
-booking ids in an immutable folder. Ids grow with time, so a batch of recent
+booking ids in an immutable folder. Rows are dealt to tasks by slices of these
+ranges, once, for both the aggregation and the files. Ids grow with time, so a batch of recent
 bookings touches the last buckets and a few older ones for late cancellations.
 A merge rewrites only the buckets its batch touches, writes them to new folders and
 then a commit record listing the folder of every bucket; readers use the
@@ -22,15 +27,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerline.schemas import CONVERSIONS
 from ledgerline.sources.ingest import read_stored
 
 VALUE_COLUMNS = [f.name for f in CONVERSIONS.fields if f.name != "conv_id"]
+STATE = StructType([CONVERSIONS[c] for c in ("updated_at", "ctr_id", "service", "status", "booked_at")])
 STORED = StructType(
-    CONVERSIONS.fields + [StructField("seen_versions", ArrayType(TimestampNTZType()), True)]
+    CONVERSIONS.fields
+    + [StructField("seen_versions", ArrayType(TimestampNTZType())), StructField("changed", BooleanType()), StructField("before", STATE)]
 )
+SLICES = 8  # of a bucket, each handled by one task
 COMMITS = StructType([StructField("seq", LongType()), StructField("folders", ArrayType(StringType()))])
 
 
@@ -64,16 +72,24 @@ class CommitLog:
         rec.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/seq={seq:08d}")
 
 
-def merge_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Current state per booking from stored rows and a batch of raw versions."""
-    incoming = batch.select(
-        *[f.name for f in CONVERSIONS.fields], F.array(F.col("updated_at")).alias("seen_versions")
-    )
-    rows = incoming if stored is None else stored.unionByName(incoming)
+def merge_versions(stored: DataFrame | None, batch: DataFrame, slice_ids: int) -> DataFrame:
+    """Current state per booking from stored rows and a batch of raw versions.
+
+    A task gets whole slices of ``slice_ids`` booking ids.
+    """
+    names, state = [f.name for f in CONVERSIONS.fields], F.struct(*STATE.names)
+    rows = batch.select(*names, F.array("updated_at").alias("seen_versions"), F.lit(None).cast(STATE).alias("before"))
+    if stored is not None:
+        rows = stored.select(*names, "seen_versions", state.alias("before")).unionByName(rows)
     latest = F.max_by(F.struct(*VALUE_COLUMNS), "updated_at").alias("cur")
     seen = F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen_versions")))).alias("seen_versions")
-    merged = rows.groupBy("conv_id").agg(latest, seen)
-    return merged.select("conv_id", *[F.col(f"cur.{c}").alias(c) for c in VALUE_COLUMNS], "seen_versions")
+    dealt = rows.withColumn("slice", F.floor(F.col("conv_id") / slice_ids)).repartition("slice")
+    merged = dealt.groupBy("slice", "conv_id").agg(latest, seen, F.first("before", ignorenulls=True).alias("before"))
+    changed = F.col("before").isNull() | (F.col("cur.updated_at") > F.col("before.updated_at"))
+    return merged.select(
+        "conv_id", *[F.col(f"cur.{c}").alias(c) for c in VALUE_COLUMNS], "seen_versions",
+        changed.alias("changed"), F.when(changed, F.col("before")).alias("before"),
+    )
 
 
 class CurrentBookings:
@@ -99,15 +115,14 @@ class CurrentBookings:
     def stored_at(self, seq: int) -> DataFrame | None:
         return self._read(self.log.folders_at(seq))
 
-    def stored_for(self, seq: int, ids: DataFrame) -> DataFrame | None:
-        """Rows of commit ``seq`` for the bookings in ``ids`` (a conv_id column), reading only their buckets."""
-        folders = self.log.folders_at(seq)
-        if not folders:
-            return None
-        by_bucket = {self._bucket_of(f): f for f in folders}
-        wanted = [r[0] for r in ids.select(self._bucket().alias("b")).distinct().collect()]
-        found = self._read([by_bucket[b] for b in sorted(wanted) if b in by_bucket])
-        return None if found is None else found.join(ids.select("conv_id").distinct(), "conv_id", "left_semi")
+    def changes(self, seq: int) -> DataFrame:
+        """States that commit ``seq`` put in force (``n`` = 1) and those they replaced (``n`` = -1)."""
+        written = [f for f in self.log.folders_at(seq) or [] if f"/snapshot={seq:08d}-" in f]
+        rows = self._read(written)
+        if rows is None:
+            return self.spark.createDataFrame([], StructType([*STATE.fields, StructField("n", IntegerType())]))
+        states = F.array(F.struct(F.struct(*STATE.names).alias("v"), F.lit(1).alias("n")), F.struct(F.col("before").alias("v"), F.lit(-1).alias("n")))
+        return rows.where("changed").select(F.inline(states)).where("v is not null").select("v.*", "n")
 
     def merge(self, batch: DataFrame, base_seq: int | None = None) -> int:
         """Merge one batch of raw versions into commit ``base_seq`` (default: latest).
@@ -123,9 +138,9 @@ class CurrentBookings:
         by_bucket = {self._bucket_of(f): f for f in folders}
         touched = sorted(r[0] for r in batch.select(self._bucket().alias("b")).distinct().collect())
         stored = self._read([by_bucket[b] for b in touched if b in by_bucket])
-        merged = merge_versions(stored, batch).withColumn("bucket", self._bucket())
+        merged = merge_versions(stored, batch, max(1, self.span // SLICES)).withColumn("bucket", self._bucket())
         out = self.log.new_folder(latest + 1)
-        merged.repartitionByRange("bucket", "conv_id").write.mode("errorifexists").partitionBy("bucket").parquet(out)
+        merged.write.mode("errorifexists").partitionBy("bucket").parquet(out)
         new = {b: f for b, f in by_bucket.items() if b not in touched}
         new.update({b: f"{out}/bucket={b}" for b in touched})
         self.log.commit(latest + 1, [new[b] for b in sorted(new)])

@@ -14,9 +14,9 @@ State lives under one folder:
 A batch touches only the centre-days it can change: the days of its visits,
 and the old and new days of every booking it carries a version for. Walk-ins
 of those days are recounted from the stored visits (the date filter prunes
-visit partitions). Booking counts change by deltas: each booking in the
-batch takes away its counted placement before the merge and adds its counted
-placement after it, both read from the booking buckets the batch touches.
+visit partitions). Booking counts change by deltas: each booking that the
+batch changes takes away its counted placement before the merge and adds its
+counted placement after it; the merged buckets hold both.
 Revenue is re-priced from the new counts. The new rows replace their
 centre-days in the months they fall in; other months are carried over by
 reference, unread and unwritten. The batch is committed last, so a stop at any point
@@ -125,21 +125,12 @@ class FactRefresh:
         v.write.mode("append").partitionBy("visit_date").parquet(f"{self.root}/visits")
 
         # 2. Merge booking versions on top of the bookings state of the last commit.
-        touched_ids = conversions.select("conv_id").distinct()
         new_seq = self.bookings.merge(conversions, base_seq=bookings_seq)
-        before = self.bookings.stored_for(bookings_seq, touched_ids)
-        after = self.bookings.stored_for(new_seq, touched_ids)
 
         # 3. Booking count deltas and the centre-days this batch can change.
-        def placed(states: DataFrame, sign: int) -> DataFrame:
-            counted = bookings_that_count(states, dims.centres, dims.services, cfg)
-            return counted.select("date", "ctr_id", "service", F.lit(sign).alias("n"))
-
-        moves = self.spark.createDataFrame([], "date date, ctr_id string, service string, n int")
-        for states, sign in ((after, 1), (before, -1)):  # None where no booking is stored yet
-            if states is not None:
-                moves = moves.unionByName(placed(states, sign))
+        moves = bookings_that_count(self.bookings.changes(new_seq), dims.centres, dims.services, cfg)
         deltas = moves.groupBy("date", "ctr_id", "service").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+        deltas = deltas.checkpoint()
         visit_keys = counted_visits(visits.select(*VISIT_COLUMNS), dims.centres, cfg).select("date", "ctr_id")
         keys = visit_keys.unionByName(deltas.select("date", "ctr_id")).distinct()
         # The keys feed several joins; a reliable checkpoint computes them once.

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerline.plans.merge import CurrentBookings
+from ledgerline.plans.merge import CurrentBookings, merge_versions
+from ledgerline.schemas import CONVERSIONS
 from ledgerline.sources.tables import Tables
 
 from .conftest import data_dir
@@ -50,3 +51,19 @@ def test_a_recent_batch_rewrites_recent_buckets_only(spark, scratch_dir):
     after = store.log.latest()[1]
     assert len(before) == len(after) > 3
     assert before[:-1] == after[:-1] and before[-1] != after[-1]
+
+
+def test_a_merge_tells_old_and_new_states_and_deals_rows_once(spark, scratch_dir):
+    # Made-up booking versions for the test: 1 is cancelled, 2 is sent again, 3 is new.
+    d = dt.datetime(2025, 9, 15, 12)
+    at = lambda day: d + dt.timedelta(days=day)
+    first = spark.createDataFrame([(1, 1, "A", "sa", "booked", d, at(1), None), (2, 2, "A", "fl", "booked", d, at(1), None)], CONVERSIONS)
+    second = spark.createDataFrame(
+        [(1, 1, "A", "sa", "cancelled", d, at(2), None), (2, 2, "A", "fl", "booked", d, at(1), None), (3, 3, "B", "sa", "booked", d, at(2), None)], CONVERSIONS
+    )
+    store = CurrentBookings(spark, f"{scratch_dir}/store")
+    changes = lambda seq: {(r.ctr_id, r.service, r.status, r.n) for r in store.changes(seq).collect()}
+    assert changes(store.merge(first)) == {("A", "sa", "booked", 1), ("A", "fl", "booked", 1)}
+    assert changes(store.merge(second)) == {("A", "sa", "booked", -1), ("A", "sa", "cancelled", 1), ("B", "sa", "booked", 1)}
+    plan = merge_versions(store.stored(), second, 100)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
