@@ -1,15 +1,15 @@
 """Booked counts and revenue per centre, day and service from a stream of booking versions.
 
-The stream keeps each booking's versions as streaming state, each with the
-time of the micro-batch that brought it. That tells the booking's state before
-and after a batch: where the two differ, the batch takes the booking from its
-old centre-day and adds it to its new one. Cancelled, reinstated and moved
-bookings need no other rule; repeated copies and versions older than the
-current one change nothing.
+Each micro-batch is merged into a stored table of current bookings
+(``ledgerline.plans.merge``), which tells every changed booking's state before
+and after: the batch takes the booking from its old centre-day and adds it to
+its new one. Cancelled, reinstated and moved bookings need no other rule;
+repeated copies and versions older than the current one change nothing.
 
 Every micro-batch writes the changes of the centre-days that it touches, with
-its batch id; their sum is the current count. A replayed batch starts from the
-same state, writes the same changes and is counted once.
+its batch id; their sum is the current count. Micro-batch ``i`` makes commit
+``i + 1`` of the table. A replayed batch finds its commit or makes it, writes the
+same changes and is counted once.
 """
 
 from __future__ import annotations
@@ -22,31 +22,20 @@ from ledgerline.config import ReportConfig
 from ledgerline.functions.arith import cents
 from ledgerline.operators.activity import bookings_that_count
 from ledgerline.operators.fact import unit_prices
+from ledgerline.plans.merge import CurrentBookings
 from ledgerline.schemas import CONVERSIONS
 from ledgerline.streaming.sinks import read_tagged, tagged_writer
 
 PLACE = ["ctr_id", "date", "service"]
 
 
-def version_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(CONVERSIONS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(source_dir)
-    )
-
+def version_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files of booking versions landing under ``source_dir``; a micro-batch takes all that have arrived."""
+    return spark.readStream.schema(CONVERSIONS).option("recursiveFileLookup", "true").parquet(source_dir)
 
-def count_changes(bookings: DataFrame, centres: DataFrame, services: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Changes of the booked count per centre, day and service.
 
-    ``bookings`` holds, for each booking of a micro-batch, its ``versions``
-    seen so far; those of this batch have the latest ``seen``.
-    """
-    now = F.array_max(F.transform("versions", lambda v: v["seen"]))
-    before = F.array_max(F.filter("versions", lambda v: v["seen"] < now))  # versions sort by updated_at
-    states = F.array(F.struct(F.array_max("versions").alias("v"), F.lit(1).alias("n")), F.struct(before.alias("v"), F.lit(-1).alias("n")))
-    moves = bookings.select(F.inline(states)).where("v is not null").select("v.*", "n")
+def count_changes(moves: DataFrame, centres: DataFrame, services: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Changes of the booked count per centre, day and service from booking states that came (1) or went (-1)."""
     counted = bookings_that_count(moves, centres, services, cfg)
     return counted.groupBy(*PLACE).agg(F.sum("n").alias("change")).where("change != 0")
 
@@ -62,11 +51,15 @@ def start_booked_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream that maintains booked counts; results under ``out_dir``."""
-    arrived = version_stream(spark, source_dir).withColumn("seen", F.current_timestamp())  # one time per micro-batch
-    version = F.struct("updated_at", "ctr_id", "service", "status", "booked_at", "seen")
-    bookings = arrived.groupBy("conv_id").agg(F.collect_set(version).alias("versions"))
-    w = bookings.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    w = w.foreachBatch(tagged_writer(f"{out_dir}/changes", lambda batch: count_changes(batch, centres, services, cfg)))
+    store = CurrentBookings(spark, f"{out_dir}/bookings")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if store.log.latest()[0] <= batch_id:
+            store.merge(batch)
+        changes = count_changes(store.changes(batch_id + 1), centres, services, cfg)
+        tagged_writer(f"{out_dir}/changes")(changes, batch_id)
+
+    w = version_stream(spark, source_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
