@@ -20,14 +20,13 @@ from ledgerline.schemas import VISITS
 from ledgerline.streaming.sinks import latest_per_key, read_tagged, tagged_writer
 
 
-def visit_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Visit files landing under ``source_dir`` (any depth), read with the declared schema."""
-    return (
-        spark.readStream.schema(VISITS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(source_dir)
-    )
+def visit_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visit files landing under ``source_dir`` (any depth), read with the declared schema.
+
+    A micro-batch takes all files that have arrived, so a day is counted anew
+    once per arrival, not once per file.
+    """
+    return spark.readStream.schema(VISITS).option("recursiveFileLookup", "true").parquet(source_dir)
 
 
 def _recount(visits: DataFrame, batch_id: int, out_dir: str, keys: list[str], name: str) -> None:
