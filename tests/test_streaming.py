@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerline.config import ReportConfig
+from ledgerline.plans.merge import CurrentBookings
 from ledgerline.schemas import CONVERSIONS, VISITS
 from ledgerline.streaming import bookings as bstream
 from ledgerline.streaming import visits as vstream
@@ -103,3 +104,30 @@ def test_walk_ins_count_in_any_order_and_number_of_files(spark, scratch_dir):
     vstream.start_centre_day_walk_ins(spark, src, fx.centres(spark), f"{scratch_dir}/out", f"{scratch_dir}/chk", ReportConfig()).awaitTermination()
     days = {(r.ctr_id, r.date): r.walk_ins for r in vstream.centre_day_walk_ins(spark, f"{scratch_dir}/out").collect()}
     assert days == {("A", dt.date(2025, 9, 15)): 3, ("B", dt.date(2025, 9, 16)): 1}
+
+
+def test_files_that_arrive_together_are_counted_once(spark, scratch_dir):
+    src, out, centres = f"{scratch_dir}/src", f"{scratch_dir}/out", fx.centres(spark)
+    for i, arrival in enumerate(reversed(_visit_rows())):  # the older records come last
+        for k, row in enumerate(arrival):
+            spark.createDataFrame([row], VISITS).coalesce(1).write.parquet(f"{src}/part-{i}-{k}")
+        vstream.start_centre_day_walk_ins(spark, src, centres, f"{out}/days", f"{scratch_dir}/days", ReportConfig()).awaitTermination()
+        vstream.start_hourly_footfall(spark, src, centres, f"{out}/hours", f"{scratch_dir}/hours").awaitTermination()
+    days = {(r.ctr_id, r.date.day): r.walk_ins for r in vstream.centre_day_walk_ins(spark, f"{out}/days").collect()}
+    assert days == {("A", 15): 3, ("B", 16): 1}
+    hours = {(r.ctr_id, r.hour_start.day): r.visits for r in vstream.hourly_footfall(spark, f"{out}/hours").collect()}
+    assert hours == {("A", 15): 2, ("B", 14): 1, ("B", 16): 1}
+    for name in ("days", "hours"):  # one count per arrival, not per file
+        assert spark.read.parquet(f"{out}/{name}/updates").select("batch_id").distinct().count() == 2
+
+
+def test_bookings_of_an_interrupted_batch_change_counts_once(spark, scratch_dir):
+    d = T(2025, 9, 15, 12)
+    versions = [(i, 1, "A", "sa", "booked", d, d + dt.timedelta(minutes=i), None) for i in range(3)]  # made up for the test
+    src, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
+    for row in versions:
+        spark.createDataFrame([row], CONVERSIONS).coalesce(1).write.parquet(f"{src}/part-{row[0]}")
+    # The stop came after the merge and before the changes were written.
+    CurrentBookings(spark, f"{out}/bookings").merge(spark.createDataFrame(versions, CONVERSIONS))
+    bstream.start_booked_counts(spark, src, fx.centres(spark), fx.services(spark), out, f"{scratch_dir}/chk", ReportConfig()).awaitTermination()
+    assert [(r.batch_id, r.change) for r in spark.read.parquet(f"{out}/changes").collect()] == [(0, 3)]
