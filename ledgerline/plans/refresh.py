@@ -122,7 +122,8 @@ class FactRefresh:
 
         # 1. Store the batch's visit records (re-appending after a stop is harmless).
         v = visits.select(*VISIT_COLUMNS).withColumn("visit_date", F.to_date("visited_at"))
-        v.write.mode("append").partitionBy("visit_date").parquet(f"{self.root}/visits")
+        # Dealt by date, a date has few files however many the batch comes in.
+        v.repartitionByRange("visit_date", "visit_id").write.mode("append").partitionBy("visit_date").parquet(f"{self.root}/visits")
 
         # 2. Merge booking versions on top of the bookings state of the last commit.
         new_seq = self.bookings.merge(conversions, base_seq=bookings_seq)

@@ -105,3 +105,12 @@ def test_refresh_takes_batches_without_visits_or_bookings(spark, scratch_dir):
     no_visits, no_bookings = t.visits.limit(0), t.conversions.limit(0)
     job = FactRefresh(spark, t, f"{scratch_dir}/fact", cfg)
     assert active(job.run([(1, no_visits, no_bookings), (2, no_visits, t.conversions), (3, t.visits, no_bookings)])) == ACTIVE
+
+
+def test_refresh_stores_few_files_per_visit_date(spark, scratch_dir):
+    t = tables(spark)
+    job = FactRefresh(spark, t, f"{scratch_dir}/fact", ReportConfig(fiscal_years=(2025,)))
+    job.apply(1, t.visits.repartition(8), t.conversions)
+    stored = spark.read.parquet(f"{scratch_dir}/fact/visits")
+    dates = stored.select("visit_date").distinct().count()
+    assert len(stored.inputFiles()) <= dates + 8  # a task's dates follow each other
