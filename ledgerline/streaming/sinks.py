@@ -37,5 +37,4 @@ def read_tagged(spark: SparkSession, path: str) -> DataFrame | None:
 
 def latest_per_key(tagged: DataFrame, key: list[str], value_cols: list[str]) -> DataFrame:
     """For update-mode outputs: each key's values from its highest batch id."""
-    latest = F.max_by(F.struct(*value_cols), "batch_id").alias("v")
-    return tagged.groupBy(*key).agg(latest).select(*key, *[F.col(f"v.{c}").alias(c) for c in value_cols])
+    return tagged.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in value_cols])

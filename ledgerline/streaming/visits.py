@@ -31,12 +31,13 @@ def visit_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _recount(visits: DataFrame, batch_id: int, out_dir: str, keys: list[str], name: str) -> None:
     """Store a batch's ``visit_id, date`` and ``keys``, and count the dates it touches."""
-    by_date = visits.repartitionByRange("date", "visit_id")  # few files per date
+    by_date = visits.repartition("date", F.pmod("visit_id", F.lit(4)))  # at most four files per date, without a pass to sample ranges
     by_date.write.mode("append").partitionBy("date").parquet(f"{out_dir}/visits")
     days = [r[0] for r in visits.select("date").distinct().collect()]  # at most the calendar's
     if days:
         stored = visits.sparkSession.read.schema(visits.schema).parquet(f"{out_dir}/visits").where(F.col("date").isin(days))
-        counts = stored.groupBy(*keys).agg(F.count_distinct("visit_id").alias(name))
+        # Almost all stored ids differ, so rows are dealt by key once instead of by id and then by key.
+        counts = stored.repartition(*keys).groupBy(*keys).agg(F.count_distinct("visit_id").alias(name))
         tagged_writer(f"{out_dir}/updates")(counts, batch_id)
 
 
@@ -95,17 +96,12 @@ def start_hourly_footfall(
     tagged = v.withColumn("is_late", F.coalesce(late, F.lit(False)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            late_rows = batch.where("is_late").drop("is_late")
-            late_rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-                f"{out_dir}/late"
-            )
-            on_time = _known_centre(batch.where(~F.col("is_late") & F.col("visited_at").isNotNull()), centres)
-            hours = on_time.select("visit_id", "ctr_id", _hour_start(F.col("visited_at")).alias("hour_start"), F.to_date("visited_at").alias("date"))
-            _recount(hours, batch_id, out_dir, ["ctr_id", "hour_start"], "visits")
-        finally:
-            batch.unpersist()
+        # The files are read again for each output: with few columns that costs less than keeping the batch.
+        late_rows = batch.where("is_late").drop("is_late")
+        tagged_writer(f"{out_dir}/late")(late_rows, batch_id)
+        on_time = _known_centre(batch.where(~F.col("is_late") & F.col("visited_at").isNotNull()), centres)
+        hours = on_time.select("visit_id", "ctr_id", _hour_start(F.col("visited_at")).alias("hour_start"), F.to_date("visited_at").alias("date"))
+        _recount(hours, batch_id, out_dir, ["ctr_id", "hour_start"], "visits")
 
     w = tagged.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     return (w.trigger(availableNow=True) if available_now else w).start()

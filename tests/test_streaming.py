@@ -131,3 +131,14 @@ def test_bookings_of_an_interrupted_batch_change_counts_once(spark, scratch_dir)
     CurrentBookings(spark, f"{out}/bookings").merge(spark.createDataFrame(versions, CONVERSIONS))
     bstream.start_booked_counts(spark, src, fx.centres(spark), fx.services(spark), out, f"{scratch_dir}/chk", ReportConfig()).awaitTermination()
     assert [(r.batch_id, r.change) for r in spark.read.parquet(f"{out}/changes").collect()] == [(0, 3)]
+
+
+def test_footfall_keeps_no_batch_in_memory(spark, scratch_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: kept.append(df) or df)
+    rows = [(i, "A", T(2025, 9, 15 + i % 2, 10), T(2025, 9, 15 + i % 2, 11), None, None) for i in range(400)]  # made up
+    spark.createDataFrame(rows, VISITS).repartition(20).write.parquet(f"{scratch_dir}/src")
+    out = f"{scratch_dir}/out"
+    vstream.start_hourly_footfall(spark, f"{scratch_dir}/src", fx.centres(spark), out, f"{scratch_dir}/chk").awaitTermination()
+    assert [r.visits for r in vstream.hourly_footfall(spark, out).collect()] == [200, 200]
+    assert len(spark.read.parquet(f"{out}/visits").inputFiles()) <= 8 and not kept
