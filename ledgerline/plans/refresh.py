@@ -122,8 +122,10 @@ class FactRefresh:
 
         # 1. Store the batch's visit records (re-appending after a stop is harmless).
         v = visits.select(*VISIT_COLUMNS).withColumn("visit_date", F.to_date("visited_at"))
-        # Dealt by date, a date has few files however many the batch comes in.
-        v.repartitionByRange("visit_date", "visit_id").write.mode("append").partitionBy("visit_date").parquet(f"{self.root}/visits")
+        # Dealt by date, a date has few files however many the batch comes in. Rebalancing splits
+        # busy dates from the sizes of the shuffle, without a first pass over the batch to sample ranges.
+        dealt = v.hint("rebalance", F.col("visit_date"))
+        dealt.write.mode("append").partitionBy("visit_date").parquet(f"{self.root}/visits")
 
         # 2. Merge booking versions on top of the bookings state of the last commit.
         new_seq = self.bookings.merge(conversions, base_seq=bookings_seq)
@@ -138,15 +140,14 @@ class FactRefresh:
         keys = keys.checkpoint()
 
         # 4. New rows for those keys: recounted walk-ins, old counts plus deltas.
-        ym = F.year("date") * 100 + F.month("date")
+        days = [r[0] for r in keys.select("date").distinct().collect()]  # at most the calendar's
         if folders is None:
             old_rows, kept, touched = self._empty_fact(), {}, self._calendar_months()
         else:
             by_month = {self._month_of(f): f for f in folders}
-            touched = [r[0] for r in keys.select(ym).distinct().collect()]
+            touched = sorted({d.year * 100 + d.month for d in days})
             old_rows = self._read_months([by_month[m] for m in touched if m in by_month]) if touched else None
             kept = {m: f for m, f in by_month.items() if m not in touched}
-        days = [r[0] for r in keys.select("date").distinct().collect()]  # at most the calendar's
         stored = StructType([*visits.select(*VISIT_COLUMNS).schema.fields, StructField("visit_date", DateType())])
         stored_visits = self.spark.read.schema(stored).parquet(f"{self.root}/visits")
         walk = (
@@ -173,11 +174,10 @@ class FactRefresh:
         # 5. Rewrite only the touched months (all months on the first batch).
         new_rows = old_rows.join(keys, ["date", "ctr_id"], "left_anti").unionByName(fresh)
         out = f"{self.root}/fact/batch={batch_id:08d}-{new_seq:08d}"
-        # Range partitioning on (month, centre) spreads a month over many tasks,
-        # each writing one contiguous file for it.
-        new_rows.withColumn("ym", ym).repartitionByRange("ym", "ctr_id").write.mode("errorifexists").partitionBy(
-            "ym"
-        ).parquet(out)
+        # Few files per month; a large month is split over several tasks. Sampling ranges
+        # instead would compute the new rows twice.
+        dealt = new_rows.withColumn("ym", F.year("date") * 100 + F.month("date")).hint("rebalance", F.col("ym"))
+        dealt.write.mode("errorifexists").partitionBy("ym").parquet(out)
         months = dict(kept)
         for m in touched:
             months[m] = f"{out}/ym={m}"

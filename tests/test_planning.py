@@ -6,6 +6,7 @@ import datetime as dt
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_CONFIG, ReportConfig
 from ledgerline.operators import profitability, scenarios, visitors
@@ -114,3 +115,27 @@ def test_refresh_stores_few_files_per_visit_date(spark, scratch_dir):
     stored = spark.read.parquet(f"{scratch_dir}/fact/visits")
     dates = stored.select("visit_date").distinct().count()
     assert len(stored.inputFiles()) <= dates + 8  # a task's dates follow each other
+
+
+def test_refresh_stores_visits_in_one_pass(spark, scratch_dir):
+    t, reads = tables(spark), spark.sparkContext.accumulator(0)
+
+    def counted(visit_id):
+        reads.add(1)
+        return visit_id
+
+    visits = t.visits.withColumn("visit_id", F.udf(counted, "long")("visit_id"))
+    job = FactRefresh(spark, t, f"{scratch_dir}/fact", ReportConfig(fiscal_years=(2025,)))
+    assert active(job.run([(1, visits, t.conversions)])) == ACTIVE
+    assert reads.value == len(VISIT_ROWS)
+
+
+def test_refresh_keeps_odd_visits_and_changes_their_days_only(spark, scratch_dir):
+    t = tables(spark)
+    # Made-up late visits: a new one, a copy of it, one without a time, one without a centre.
+    late = [(7, "A", DAY, LATER[2], None, None)] * 2 + [(8, "A", None, LATER[2], None, None), (9, None, DAY, LATER[2], None, None)]
+    batches = [(1, t.visits, t.conversions), (2, spark.createDataFrame(late, VISITS), t.conversions.limit(0))]
+    fact = FactRefresh(spark, t, f"{scratch_dir}/fact", ReportConfig(fiscal_years=(2025,))).run(batches)
+    assert active(fact) == {("A", DAY.date(), 3, 1, 1, 160500), ("B", DAY.date(), 1, 0, 0, 0)}
+    assert fact.count() == fact.select("date", "ctr_id").distinct().count() == 313 * t.centres.count()
+    assert spark.read.parquet(f"{scratch_dir}/fact/visits").count() == len(VISIT_ROWS) + len(late)
