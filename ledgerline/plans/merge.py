bookings_current_merge: rewrite only the id ranges that a task handles

Symptom: every batch read, shuffled and wrote back whole ranges of 1,000,000 bookings, though most of them had not changed.
Evidence: on 3.4 million versions in 9 batches, merges read 5.93 million stored rows again and shuffled 498 MB.
Fix: a stored range holds 125,000 ids, what one task handled already. A table records its range size and keeps it, so existing tables stay valid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1506 -> 970 s, shuffle 4.74 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 11.16 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 5880 -> 4092 s, shuffle 28.49 -> 17.88 GB, spill 0.00 -> 0.00 GB, read 72.16 -> 66.53 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1454 -> 925 s, shuffle 4.73 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 12.05 -> 11.13 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -15,6 +15,8 @@ Storage is copy-on-write by bucket: each bucket holds a range of ``span``
 booking ids in an immutable folder. Rows are dealt to tasks by slices of these
 ranges, once, for both the aggregation and the files. Ids grow with time, so a batch of recent
 bookings touches the last buckets and a few older ones for late cancellations.
+By default a bucket is what one task handles: wider ones would only rewrite more
+rows that a batch leaves as they are. A table keeps the span that it was made with.
 A merge rewrites only the buckets its batch touches, writes them to new folders and
 then a commit record listing the folder of every bucket; readers use the
 folders of the latest commit, so a merge that stops half-way leaves the
@@ -38,8 +40,9 @@ STORED = StructType(
     CONVERSIONS.fields
     + [StructField("seen_versions", ArrayType(TimestampNTZType())), StructField("changed", BooleanType()), StructField("before", STATE)]
 )
-SLICES = 8  # of a bucket, each handled by one task
-COMMITS = StructType([StructField("seq", LongType()), StructField("folders", ArrayType(StringType()))])
+SPAN = 125_000  # booking ids of a bucket in new tables, and at most of a task
+UNRECORDED_SPAN = 1_000_000  # of tables whose commits do not tell it
+COMMITS = StructType([StructField("seq", LongType()), StructField("folders", ArrayType(StringType())), StructField("span", LongType())])
 
 
 class CommitLog:
@@ -48,12 +51,13 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def latest(self) -> tuple[int, list[str] | None]:
+    def latest(self) -> tuple[int, list[str] | None, int | None]:
+        """Number, folders and span of the latest commit."""
         log = read_stored(self.spark, f"{self.root}/_commits", COMMITS)
         if log is None:
-            return 0, None
+            return 0, None, None
         row = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        return (row[0]["seq"], list(row[0]["folders"])) if row else (0, None)
+        return (row[0]["seq"], list(row[0]["folders"]), row[0]["span"]) if row else (0, None, None)
 
     def folders_at(self, seq: int) -> list[str] | None:
         if seq <= 0:
@@ -67,8 +71,8 @@ class CommitLog:
     def new_folder(self, seq: int) -> str:
         return f"{self.root}/snapshot={seq:08d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, seq: int, folders: list[str]) -> None:
-        rec = self.spark.createDataFrame([(seq, folders)], COMMITS)
+    def commit(self, seq: int, folders: list[str], span: int | None) -> None:
+        rec = self.spark.createDataFrame([(seq, folders, span)], COMMITS)
         rec.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/seq={seq:08d}")
 
 
@@ -93,14 +97,15 @@ def merge_versions(stored: DataFrame | None, batch: DataFrame, slice_ids: int) -
 
 
 class CurrentBookings:
-    """The current-bookings table stored at ``root`` in buckets of ``span`` booking ids."""
+    """The current-bookings table stored at ``root``; a new one gets buckets of ``span`` booking ids."""
 
-    def __init__(self, spark: SparkSession, root: str, span: int = 1_000_000):
+    def __init__(self, spark: SparkSession, root: str, span: int | None = None):
         self.spark, self.span = spark, span
         self.log = CommitLog(spark, root)
 
-    def _bucket(self) -> F.Column:
-        return F.floor(F.col("conv_id") / self.span).cast("int")
+    @staticmethod
+    def _bucket(span: int) -> F.Column:
+        return F.floor(F.col("conv_id") / span).cast("int")
 
     @staticmethod
     def _bucket_of(folder: str) -> int:
@@ -132,18 +137,19 @@ class CurrentBookings:
         thing brought to the driver. Returns the new commit number, always one
         past the latest commit.
         """
-        latest, _ = self.log.latest()
+        latest, _, span = self.log.latest()
+        span = span or self.span or (UNRECORDED_SPAN if latest else SPAN)
         base = latest if base_seq is None else base_seq
         folders = self.log.folders_at(base) or []
         by_bucket = {self._bucket_of(f): f for f in folders}
-        touched = sorted(r[0] for r in batch.select(self._bucket().alias("b")).distinct().collect())
+        touched = sorted(r[0] for r in batch.select(self._bucket(span).alias("b")).distinct().collect())
         stored = self._read([by_bucket[b] for b in touched if b in by_bucket])
-        merged = merge_versions(stored, batch, max(1, self.span // SLICES)).withColumn("bucket", self._bucket())
+        merged = merge_versions(stored, batch, min(span, SPAN)).withColumn("bucket", self._bucket(span))
         out = self.log.new_folder(latest + 1)
         merged.write.mode("errorifexists").partitionBy("bucket").parquet(out)
         new = {b: f for b, f in by_bucket.items() if b not in touched}
         new.update({b: f"{out}/bucket={b}" for b in touched})
-        self.log.commit(latest + 1, [new[b] for b in sorted(new)])
+        self.log.commit(latest + 1, [new[b] for b in sorted(new)], span)
         return latest + 1
 
     def table(self) -> DataFrame:

@@ -67,3 +67,40 @@ def test_a_merge_tells_old_and_new_states_and_deals_rows_once(spark, scratch_dir
     assert changes(store.merge(second)) == {("A", "sa", "booked", -1), ("A", "sa", "cancelled", 1), ("B", "sa", "booked", 1)}
     plan = merge_versions(store.stored(), second, 100)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_a_batch_leaves_distant_bookings_unwritten(spark, scratch_dir):
+    # Made-up bookings for the test, 300,000 ids apart.
+    d = dt.datetime(2025, 9, 15, 12)
+    booking = lambda i, status, day: (i, i, "A", "sa", status, d, d + dt.timedelta(days=day), None)
+    store = CurrentBookings(spark, f"{scratch_dir}/store")
+    store.merge(spark.createDataFrame([booking(1, "booked", 1), booking(300_001, "booked", 1)], CONVERSIONS))
+    old = store.log.latest()[1]
+    store.merge(spark.createDataFrame([booking(300_001, "cancelled", 2)], CONVERSIONS))
+    new = store.log.latest()[1]
+    assert old[0] == new[0] and old[1] != new[1]
+    assert {(r.conv_id, r.status, r.versions) for r in store.table().collect()} == {(1, "booked", 1), (300_001, "cancelled", 2)}
+
+
+def test_a_table_keeps_its_span(spark, scratch_dir):
+    conv = Tables.from_dir(spark, data_dir("sf0.001")).conversions
+    last = conv.agg(F.max("conv_id")).first()[0]
+    CurrentBookings(spark, f"{scratch_dir}/store", span=500).merge(conv)
+    reopened = CurrentBookings(spark, f"{scratch_dir}/store")
+    before = _table(reopened.table())
+    reopened.merge(conv.where(F.col("conv_id").isin(1, last)))
+    assert _table(reopened.table()) == before
+
+
+def test_tables_without_a_recorded_span_stay_whole(spark, scratch_dir):
+    conv = Tables.from_dir(spark, data_dir("sf0.001")).conversions
+    store = CurrentBookings(spark, f"{scratch_dir}/store", span=1_000_000)
+    store.merge(conv)
+    seq, folders, _ = store.log.latest()
+    store.log.commit(seq + 1, folders, None)
+    before = _table(store.table())
+    far = conv.limit(1).withColumn("conv_id", F.lit(130_000).cast("long"))
+    reopened = CurrentBookings(spark, f"{scratch_dir}/store")
+    reopened.merge(far)
+    assert len(reopened.log.latest()[1]) == 1
+    assert len(_table(reopened.table())) == len(before) + 1
