bookings_stream_daily_revenue: read only the newest commit record

Symptom: every micro-batch read all earlier commit records of the bookings table twice, so this work grew with the square of the number of batches, and the merge read the newest record once more.
Evidence: 9 batches over 335,036 versions read 89 commit records in 33 scans; 135 jobs in all.
Fix: the newest record is found from the list of files and read alone; a merge uses the folders it lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1320 -> 1081 s, shuffle 5.11 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 10.02 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 6660 -> 4617 s, shuffle 30.75 -> 20.14 GB, spill 0.00 -> 0.00 GB, read 65.37 -> 59.69 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1341 -> 1049 s, shuffle 5.07 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 10.93 -> 10.00 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerline.schemas import CONVERSIONS
-from ledgerline.sources.ingest import read_stored
+from ledgerline.sources.ingest import last_number, read_stored
 
 VALUE_COLUMNS = [f.name for f in CONVERSIONS.fields if f.name != "conv_id"]
 STATE = StructType([CONVERSIONS[c] for c in ("updated_at", "ctr_id", "service", "status", "booked_at")])
@@ -52,12 +52,13 @@ class CommitLog:
         self.spark, self.root = spark, root.rstrip("/")
 
     def latest(self) -> tuple[int, list[str] | None, int | None]:
-        """Number, folders and span of the latest commit."""
+        """Number, folders and span of the latest commit; older records are listed, not read."""
         log = read_stored(self.spark, f"{self.root}/_commits", COMMITS)
-        if log is None:
+        seq = last_number(log, "seq") if log is not None else 0
+        if not seq:
             return 0, None, None
-        row = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        return (row[0]["seq"], list(row[0]["folders"]), row[0]["span"]) if row else (0, None, None)
+        row = log.where(F.col("seq") == seq).first()
+        return seq, list(row["folders"]), row["span"]
 
     def folders_at(self, seq: int) -> list[str] | None:
         if seq <= 0:
@@ -137,11 +138,11 @@ class CurrentBookings:
         thing brought to the driver. Returns the new commit number, always one
         past the latest commit.
         """
-        latest, _, span = self.log.latest()
+        latest, folders, span = self.log.latest()
         span = span or self.span or (UNRECORDED_SPAN if latest else SPAN)
-        base = latest if base_seq is None else base_seq
-        folders = self.log.folders_at(base) or []
-        by_bucket = {self._bucket_of(f): f for f in folders}
+        if base_seq is not None and base_seq != latest:
+            folders = self.log.folders_at(base_seq)
+        by_bucket = {self._bucket_of(f): f for f in folders or []}
         touched = sorted(r[0] for r in batch.select(self._bucket(span).alias("b")).distinct().collect())
         stored = self._read([by_bucket[b] for b in touched if b in by_bucket])
         merged = merge_versions(stored, batch, min(span, SPAN)).withColumn("bucket", self._bucket(span))

@@ -46,6 +46,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         raise
 
 
+def last_number(stored: DataFrame, name: str) -> int:
+    """The highest number in the ``<name>=<number>`` folders of a stored table, from its list of files; 0 without files."""
+    return max((int(f.rpartition(f"/{name}=")[2].partition("/")[0]) for f in stored.inputFiles()), default=0)
+
+
 def _append_new(
     spark: SparkSession, rows: DataFrame, path: str, schema: StructType, key: list[str], partition: str | None
 ) -> DataFrame:

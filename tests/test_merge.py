@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from ledgerline.plans.merge import CurrentBookings, merge_versions
+from ledgerline.plans.merge import CommitLog, CurrentBookings, merge_versions
 from ledgerline.schemas import CONVERSIONS
 from ledgerline.sources.tables import Tables
 
@@ -104,3 +105,24 @@ def test_tables_without_a_recorded_span_stay_whole(spark, scratch_dir):
     reopened.merge(far)
     assert len(reopened.log.latest()[1]) == 1
     assert len(_table(reopened.table())) == len(before) + 1
+
+
+def test_only_the_latest_commit_record_is_read(spark, scratch_dir):
+    log = CommitLog(spark, f"{scratch_dir}/store")
+    assert log.latest() == (0, None, None)
+    for seq in (1, 2, 10):
+        log.commit(seq, [f"folder-{seq}"], 500)
+    for old in Path(scratch_dir, "store", "_commits").glob("seq=0000000[12]/*.parquet"):
+        old.write_bytes(b"deliberately damaged for this test")
+    assert log.latest() == (10, ["folder-10"], 500)
+
+
+def test_a_merge_can_start_from_an_earlier_commit(spark, scratch_dir):
+    conv = Tables.from_dir(spark, data_dir("sf0.001")).conversions
+    cut = F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz")
+    store = CurrentBookings(spark, f"{scratch_dir}/store", span=500)
+    store.merge(conv.where(F.col("updated_at") < cut))
+    first = _table(store.table())
+    store.merge(conv.where(F.col("updated_at") >= cut))
+    assert store.merge(conv.where(F.col("updated_at") < cut), base_seq=1) == 3
+    assert _table(store.table()) == first
