@@ -37,7 +37,7 @@ from ledgerline.operators.activity import bookings_that_count, counted_visits
 from ledgerline.operators.calendar import centre_day_grid
 from ledgerline.operators.fact import assemble_fact, base_prices, fact_columns, fact_long, price_bookings, price_counts
 from ledgerline.plans.merge import CurrentBookings
-from ledgerline.sources.ingest import read_stored
+from ledgerline.sources.ingest import last_number, read_stored
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.tables import Tables
 
@@ -66,12 +66,12 @@ class FactRefresh:
         return read_stored(self.spark, f"{self.root}/_commits", REFRESH_COMMITS)
 
     def last_commit(self) -> tuple[int, list[str] | None, int]:
-        """(batch_id, month folders of the fact, bookings commit) of the latest applied batch."""
+        """(batch_id, month folders of the fact, bookings commit) of the latest applied batch; older records are listed, not read."""
         log = self._commits()
-        row = log.orderBy(F.col("batch_id").desc()).limit(1).collect() if log is not None else []
-        if not row:
+        batch = last_number(log, "batch") if log is not None else 0
+        if not batch:
             return 0, None, 0
-        r = row[0]
+        r = log.where(F.col("batch") == batch).first()
         return r["batch_id"], list(r["fact_months"]), r["bookings_seq"]
 
     def fact(self) -> DataFrame:
